@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import scd
+from changeflow.session import new_work_dir
+from changeflow.sources.control import conform
+from changeflow.sources.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -56,3 +60,25 @@ def history(spark: SparkSession, root: str, destination_table: str) -> DataFrame
     """Type 2 fold of a store bronze table."""
     spec = STORE_FOLDS[destination_table]
     return scd.scd2(bronze(spark, root, destination_table), spec.keys, spec.sequence_by)
+
+
+def new_lake(
+    spark: SparkSession,
+    purpose: str,
+    attach_bronze_from: str | None = None,
+    destinations: Sequence[str] = (),
+) -> Lake:
+    """A fresh lake in the session's shared scratch folder.
+
+    With ``attach_bronze_from``, the landed ``bronze_<T>`` tables there for the
+    given destinations are read in place as the lake's first batches.
+    """
+    attached = {}
+    if attach_bronze_from is not None:
+        attached = {d: f"{attach_bronze_from.rstrip('/')}/bronze_{d}.parquet" for d in destinations}
+    return Lake(spark, new_work_dir(spark, purpose), attached)
+
+
+def control_table(spark: SparkSession, root: str) -> DataFrame:
+    """The control table, in its declared column order and types."""
+    return conform(table(spark, root, "ingest_control"))

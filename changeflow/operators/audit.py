@@ -155,3 +155,30 @@ def require_zero(counts: DataFrame, column: str, what: str) -> DataFrame:
     if bad:
         raise IntegrityError(f"{what}: {bad}")
     return counts.sparkSession.createDataFrame(rows, counts.schema)
+
+
+def replay_sizes(bronze: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
+    """History size after folding each landed batch in batch order.
+
+    Per batch present: ``version_count``, the distinct (key, sequence) pairs
+    landed up to it; ``customer_count``, the distinct keys having such a pair;
+    ``open_count``, the open versions, one per key. Pairs and keys are
+    reduced to their first batch by partial aggregates; only the per-batch
+    counts (one row per poll, a number that grows with time, not data) are
+    summed in batch order.
+    """
+    valid = bronze.where(~_any_null(keys) & F.col(sequence_by).isNotNull())
+    pair_first = valid.groupBy(*keys, sequence_by).agg(F.min(BATCH_COLUMN).alias("_b"))
+    key_first = pair_first.groupBy(*keys).agg(F.min("_b").alias("_b"))
+    new_pairs = pair_first.groupBy("_b").agg(F.count(F.lit(1)).alias("_pairs"))
+    new_keys = key_first.groupBy("_b").agg(F.count(F.lit(1)).alias("_keys"))
+    batches = bronze.select(F.col(BATCH_COLUMN).alias("_b")).distinct()
+    per_batch = batches.join(new_pairs, "_b", "left").join(new_keys, "_b", "left")
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys_so_far = F.sum(F.coalesce(F.col("_keys"), F.lit(0))).over(upto).cast("long")
+    return per_batch.select(
+        F.col("_b").cast("int").alias(BATCH_COLUMN),
+        F.sum(F.coalesce(F.col("_pairs"), F.lit(0))).over(upto).cast("long").alias("version_count"),
+        keys_so_far.alias("customer_count"),
+        keys_so_far.alias("open_count"),
+    )

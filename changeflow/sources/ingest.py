@@ -182,7 +182,7 @@ def poll(lake: Lake, destination_table: str, source: DataFrame, driving_column:
     if rows.isEmpty():
         return PollResult(destination_table, None, 0)
     batch_id = lake.land_batch(destination_table, rows)
-    landed = lake.spark.read.parquet(f"{lake.bronze_path(destination_table)}/{BATCH_COLUMN}={batch_id}")
+    landed = landed_batch(lake, destination_table, batch_id)
     dtype = source.schema[driving_column].dataType
     stats = landed.agg(
         F.count(F.lit(1)).alias("n"), value_as_string(F.max(driving_column), dtype).alias("m")

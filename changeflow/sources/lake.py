@@ -104,9 +104,14 @@ class SnapshotTable:
 class Lake:
     """Table locations of one deployment, under a shared root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, attached: dict[str, str] | None = None):
+        """``attached`` maps a destination table to a landed table stored
+        elsewhere (rows with their ``_batch_id``), read in place as the first
+        batches of that bronze table; new batches land under ``root``."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attached = dict(attached or {})
+        self._attached_batches: dict[str, list[int]] = {}
 
     # --- tables -----------------------------------------------------------
     def control(self) -> SnapshotTable:
@@ -129,11 +134,27 @@ class Lake:
     def bronze_path(self, destination_table: str) -> str:
         return f"{self.root}/bronze/{destination_table}"
 
-    def bronze_batches(self, destination_table: str) -> list[int]:
+    def own_batches(self, destination_table: str) -> list[int]:
+        """Batches landed under this lake's root."""
         prefix = f"{BATCH_COLUMN}="
         names = fs.list_names(self.spark, self.bronze_path(destination_table))
         return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
 
+    def attached_batches(self, destination_table: str) -> list[int]:
+        """Batch numbers of an attached landed table (read once, then kept)."""
+        if destination_table not in self.attached:
+            return []
+        if destination_table not in self._attached_batches:
+            rows = self._read_attached(destination_table).select(BATCH_COLUMN).distinct().collect()
+            self._attached_batches[destination_table] = sorted(int(r[0]) for r in rows)
+        return self._attached_batches[destination_table]
+
+    def _read_attached(self, destination_table: str) -> DataFrame:
+        return self.spark.read.parquet(self.attached[destination_table])
+
+    def bronze_batches(self, destination_table: str) -> list[int]:
+        return sorted(set(self.attached_batches(destination_table)) | set(self.own_batches(destination_table)))
+
     def has_bronze(self, destination_table: str) -> bool:
         return bool(self.bronze_batches(destination_table))
 
@@ -142,12 +163,17 @@ class Lake:
 
         Batches written with fewer columns read as nulls in the newer ones.
         """
-        if not self.has_bronze(destination_table):
+        parts = []
+        if destination_table in self.attached:
+            parts.append(self._read_attached(destination_table))
+        if self.own_batches(destination_table):
+            reader = self.spark.read.option("mergeSchema", "true")
+            if schema is not None:
+                reader = reader.schema(schema)
+            parts.append(reader.parquet(self.bronze_path(destination_table)))
+        if not parts:
             return None
-        reader = self.spark.read.option("mergeSchema", "true")
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.bronze_path(destination_table))
+        return union_all(parts)
 
     def land_batch(self, destination_table: str, rows: DataFrame, batch_id: int | None = None) -> int:
         """Append ``rows`` to bronze as one new batch and return its number.
