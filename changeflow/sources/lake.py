@@ -195,10 +195,12 @@ class Lake:
         return batch_id
 
     def import_bronze(self, destination_table: str, landed: DataFrame) -> list[int]:
-        """Adopt rows landed elsewhere (with their ``_batch_id``) as this lake's
-        bronze table, keeping batch numbers. The table must not exist yet."""
-        if self.has_bronze(destination_table):
-            raise FileExistsError(f"bronze {destination_table} already exists")
+        """Adopt rows landed elsewhere (with their ``_batch_id``) as new batches
+        of this lake's bronze table, keeping their batch numbers.
+
+        Refuses batch numbers the table already has; each adopted batch
+        appears whole, by a folder rename.
+        """
         base = self.bronze_path(destination_table)
         staging = f"{base}/_staging/{uuid.uuid4().hex}"
         # Range partitioning on (batch, row hash) splits an oversized batch over
@@ -206,12 +208,15 @@ class Lake:
         spread = landed.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*landed.columns))
         spread.write.partitionBy(BATCH_COLUMN).parquet(staging)
         prefix = f"{BATCH_COLUMN}="
-        batches = []
-        for name in fs.list_names(self.spark, staging):
-            if name.startswith(prefix):
-                fs.rename(self.spark, f"{staging}/{name}", f"{base}/{name}")
-                batches.append(int(name[len(prefix):]))
-        return sorted(batches)
+        incoming = sorted(
+            int(n[len(prefix):]) for n in fs.list_names(self.spark, staging) if n.startswith(prefix)
+        )
+        clash = set(incoming) & set(self.bronze_batches(destination_table))
+        if clash:
+            raise FileExistsError(f"bronze {destination_table} already has batches {sorted(clash)[:10]}")
+        for batch in incoming:
+            fs.rename(self.spark, f"{staging}/{prefix}{batch}", f"{base}/{prefix}{batch}")
+        return incoming
 
 
 def batch_range(df: DataFrame, first: int, last: int) -> DataFrame:
