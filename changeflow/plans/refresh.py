@@ -15,6 +15,7 @@ written; every consumer uses that one reading.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -27,7 +28,7 @@ from changeflow.sources import catalog, ingest
 from changeflow.sources import control as ctl
 from changeflow.sources.lake import Lake, MissingTableError
 from changeflow.streaming.raw import raw_stream
-from changeflow.streaming.silver import SilverFlow, settings_from_control
+from changeflow.streaming.silver import SilverFlow, run_all, settings_from_control
 
 SUMMARY_TABLE = "gold_customer_order_summary"
 DAILY_TABLE = "gold_daily_order_volume"
@@ -52,18 +53,28 @@ def reconcile_step(lake: Lake, control_df: DataFrame) -> DataFrame:
 
 
 def ingest_step(lake: Lake, control_df: DataFrame, sources: Callable[[str], DataFrame], result: RefreshResult) -> None:
-    """Poll each enabled row's source (``sources(source_table)``) into bronze."""
-    for row in ctl.enabled_settings(control_df):
-        polled = ingest.poll(lake, row.destination_table, sources(row.source_table), row.driving_column)
-        result.landed[row.destination_table] = polled.rows_landed
+    """Poll each enabled row's source (``sources(source_table)``) into bronze.
+
+    The polls are independent, so their Spark jobs are submitted from
+    parallel threads and share the cluster; the first failure is raised.
+    """
+    rows = ctl.enabled_settings(control_df)
+
+    def poll(row):
+        return ingest.poll(lake, row.destination_table, sources(row.source_table), row.driving_column)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(rows)))) as pool:
+        polled = list(pool.map(poll, rows))
+    for row, outcome in zip(rows, polled):
+        result.landed[row.destination_table] = outcome.rows_landed
 
 
 def silver_step(lake: Lake, control_df: DataFrame, result: RefreshResult) -> None:
     """Fold every enabled bronze table into ``silver_<destination>``."""
-    for row in ctl.enabled_settings(control_df):
-        flow = SilverFlow(lake, settings_from_control(row))
-        flow.run(raw_stream(lake, row.destination_table))
-        result.excluded[row.destination_table] = flow.excluded()
+    flows = [SilverFlow(lake, settings_from_control(row)) for row in ctl.enabled_settings(control_df)]
+    run_all([(flow, raw_stream(lake, flow.settings.destination_table)) for flow in flows])
+    for flow in flows:
+        result.excluded[flow.settings.destination_table] = flow.excluded()
         result.silver.append(flow.table.name)
 
 

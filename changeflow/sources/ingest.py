@@ -87,16 +87,20 @@ def measure_batches(lake: Lake, destination_table: str, driving_column: str, bat
     ]
 
 
-def watermark(lake: Lake, destination_table: str, driving_column: str) -> Watermark | None:
+def watermark(
+    lake: Lake, destination_table: str, driving_column: str, dtype: DataType | None = None
+) -> Watermark | None:
     """The watermark of a bronze table; ``None`` when nothing has landed.
 
+    ``dtype`` is the driving column's type (read from bronze when omitted).
     Batches the ledger does not cover for this driving column are measured
     and recorded first.
     """
     batches = lake.bronze_batches(destination_table)
     if not batches:
         return None
-    dtype = lake.read_bronze(destination_table).schema[driving_column].dataType
+    if dtype is None:
+        dtype = lake.read_bronze(destination_table).schema[driving_column].dataType
     ledger = [r for r in read_ledger(lake, destination_table) if r["driving_column"] == driving_column]
     known = {r[BATCH_COLUMN] for r in ledger}
     unknown = [b for b in batches if b not in known]
@@ -173,7 +177,8 @@ def poll(lake: Lake, destination_table: str, source: DataFrame, driving_column:
     Lands the changed rows as one new batch and records it in the ledger.
     Nothing is written when no row qualifies.
     """
-    mark = watermark(lake, destination_table, driving_column)
+    dtype = source.schema[driving_column].dataType
+    mark = watermark(lake, destination_table, driving_column, dtype)
     upper = source_upper_bound(source, driving_column)
     first_load = mark is None
     if not first_load and upper is None:

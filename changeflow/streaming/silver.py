@@ -32,6 +32,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import scd
 from changeflow.sources.lake import Lake, SnapshotTable
@@ -102,20 +103,24 @@ class SilverFlow:
         finally:
             batch.unpersist()
 
-    def run(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
-        """Process everything ``raw`` has available, then stop.
+    def start(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+        """Start a triggered run over ``raw``: it processes what has landed, then stops.
 
         ``on_batch`` replaces :meth:`process_batch` as the batch handler, for
         callers that wrap it.
         """
         handler = on_batch or self.process_batch
-        query = (
+        return (
             raw.writeStream.foreachBatch(handler)
+            .queryName(f"silver_{self.settings.destination_table}")
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
+
+    def run(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+        """Process everything ``raw`` has available, then stop."""
+        self.start(raw, on_batch).awaitTermination()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -125,6 +130,23 @@ class SilverFlow:
         return dict(state["meta"].get("excluded", {})) if state else {}
 
 
+def run_all(flows: list[tuple[SilverFlow, DataFrame]]) -> None:
+    """Run several flows' triggered runs at the same time and wait for all.
+
+    The queries share the session's executors; if one fails, the others are
+    still awaited and the first failure is raised.
+    """
+    queries = [flow.start(raw) for flow, raw in flows]
+    failure = None
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as exc:
+            failure = failure or exc
+    if failure is not None:
+        raise failure
+
+
 def settings_from_control(row) -> FlowSettings:
     """Flow settings of an enabled control row."""
     return FlowSettings(row.destination_table, tuple(row.primary_keys), row.driving_column, int(row.scd_type))
