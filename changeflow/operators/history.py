@@ -16,13 +16,12 @@ key list is an aggregate whose size is checked before it is broadcast.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.scd import END_AT, START_AT, bounded_row_count
+from changeflow.operators.scd import END_AT, START_AT
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 # The hot key list is broadcast; it has at most (fact rows / hot_key_rows) rows,
@@ -81,8 +80,10 @@ def point_in_time_join(
     facts = facts.where(~missing)
 
     hot = hot_keys(facts, keys, hot_key_rows)
-    if bounded_row_count(hot, HOT_KEY_BROADCAST_LIMIT) is not None:
-        hot = F.broadcast(hot)
+    found = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).collect()
+    if len(found) <= HOT_KEY_BROADCAST_LIMIT:
+        # A short list is brought to the driver once and broadcast from there.
+        hot = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
     fact_salts = facts.join(hot, on=keys, how="left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(

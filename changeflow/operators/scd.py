@@ -29,7 +29,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from changeflow.functions.ordering import INTERVAL_COLUMNS, greatest_first, tie_break_columns
 
@@ -40,6 +48,15 @@ START_AT, END_AT = INTERVAL_COLUMNS
 # touched and untouched rows; larger change sets refold the whole table.
 DEFAULT_BROADCAST_KEY_LIMIT = 2_000_000
 
+# A key with more change rows than this has its history split over several
+# tasks in a type 2 fold.
+DEFAULT_HOT_KEY_ROWS = 5_000_000
+# Hot key lists up to this many keys are broadcast; a list is at most
+# (rows / hot key rows) long.
+HOT_KEY_BROADCAST_LIMIT = 10_000
+# Most pieces one hot key's history is cut into.
+MAX_HOT_KEY_BUCKETS = 512
+
 
 class SchemaDriftError(ValueError):
     """A change set is not compatible with the table it is folded into."""
@@ -108,16 +125,8 @@ def dedup_versions(df: DataFrame, keys: str | Sequence[str], sequence_by: str) -
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def scd2(df: DataFrame, keys: str | Sequence[str], sequence_by: str) -> DataFrame:
-    """Full history: one version per distinct (keys, sequence) with its interval.
-
-    ``__START_AT`` is the version's sequence value and ``__END_AT`` the next
-    greater sequence value of the same key, null for the latest, so every key
-    has exactly one open version and its intervals meet end to start. Both
-    interval columns have the sequence column's type.
-    """
-    keys = _as_list(keys)
-    rows = prepare_changes(df, keys, sequence_by)
+def _single_task_history(rows: DataFrame, keys: list[str], sequence_by: str) -> DataFrame:
+    """Type 2 intervals with one exchange: each key's rows sorted in one task."""
     seq = F.col(sequence_by)
     ranked = Window.partitionBy(*keys).orderBy(seq.asc(), *_ties(rows.schema, keys, sequence_by))
     by_seq = Window.partitionBy(*keys).orderBy(seq.asc())
@@ -130,6 +139,108 @@ def scd2(df: DataFrame, keys: str | Sequence[str], sequence_by: str) -> DataFram
     )
 
 
+def ordinal(column: Column, dtype: DataType) -> Column | None:
+    """A double that never decreases as ``column`` grows, or ``None`` for
+    types without one. Timestamps without time zone use their calendar fields,
+    so no time-zone shift can reorder them."""
+    if isinstance(dtype, (NumericType, DecimalType)):
+        return column.cast("double")
+    if isinstance(dtype, DateType):
+        return F.unix_date(column).cast("double")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(column).cast("double")
+    if isinstance(dtype, TimestampNTZType):
+        seconds = F.hour(column) * 3600 + F.minute(column) * 60 + F.date_part(F.lit("SECOND"), column)
+        return F.unix_date(F.to_date(column)).cast("double") * 86400.0 + seconds.cast("double")
+    return None
+
+
+def find_hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> tuple[DataFrame | None, int]:
+    """Keys with more than ``hot_key_rows`` rows, and the largest row count.
+
+    The count is a partial aggregate. A list of at most
+    ``HOT_KEY_BROADCAST_LIMIT`` keys is brought to the driver once and
+    broadcast from there, so later joins do not recount; a longer list stays
+    distributed. Returns ``(None, 0)`` when no key is hot.
+    """
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows)
+    found = counted.limit(HOT_KEY_BROADCAST_LIMIT + 1).collect()
+    if not found:
+        return None, 0
+    if len(found) <= HOT_KEY_BROADCAST_LIMIT:
+        schema = counted.select(*keys).schema
+        listed = rows.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in found], schema)
+        return F.broadcast(listed), max(r["_rows"] for r in found)
+    return counted.select(*keys), counted.agg(F.max("_rows")).first()[0]
+
+
+def _hot_key_history(rows: DataFrame, hot: DataFrame, keys: list[str], sequence_by: str, buckets: int) -> DataFrame:
+    """Type 2 intervals of hot keys, each key's history cut into ranges.
+
+    Versions are de-duplicated first (spread by key and sequence value). Each
+    hot key's sequence range is cut at approximate quantiles into up to
+    ``buckets`` pieces; ``lead`` runs per (key, piece), and the last version of
+    a piece is closed by the first version of the key's next non-empty piece,
+    taken from a small table with one row per key and piece.
+    """
+    seq = F.col(sequence_by)
+    number = ordinal(seq, rows.schema[sequence_by].dataType)
+    versions = dedup_versions(rows, keys, sequence_by).withColumn("_ord", number)
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = versions.groupBy(*keys).agg(F.percentile_approx("_ord", fractions, 10_000).alias("_cuts"))
+    small = bounded_row_count(hot, HOT_KEY_BROADCAST_LIMIT) is not None
+    cuts = F.broadcast(cuts) if small else cuts
+    pieces = versions.join(cuts, on=keys, how="inner").withColumn(
+        "_piece", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_ord")))
+    ).drop("_cuts", "_ord")
+    within = Window.partitionBy(*keys, "_piece").orderBy(seq.asc())
+    pieces = pieces.withColumn("_next", F.lead(seq).over(within))
+    firsts = pieces.groupBy(*keys, "_piece").agg(F.min(sequence_by).alias("_first"))
+    following = firsts.select(
+        *keys, "_piece", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_piece")).alias("_following")
+    )
+    if small:
+        following = F.broadcast(following)
+    return (
+        pieces.join(following, on=[*keys, "_piece"], how="left")
+        .withColumn(START_AT, seq)
+        .withColumn(END_AT, F.coalesce(F.col("_next"), F.col("_following")))
+        .drop("_piece", "_next", "_following")
+    )
+
+
+def scd2(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    sequence_by: str,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
+    """Full history: one version per distinct (keys, sequence) with its interval.
+
+    ``__START_AT`` is the version's sequence value and ``__END_AT`` the next
+    greater sequence value of the same key, null for the latest, so every key
+    has exactly one open version and its intervals meet end to start. Both
+    interval columns have the sequence column's type.
+
+    Keys with more than ``hot_key_rows`` change rows (found by a partial
+    aggregate before the fold) have their history split over several tasks;
+    all other keys take the one-exchange plan. ``None`` skips the check.
+    """
+    keys = _as_list(keys)
+    rows = prepare_changes(df, keys, sequence_by)
+    columns = [*rows.columns, START_AT, END_AT]
+    number = ordinal(F.col(sequence_by), rows.schema[sequence_by].dataType)
+    if hot_key_rows is None or number is None:
+        return _single_task_history(rows, keys, sequence_by)
+    hot_list, most = find_hot_keys(rows, keys, hot_key_rows)
+    if hot_list is None:
+        return _single_task_history(rows, keys, sequence_by)
+    buckets = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(most) // hot_key_rows)))
+    cold = _single_task_history(rows.join(hot_list, on=keys, how="left_anti"), keys, sequence_by)
+    split = _hot_key_history(rows.join(hot_list, on=keys, how="left_semi"), hot_list, keys, sequence_by, buckets)
+    return cold.select(*columns).unionByName(split.select(*columns))
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """Open versions of a type 2 table: those whose validity has no end."""
     return history.where(F.col(END_AT).isNull())

@@ -101,3 +101,22 @@ def test_replay_sizes_match_real_folds(spark, customers):
         r = sizes[batch]
         assert history.count() == r.version_count
         assert scd.current_rows(history).count() == r.open_count == r.customer_count
+
+
+@pytest.mark.parametrize("hot_rows", [2, 20])
+def test_hot_key_split_history_equals_single_task(orders, hot_rows):
+    single = rows_of(scd.scd2(orders, ["OrderId"], "ModifiedDate", hot_key_rows=None))
+    split = rows_of(scd.scd2(orders, ["OrderId"], "ModifiedDate", hot_key_rows=hot_rows))
+    assert split == single
+
+
+def test_hot_key_split_for_dates_and_composite_keys(spark, data_dir):
+    prices = bronze(spark, f"{data_dir}/odd", "product_prices")
+    keys = ["ProductId", "CurrencyCode"]
+    assert rows_of(scd.scd2(prices, keys, "ModifiedDate", hot_key_rows=3)) == rows_of(
+        scd.scd2(prices, keys, "ModifiedDate", hot_key_rows=None)
+    )
+    customers = bronze(spark, f"{data_dir}/odd", "customers")
+    assert rows_of(scd.scd2(customers, ["CustomerId"], "ModifiedDate", hot_key_rows=2)) == rows_of(
+        scd.scd2(customers, ["CustomerId"], "ModifiedDate", hot_key_rows=None)
+    )
