@@ -11,18 +11,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType
+from pyspark.sql.types import BinaryType, DataType, TimestampType
 
 
 def value_as_string(column: Column, dtype: DataType) -> Column:
-    """Lossless text form of ``column`` for transport to the driver."""
+    """Lossless text form of ``column`` for transport to the driver.
+
+    Zoned timestamps travel as microseconds since the epoch, so the text means
+    the same instant whatever the session time zone is when it is read back.
+    """
     if isinstance(dtype, BinaryType):
         return F.hex(column)
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(column).cast("string")
     return column.cast("string")
 
 
+def from_string(column: Column, dtype: DataType) -> Column:
+    """Inverse of :func:`value_as_string` for a text column."""
+    if isinstance(dtype, BinaryType):
+        return F.unhex(column)
+    if isinstance(dtype, TimestampType):
+        return F.timestamp_micros(column.cast("long"))
+    return column.cast(dtype)
+
+
 def typed_literal(text: str, dtype: DataType) -> Column:
     """Inverse of :func:`value_as_string`: a literal of type ``dtype``."""
-    if isinstance(dtype, BinaryType):
-        return F.unhex(F.lit(text))
-    return F.lit(text).cast(dtype)
+    return from_string(F.lit(text), dtype)

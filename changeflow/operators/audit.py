@@ -67,16 +67,28 @@ def late_rows(bronze: DataFrame, keys: Sequence[str], sequence_by: str) -> DataF
     ``newer_seen`` is the greatest sequence value of the key over strictly
     earlier batches; a row is late when its own value is below it. Repeats of
     a late row are all listed.
+
+    The greatest value per key and batch is aggregated first (map-side), so
+    the ordered window over batches sees one row per key and poll, however
+    many versions a hot key has; the rows then meet their key's running
+    maximum in a join on (key, batch).
     """
+    keys = list(keys)
+    rows = bronze.where(~_any_null(keys) & F.col(sequence_by).isNotNull())
+    per_batch = rows.groupBy(*keys, BATCH_COLUMN).agg(F.max(sequence_by).alias("_batch_max"))
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(F.col(BATCH_COLUMN))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    rows = bronze.where(~_any_null(keys) & F.col(sequence_by).isNotNull())
+    seen = per_batch.select(
+        *keys, BATCH_COLUMN, F.max("_batch_max").over(earlier).alias("newer_seen")
+    ).where(F.col("newer_seen").isNotNull())
     return (
-        rows.select(*keys, sequence_by, BATCH_COLUMN, F.max(sequence_by).over(earlier).alias("newer_seen"))
+        rows.select(*keys, sequence_by, BATCH_COLUMN)
+        .join(seen, on=[*keys, BATCH_COLUMN], how="inner")
         .where(F.col("newer_seen") > F.col(sequence_by))
+        .select(*keys, sequence_by, BATCH_COLUMN, "newer_seen")
     )
 
 

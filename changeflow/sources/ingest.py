@@ -23,9 +23,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
-from changeflow.functions.values import typed_literal, value_as_string
+from changeflow.functions.values import from_string, typed_literal, value_as_string
 from changeflow.operators.scd import BATCH_COLUMN
 from changeflow.sources import fs
 from changeflow.sources.lake import Lake
@@ -114,7 +114,7 @@ def watermark(
     # Compare inside Spark so every type orders by its own rules.
     best = (
         lake.spark.createDataFrame([(v,) for v in values], "v string")
-        .select(typed_literal_column("v", dtype).alias("v"))
+        .select(from_string(F.col("v"), dtype).alias("v"))
         .agg(value_as_string(F.max("v"), dtype).alias("v"))
         .first()
         .v
@@ -122,13 +122,6 @@ def watermark(
     return Watermark(driving_column, best, dtype, batches[-1])
 
 
-def typed_literal_column(name: str, dtype: DataType):
-    """Cast a text column written by :func:`value_as_string` back to ``dtype``."""
-    if isinstance(dtype, BinaryType):
-        return F.unhex(F.col(name))
-    return F.col(name).cast(dtype)
-
-
 def scan_watermark(bronze: DataFrame | None, driving_column: str) -> DataFrame:
     """Watermark straight from bronze rows: one row with the greatest driving
     value (null if none) and the greatest batch number."""

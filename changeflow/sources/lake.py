@@ -205,7 +205,8 @@ class Lake:
         staging = f"{base}/_staging/{uuid.uuid4().hex}"
         # Range partitioning on (batch, row hash) splits an oversized batch over
         # several writers and groups small batches, so files stay few and even.
-        spread = landed.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*landed.columns))
+        hashable = [f.name for f in landed.schema.fields if "map<" not in f.dataType.simpleString()]
+        spread = landed.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*hashable))
         spread.write.partitionBy(BATCH_COLUMN).parquet(staging)
         prefix = f"{BATCH_COLUMN}="
         incoming = sorted(

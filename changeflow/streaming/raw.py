@@ -31,7 +31,8 @@ def raw_stream(lake: Lake, destination_table: str, schema: StructType | None = N
     """Stream of every row landed in bronze ``destination_table``.
 
     Covers both an attached landed table and the batches landed under the
-    lake's own root. ``schema`` defaults to the current bronze schema.
+    lake's own root. ``schema`` defaults to the current bronze schema. The
+    stream is also registered as the temporary view ``raw_<destination>``.
     """
     spark = lake.spark
     if schema is None:
@@ -50,7 +51,9 @@ def raw_stream(lake: Lake, destination_table: str, schema: StructType | None = N
     stream = streams[0]
     for other in streams[1:]:
         stream = stream.unionByName(other)
-    return stream.drop(BATCH_COLUMN)
+    stream = stream.drop(BATCH_COLUMN)
+    stream.createOrReplaceTempView(f"raw_{destination_table}")
+    return stream
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

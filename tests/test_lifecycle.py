@@ -159,3 +159,16 @@ def test_attached_bronze_then_new_batch(spark, data_dir):
     landed = lake.read_bronze("orders")
     assert landed.where(F.col("_batch_id") == polled.batch_id).count() == polled.rows_landed
     assert scd.scd1(landed, ["OrderId"], "ModifiedDate").count() > 0
+
+
+def test_zoned_watermark_survives_time_zone_change(spark):
+    lake = lake_for(spark)
+    source = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 12, 0, 0, 5))], "k bigint, t timestamp")
+    ingest.poll(lake, "z", source, "t")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert ingest.poll(lake, "z", source, "t").rows_landed == 0
+        later = source.unionByName(spark.createDataFrame([(2, dt.datetime(2024, 1, 1, 12, 0, 0, 6))], "k bigint, t timestamp"))
+        assert ingest.poll(lake, "z", later, "t").rows_landed == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
