@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.scd import BATCH_COLUMN, END_AT, START_AT
+from changeflow.operators.scd import BATCH_COLUMN, END_AT, START_AT, next_in_key
 
 
 class IntegrityError(RuntimeError):
@@ -112,29 +112,26 @@ def history_integrity(history: DataFrame, keys: Sequence[str], start: str = STAR
     whose non-null end differs from the start of the key's next version;
     ``empty_intervals``: versions whose end is not after their start;
     ``duplicate_versions``: (key, start) pairs held by more than one version.
+
+    Open versions and duplicates are partial aggregates; only the gap check
+    needs each version's successor, found by
+    :func:`changeflow.operators.scd.next_in_key`, which splits hot keys.
     """
-    by_start = Window.partitionBy(*keys).orderBy(F.col(start))
-    per_key = Window.partitionBy(*keys)
-    same_start = Window.partitionBy(*keys, start)
-    marked = history.select(
-        *keys,
-        start,
-        end,
-        F.lead(start).over(by_start).alias("_next"),
-        F.count(F.when(F.col(end).isNull(), 1)).over(per_key).alias("_open"),
-        F.row_number().over(by_start).alias("_pos"),
-        F.count(F.lit(1)).over(same_start).alias("_same"),
-        F.row_number().over(Window.partitionBy(*keys, start).orderBy(F.col(start))).alias("_dup_pos"),
-    )
-    counts = marked.agg(
-        F.count(F.when((F.col("_pos") == 1) & (F.col("_open") != 1), 1)).alias("open_rows"),
-        F.count(F.when(F.col(end).isNotNull() & ~F.col(end).eqNullSafe(F.col("_next")), 1)).alias("gaps"),
-        F.count(F.when(F.col(end).isNotNull() & (F.col(end) <= F.col(start)), 1)).alias("empty_intervals"),
-        F.count(F.when((F.col("_same") > 1) & (F.col("_dup_pos") == 1), 1)).alias("duplicate_versions"),
-    )
-    names = ["open_rows", "gaps", "empty_intervals", "duplicate_versions"]
-    stacked = ", ".join(f"'{n}', {n}" for n in names)
-    return counts.selectExpr(f"stack({len(names)}, {stacked}) as (check, violations)")
+    keys = list(keys)
+    spark = history.sparkSession
+    per_key = history.groupBy(*keys).agg(F.count(F.when(F.col(end).isNull(), 1)).alias("_open"))
+    open_rows = per_key.agg(F.count(F.when(F.col("_open") != 1, 1)).alias("n"))
+    per_start = history.groupBy(*keys, start).agg(F.count(F.lit(1)).alias("_same"))
+    duplicates = per_start.agg(F.count(F.when(F.col("_same") > 1, 1)).alias("n"))
+    empty = history.agg(F.count(F.when(F.col(end).isNotNull() & (F.col(end) <= F.col(start)), 1)).alias("n"))
+    linked = next_in_key(history.select(*keys, start, end), keys, start)
+    gaps = linked.agg(F.count(F.when(F.col(end).isNotNull() & ~F.col(end).eqNullSafe(F.col("_next")), 1)).alias("n"))
+    parts = [("open_rows", open_rows), ("gaps", gaps), ("empty_intervals", empty), ("duplicate_versions", duplicates)]
+    out = None
+    for name, counts in parts:
+        row = counts.select(F.lit(name).alias("check"), F.col("n").alias("violations"))
+        out = row if out is None else out.unionByName(row)
+    return out if out is not None else spark.createDataFrame([], "check string, violations bigint")
 
 
 def fold_consistency(type1: DataFrame, type2: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:

@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.scd import END_AT, START_AT
+from changeflow.operators.scd import DEFAULT_HOT_KEY_ROWS as FOLD_HOT_KEY_ROWS
+from changeflow.operators.scd import END_AT, START_AT, next_in_key
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 # The hot key list is broadcast; it has at most (fact rows / hot_key_rows) rows,
@@ -136,23 +137,24 @@ def change_log(
     keys: str | Sequence[str],
     order_by: str,
     value: str,
+    hot_key_rows: int | None = FOLD_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Consecutive versions of a key whose ``value`` differs.
 
     Values compare exactly (a null differs from any text, two nulls are
     equal). One row per change: the keys, ``changed_on`` (the later version's
     ``order_by`` value), ``old_value`` and ``new_value``.
+
+    Each version learns its successor's ``order_by`` value (split over tasks
+    for hot keys) and meets the successor in a join on (keys, value), so no
+    key's whole history has to sit in one task.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(order_by)
+    versions = history.select(*keys, order_by, value)
+    linked = next_in_key(versions, keys, order_by, hot_key_rows).where(F.col("_next").isNotNull())
+    successors = versions.select(*keys, F.col(order_by).alias("_next"), F.col(value).alias("new_value"))
     return (
-        history.select(
-            *keys,
-            F.col(order_by),
-            F.col(value).alias("new_value"),
-            F.lag(value).over(w).alias("old_value"),
-            F.lag(order_by).over(w).alias("_prev_at"),
-        )
-        .where(F.col("_prev_at").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select(*keys, F.col(order_by).alias("changed_on"), "old_value", "new_value")
+        linked.join(successors, on=[*keys, "_next"], how="inner")
+        .where(~F.col(value).eqNullSafe(F.col("new_value")))
+        .select(*keys, F.col("_next").alias("changed_on"), F.col(value).alias("old_value"), "new_value")
     )

@@ -26,6 +26,7 @@ one exchange and one sort: the same window order serves both the de-duplication
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -155,58 +156,85 @@ def ordinal(column: Column, dtype: DataType) -> Column | None:
     return None
 
 
-def find_hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> tuple[DataFrame | None, int]:
-    """Keys with more than ``hot_key_rows`` rows, and the largest row count.
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys with more rows than a threshold.
+
+    ``keys`` is a broadcast local list when ``small`` (at most
+    ``HOT_KEY_BROADCAST_LIMIT`` keys), else a distributed aggregate.
+    """
+
+    keys: DataFrame
+    most_rows: int
+    small: bool
+
+
+def find_hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> HotKeys | None:
+    """Keys with more than ``hot_key_rows`` rows; ``None`` when there are none.
 
     The count is a partial aggregate. A list of at most
     ``HOT_KEY_BROADCAST_LIMIT`` keys is brought to the driver once and
     broadcast from there, so later joins do not recount; a longer list stays
-    distributed. Returns ``(None, 0)`` when no key is hot.
+    distributed.
     """
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_key_rows)
     found = counted.limit(HOT_KEY_BROADCAST_LIMIT + 1).collect()
     if not found:
-        return None, 0
+        return None
     if len(found) <= HOT_KEY_BROADCAST_LIMIT:
         schema = counted.select(*keys).schema
         listed = rows.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in found], schema)
-        return F.broadcast(listed), max(r["_rows"] for r in found)
-    return counted.select(*keys), counted.agg(F.max("_rows")).first()[0]
-
+        return HotKeys(F.broadcast(listed), max(r["_rows"] for r in found), True)
+    return HotKeys(counted.select(*keys), counted.agg(F.max("_rows")).first()[0], False)
 
-def _hot_key_history(rows: DataFrame, hot: DataFrame, keys: list[str], sequence_by: str, buckets: int) -> DataFrame:
-    """Type 2 intervals of hot keys, each key's history cut into ranges.
 
-    Versions are de-duplicated first (spread by key and sequence value). Each
-    hot key's sequence range is cut at approximate quantiles into up to
-    ``buckets`` pieces; ``lead`` runs per (key, piece), and the last version of
-    a piece is closed by the first version of the key's next non-empty piece,
-    taken from a small table with one row per key and piece.
+def next_in_key(
+    rows: DataFrame,
+    keys: list[str],
+    order_by: str,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    output: str = "_next",
+) -> DataFrame:
+    """``rows`` with ``output``: the next row's ``order_by`` value within the
+    same key (``lead``), null for the last.
+
+    Keys with more than ``hot_key_rows`` rows are not sorted in one task:
+    each hot key's range of ``order_by`` values is cut at approximate
+    quantiles into pieces, ``lead`` runs per (key, piece), and the last row of
+    a piece takes the first value of the key's next non-empty piece from a
+    small table with one row per key and piece. Other keys use one window.
     """
-    seq = F.col(sequence_by)
-    number = ordinal(seq, rows.schema[sequence_by].dataType)
-    versions = dedup_versions(rows, keys, sequence_by).withColumn("_ord", number)
+    seq = F.col(order_by)
+    number = ordinal(seq, rows.schema[order_by].dataType)
+    plain = Window.partitionBy(*keys).orderBy(seq.asc())
+    hot = None if hot_key_rows is None or number is None else find_hot_keys(rows, keys, hot_key_rows)
+    if hot is None:
+        return rows.withColumn(output, F.lead(seq).over(plain))
+    buckets = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(hot.most_rows) // hot_key_rows)))
+    cold = rows.join(hot.keys, on=keys, how="left_anti").withColumn(output, F.lead(seq).over(plain))
+    hot_rows = rows.join(hot.keys, on=keys, how="left_semi").withColumn("_ord", number)
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = versions.groupBy(*keys).agg(F.percentile_approx("_ord", fractions, 10_000).alias("_cuts"))
-    small = bounded_row_count(hot, HOT_KEY_BROADCAST_LIMIT) is not None
-    cuts = F.broadcast(cuts) if small else cuts
-    pieces = versions.join(cuts, on=keys, how="inner").withColumn(
+    cuts = hot_rows.groupBy(*keys).agg(F.percentile_approx("_ord", fractions, 10_000).alias("_cuts"))
+    if hot.small:
+        cuts = F.broadcast(cuts)
+    pieces = hot_rows.join(cuts, on=keys, how="inner").withColumn(
         "_piece", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_ord")))
     ).drop("_cuts", "_ord")
     within = Window.partitionBy(*keys, "_piece").orderBy(seq.asc())
-    pieces = pieces.withColumn("_next", F.lead(seq).over(within))
-    firsts = pieces.groupBy(*keys, "_piece").agg(F.min(sequence_by).alias("_first"))
+    pieces = pieces.withColumn("_within", F.lead(seq).over(within))
+    firsts = pieces.groupBy(*keys, "_piece").agg(F.min(order_by).alias("_first"))
     following = firsts.select(
         *keys, "_piece", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_piece")).alias("_following")
     )
-    if small:
+    if hot.small:
         following = F.broadcast(following)
-    return (
+    split = (
         pieces.join(following, on=[*keys, "_piece"], how="left")
-        .withColumn(START_AT, seq)
-        .withColumn(END_AT, F.coalesce(F.col("_next"), F.col("_following")))
-        .drop("_piece", "_next", "_following")
+        .withColumn(output, F.coalesce(F.col("_within"), F.col("_following")))
+        .drop("_piece", "_within", "_following")
     )
+    columns = [*rows.columns, output]
+    return cold.select(*columns).unionByName(split.select(*columns))
 
 
 def scd2(
@@ -232,12 +260,15 @@ def scd2(
     number = ordinal(F.col(sequence_by), rows.schema[sequence_by].dataType)
     if hot_key_rows is None or number is None:
         return _single_task_history(rows, keys, sequence_by)
-    hot_list, most = find_hot_keys(rows, keys, hot_key_rows)
-    if hot_list is None:
+    hot = find_hot_keys(rows, keys, hot_key_rows)
+    if hot is None:
         return _single_task_history(rows, keys, sequence_by)
-    buckets = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(most) // hot_key_rows)))
-    cold = _single_task_history(rows.join(hot_list, on=keys, how="left_anti"), keys, sequence_by)
-    split = _hot_key_history(rows.join(hot_list, on=keys, how="left_semi"), hot_list, keys, sequence_by, buckets)
+    cold = _single_task_history(rows.join(hot.keys, on=keys, how="left_anti"), keys, sequence_by)
+    versions = dedup_versions(rows.join(hot.keys, on=keys, how="left_semi"), keys, sequence_by)
+    split = (
+        next_in_key(versions, keys, sequence_by, hot_key_rows, output=END_AT)
+        .withColumn(START_AT, F.col(sequence_by))
+    )
     return cold.select(*columns).unionByName(split.select(*columns))
 
 

@@ -27,8 +27,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from changeflow.functions.values import from_string, typed_literal, value_as_string
 from changeflow.operators.scd import BATCH_COLUMN
-from changeflow.sources import fs
-from changeflow.sources.lake import Lake
+from changeflow.sources.lake import Lake, RecordLog
 
 LEDGER_SCHEMA = StructType(
     [
@@ -53,21 +52,17 @@ class Watermark:
         return None if self.text is None else typed_literal(self.text, self.dtype)
 
 
-def _ledger_path(lake: Lake, destination_table: str) -> str:
-    return f"{lake.bronze_path(destination_table)}/_ledger"
+def _ledger(lake: Lake, destination_table: str) -> RecordLog:
+    return lake.record_log(f"{lake.bronze_path(destination_table)}/_ledger", LEDGER_SCHEMA)
 
 
 def read_ledger(lake: Lake, destination_table: str) -> list[dict]:
-    path = _ledger_path(lake, destination_table)
-    if not fs.exists(lake.spark, path):
-        return []
-    return [r.asDict() for r in lake.spark.read.schema(LEDGER_SCHEMA).json(path).collect()]
+    return [dict(r) for r in _ledger(lake, destination_table).records()]
 
 
 def _append_ledger(lake: Lake, destination_table: str, records: list[dict]) -> None:
     if records:
-        df = lake.spark.createDataFrame(records, LEDGER_SCHEMA).coalesce(1)
-        df.write.mode("append").json(_ledger_path(lake, destination_table))
+        _ledger(lake, destination_table).append(records)
 
 
 def measure_batches(lake: Lake, destination_table: str, driving_column: str, batches: list[int]) -> list[dict]:

@@ -48,6 +48,37 @@ class MissingTableError(LookupError):
     """A table has no committed version yet."""
 
 
+class RecordLog:
+    """An append-only folder of small JSON records (commits, ledgers).
+
+    Record files never change once written, so the records already read are
+    kept and only files that appeared since are read again; an unchanged log
+    costs one folder listing and no Spark job.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._seen: dict[str, list[dict]] = {}
+
+    def records(self) -> list[dict]:
+        names = [n for n in fs.list_names(self.spark, self.path) if n.endswith(".json") and not n.startswith(("_", "."))]
+        fresh = [n for n in names if n not in self._seen]
+        if fresh:
+            paths = [f"{self.path}/{n}" for n in fresh]
+            rows = self.spark.read.schema(self.schema).json(paths).withColumn("_file", F.input_file_name()).collect()
+            by_file: dict[str, list[dict]] = {n: [] for n in fresh}
+            for r in rows:
+                record = r.asDict()
+                by_file[record.pop("_file").rsplit("/", 1)[-1]].append(record)
+            self._seen.update(by_file)
+        return [record for n in names for record in self._seen.get(n, [])]
+
+    def append(self, records: list[dict]) -> None:
+        self.spark.createDataFrame(records, self.schema).coalesce(1).write.mode("append").json(self.path)
+
+
 class SnapshotTable:
     """A table stored as numbered, immutable snapshots with a commit log."""
 
@@ -55,17 +86,11 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
+        self._log = RecordLog(spark, f"{self.path}/_commits", COMMIT_SCHEMA)
 
     def commits(self) -> list[dict]:
         """Committed versions, oldest first (a handful of small rows)."""
-        if not fs.exists(self.spark, self._commits):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits).collect()
-        out = [r.asDict() for r in rows]
+        out = [dict(r) for r in self._log.records()]
         for r in out:
             r["meta"] = json.loads(r["meta"]) if r["meta"] else {}
         return sorted(out, key=lambda r: r["version"])
@@ -97,7 +122,7 @@ class SnapshotTable:
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "meta": json.dumps(meta or {}, sort_keys=True, default=str),
         }
-        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits)
+        self._log.append([record])
         return version
 
 
@@ -112,20 +137,32 @@ class Lake:
         self.root = root.rstrip("/")
         self.attached = dict(attached or {})
         self._attached_batches: dict[str, list[int]] = {}
+        self._tables: dict[str, SnapshotTable] = {}
+        self._logs: dict[str, RecordLog] = {}
 
     # --- tables -----------------------------------------------------------
+    def _snapshot(self, path: str, name: str) -> SnapshotTable:
+        if path not in self._tables:
+            self._tables[path] = SnapshotTable(self.spark, path, name)
+        return self._tables[path]
+
+    def record_log(self, path: str, schema: StructType) -> RecordLog:
+        if path not in self._logs:
+            self._logs[path] = RecordLog(self.spark, path, schema)
+        return self._logs[path]
+
     def control(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/control", "ingest_control")
+        return self._snapshot(f"{self.root}/control", "ingest_control")
 
     def ingestion_objects(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/ingestion_objects", "ingestion_objects")
+        return self._snapshot(f"{self.root}/ingestion_objects", "ingestion_objects")
 
     def silver(self, destination_table: str) -> SnapshotTable:
         name = f"silver_{destination_table}"
-        return SnapshotTable(self.spark, f"{self.root}/silver/{name}", name)
+        return self._snapshot(f"{self.root}/silver/{name}", name)
 
     def gold(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/gold/{name}", name)
+        return self._snapshot(f"{self.root}/gold/{name}", name)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"

@@ -120,3 +120,14 @@ def test_hot_key_split_for_dates_and_composite_keys(spark, data_dir):
     assert rows_of(scd.scd2(customers, ["CustomerId"], "ModifiedDate", hot_key_rows=2)) == rows_of(
         scd.scd2(customers, ["CustomerId"], "ModifiedDate", hot_key_rows=None)
     )
+
+
+def test_hot_key_split_for_change_log_and_integrity(spark, customers):
+    from changeflow.operators import history
+
+    h = scd.scd2(customers, ["CustomerId"], "ModifiedDate", hot_key_rows=None)
+    plain = rows_of(history.change_log(h, "CustomerId", "ModifiedDate", "CustomerName", hot_key_rows=None))
+    split = rows_of(history.change_log(h, "CustomerId", "ModifiedDate", "CustomerName", hot_key_rows=2))
+    assert plain == split and plain
+    report = {r.check: r.violations for r in audit.history_integrity(h, ["CustomerId"]).collect()}
+    assert set(report.values()) == {0}
