@@ -35,7 +35,8 @@ def missed_changes(source: DataFrame, bronze: DataFrame, driving_column: str, wa
         return source.limit(0)
     dtype = source.schema[driving_column].dataType
     candidates = source.where(F.col(driving_column) <= typed_literal(watermark_text, dtype))
-    landed = bronze.select(*columns).where(F.col(driving_column) <= typed_literal(watermark_text, dtype))
+    # Identical landed rows (replays) collapse map-side before the join.
+    landed = bronze.select(*columns).where(F.col(driving_column) <= typed_literal(watermark_text, dtype)).distinct()
     cond = [candidates[c].eqNullSafe(landed[c]) for c in columns]
     return candidates.join(landed, on=cond, how="left_anti")
 
