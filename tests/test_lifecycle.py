@@ -172,3 +172,62 @@ def test_zoned_watermark_survives_time_zone_change(spark):
         assert ingest.poll(lake, "z", later, "t").rows_landed == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _store_control(spark, rows):
+    base = {"source_database": "StoreOps", "source_schema": "dbo", "destination_catalog": "lake",
+            "destination_schema": "ops_bronze", "driving_column": "ModifiedDate", "enabled": True}
+    return ctl.new_rows(spark, [{**base, **r} for r in rows], "tester", "2026-07-01T06:00:00Z")
+
+
+CUSTOMERS = {"source_table": "Customers", "destination_table": "customers", "primary_keys": ["CustomerId"], "scd_type": 2}
+ORDERS = {"source_table": "Orders", "destination_table": "orders", "primary_keys": ["OrderId"], "scd_type": 1}
+PRODUCTS = {"source_table": "Products", "destination_table": "products", "primary_keys": ["ProductId"], "scd_type": 1}
+
+
+@pytest.fixture()
+def store_sources(spark):
+    d = dt.date
+    customers = spark.createDataFrame(
+        [(1, "Ada", d(2024, 1, 1)), (2, "Bo", d(2024, 1, 2))], "CustomerId bigint, CustomerName string, ModifiedDate date"
+    )
+    orders = spark.createDataFrame(
+        [(10, 1, d(2024, 1, 1), 5.0, ts("2024-01-01 00:00:00")), (11, 2, d(2024, 1, 2), 7.0, ts("2024-01-02 00:00:00"))],
+        "OrderId bigint, CustomerId bigint, OrderDate date, TotalAmount double, ModifiedDate timestamp_ntz",
+    )
+    products = spark.createDataFrame(
+        [(100, "Pen", ts("2024-01-01 00:00:00")), (101, "Ink", None)], "ProductId bigint, ProductName string, ModifiedDate timestamp_ntz"
+    )
+    return {"Customers": customers, "Orders": orders, "Products": products}
+
+
+def test_table_enabled_between_refreshes(spark, store_sources):
+    lake = lake_for(spark)
+    refresh.daily_refresh(lake, _store_control(spark, [CUSTOMERS, ORDERS]), store_sources, "2024-03-01")
+    assert not lake.has_bronze("products")
+    result = refresh.daily_refresh(lake, _store_control(spark, [CUSTOMERS, ORDERS, PRODUCTS]), store_sources, "2024-03-01")
+    assert result.landed == {"customers": 0, "orders": 0, "products": 2}
+    assert lake.silver("products").read().count() == 1
+    assert {r.destination_table for r in lake.ingestion_objects().read().collect()} == {"customers", "orders", "products"}
+
+
+def test_gold_reads_open_versions_after_type_change(spark, store_sources):
+    lake = lake_for(spark)
+    refresh.daily_refresh(lake, _store_control(spark, [CUSTOMERS, ORDERS]), store_sources, "2024-03-01")
+    more = store_sources["Orders"].unionByName(
+        spark.createDataFrame([(10, 1, dt.date(2024, 1, 1), 9.0, ts("2024-01-05 00:00:00"))], store_sources["Orders"].schema)
+    )
+    sources = {**store_sources, "Orders": more}
+    refresh.daily_refresh(lake, _store_control(spark, [CUSTOMERS, {**ORDERS, "scd_type": 2}]), sources, "2024-03-01")
+    assert lake.silver("orders").read().count() == 3
+    summary = {r.CustomerId: (r.order_count, r.lifetime_value) for r in lake.gold(refresh.SUMMARY_TABLE).read().collect()}
+    assert summary == {1: (1, 9.0), 2: (1, 7.0)}
+
+
+def test_binary_row_version_watermark(spark):
+    lake = lake_for(spark)
+    source = spark.createDataFrame([(1, bytearray(b"\x00\x01")), (2, bytearray(b"\x00\xff"))], "k bigint, rv binary")
+    ingest.poll(lake, "b", source, "rv")
+    assert ingest.watermark(lake, "b", "rv").text == "00FF"
+    later = source.unionByName(spark.createDataFrame([(3, bytearray(b"\x01\x00"))], "k bigint, rv binary"))
+    assert ingest.poll(lake, "b", later, "rv").rows_landed == 1
