@@ -8,10 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def today_utc() -> dt.date:
+    """Today's date in UTC, whatever the session time zone is."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def as_of_column(as_of: dt.date | str | None) -> Column:
-    """The report date as a date column; ``None`` means the current date."""
+    """The report date as a date column; ``None`` means today's date in UTC,
+    taken when the plan is built (the start of the run)."""
     if as_of is None:
-        return F.current_date()
+        as_of = today_utc()
     return F.to_date(F.lit(str(as_of)))
 
 
