@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from changeflow.functions.values import value_as_string
+from changeflow.functions.values import from_string, value_as_string
 from changeflow.jobs.tables import bronze, control_table, new_lake, table
 from changeflow.operators import compare
 from changeflow.operators.scd import BATCH_COLUMN
@@ -94,3 +94,44 @@ def first_full_load(spark: SparkSession, root: str) -> DataFrame:
     if result.batch_id is None:
         return spark.createDataFrame([], source.schema)
     return ingest.landed_batch(lake, "customers", result.batch_id).select(*source.columns)
+
+
+WATERMARK_HISTORY_SCHEMA = StructType(
+    [
+        StructField("destination_table", StringType()),
+        StructField("_batch_id", IntegerType()),
+        StructField("row_count", LongType()),
+        StructField("watermark", TimestampNTZType()),
+    ]
+)
+
+
+def bronze_watermark_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each enabled table's watermark advanced, batch by batch.
+
+    Per enabled table and landed batch: the rows it holds and the greatest
+    driving value landed up to and including it, from the poll ledger (each
+    batch is measured once by an aggregate). A late batch holding only older
+    rows leaves the watermark where it was.
+    """
+    control_df = control_table(spark, root)
+    settings = ctl.enabled_settings(control_df)
+    lake = new_lake(spark, "watermarks", attach_bronze_from=root, destinations=[r.destination_table for r in settings])
+    parts = []
+    for row in settings:
+        ingest.watermark(lake, row.destination_table, row.driving_column)
+        ledger = [r for r in ingest.read_ledger(lake, row.destination_table) if r["driving_column"] == row.driving_column]
+        dtype = lake.read_bronze(row.destination_table).schema[row.driving_column].dataType
+        records = spark.createDataFrame(ledger, ingest.LEDGER_SCHEMA)
+        upto = Window.partitionBy("driving_column").orderBy(BATCH_COLUMN).rowsBetween(Window.unboundedPreceding, 0)
+        parts.append(
+            records.select(
+                F.lit(row.destination_table).alias("destination_table"),
+                F.col(BATCH_COLUMN).cast("int").alias(BATCH_COLUMN),
+                "row_count",
+                F.max(from_string(F.col("max_driving"), dtype)).over(upto).cast("timestamp_ntz").alias("watermark"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], WATERMARK_HISTORY_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
