@@ -231,3 +231,43 @@ def test_binary_row_version_watermark(spark):
     assert ingest.watermark(lake, "b", "rv").text == "00FF"
     later = source.unionByName(spark.createDataFrame([(3, bytearray(b"\x01\x00"))], "k bigint, rv binary"))
     assert ingest.poll(lake, "b", later, "rv").rows_landed == 1
+
+
+def test_disable_and_reenable(spark, store_sources):
+    lake = lake_for(spark)
+    both = _store_control(spark, [CUSTOMERS, ORDERS])
+    refresh.daily_refresh(lake, both, store_sources, "2024-03-01")
+    frozen_version = lake.silver("customers").latest()["version"]
+    renamed = store_sources["Customers"].unionByName(
+        spark.createDataFrame([(1, "Ada Lovelace", dt.date(2024, 2, 1))], store_sources["Customers"].schema)
+    )
+    sources = {**store_sources, "Customers": renamed}
+    disabled = ctl.disable(both, "Customers", "ops-admin", "2026-07-01T06:00:00Z")
+    with pytest.raises(refresh.FrozenTableError):
+        # Gold needs customers, and a lake that never folded them has no state.
+        refresh.daily_refresh(lake_for(spark), disabled, sources, "2024-03-01")
+    result = refresh.daily_refresh(lake, disabled, sources, "2024-03-01")
+    assert "customers" not in result.landed
+    assert lake.silver("customers").latest()["version"] == frozen_version
+    result = refresh.daily_refresh(lake, both, sources, "2024-03-01")
+    assert result.landed["customers"] == 1
+    names = {r.CustomerId: r.CustomerName for r in lake.gold(refresh.SUMMARY_TABLE).read().collect()}
+    assert names[1] == "Ada Lovelace"
+
+
+def test_failed_poll_leaves_silver_and_gold(spark, store_sources):
+    lake = lake_for(spark)
+    control = _store_control(spark, [CUSTOMERS, ORDERS])
+    refresh.daily_refresh(lake, control, store_sources, "2024-03-01")
+    before = {name: lake.gold(name).latest()["version"] for name in (refresh.SUMMARY_TABLE, refresh.DAILY_TABLE)}
+    silver_before = lake.silver("orders").latest()["version"]
+
+    def broken(name):
+        if name == "Orders":
+            raise ConnectionError("made-up unreachable source")
+        return store_sources[name]
+
+    with pytest.raises(ConnectionError):
+        refresh.daily_refresh(lake, control, broken, "2024-03-01")
+    assert lake.silver("orders").latest()["version"] == silver_before
+    assert {name: lake.gold(name).latest()["version"] for name in before} == before
