@@ -194,6 +194,7 @@ def next_in_key(
     order_by: str,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     output: str = "_next",
+    known_hot: HotKeys | None = None,
 ) -> DataFrame:
     """``rows`` with ``output``: the next row's ``order_by`` value within the
     same key (``lead``), null for the last.
@@ -203,11 +204,17 @@ def next_in_key(
     quantiles into pieces, ``lead`` runs per (key, piece), and the last row of
     a piece takes the first value of the key's next non-empty piece from a
     small table with one row per key and piece. Other keys use one window.
+    ``known_hot`` passes hot keys a caller has already found.
     """
     seq = F.col(order_by)
     number = ordinal(seq, rows.schema[order_by].dataType)
     plain = Window.partitionBy(*keys).orderBy(seq.asc())
-    hot = None if hot_key_rows is None or number is None else find_hot_keys(rows, keys, hot_key_rows)
+    if known_hot is not None:
+        hot = known_hot
+    elif hot_key_rows is None or number is None:
+        hot = None
+    else:
+        hot = find_hot_keys(rows, keys, hot_key_rows)
     if hot is None:
         return rows.withColumn(output, F.lead(seq).over(plain))
     buckets = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(hot.most_rows) // hot_key_rows)))
@@ -266,7 +273,7 @@ def scd2(
     cold = _single_task_history(rows.join(hot.keys, on=keys, how="left_anti"), keys, sequence_by)
     versions = dedup_versions(rows.join(hot.keys, on=keys, how="left_semi"), keys, sequence_by)
     split = (
-        next_in_key(versions, keys, sequence_by, hot_key_rows, output=END_AT)
+        next_in_key(versions, keys, sequence_by, hot_key_rows, output=END_AT, known_hot=hot)
         .withColumn(START_AT, F.col(sequence_by))
     )
     return cold.select(*columns).unionByName(split.select(*columns))
