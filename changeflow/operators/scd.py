@@ -293,22 +293,28 @@ def fold(df: DataFrame, keys: str | Sequence[str], sequence_by: str, scd_type: i
     raise ValueError(f"scd_type must be 1 or 2, not {scd_type!r}")
 
 
-def exclusion_counts(df: DataFrame, keys: str | Sequence[str], sequence_by: str) -> DataFrame:
-    """Rows kept out of silver: a null key part, a null sequence, or either.
-
-    One row with ``excluded_rows``, ``null_key_rows`` and ``null_sequence_rows``;
-    every row counts, repeats included.
-    """
+def exclusion_aggregates(keys: str | Sequence[str], sequence_by: str) -> list[Column]:
+    """Aggregate columns ``excluded_rows``, ``null_key_rows`` and
+    ``null_sequence_rows`` (see :func:`exclusion_counts`)."""
     keys = _as_list(keys)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     null_seq = F.col(sequence_by).isNull()
-    return df.agg(
+    return [
         F.count(F.when(null_key | null_seq, 1)).alias("excluded_rows"),
         F.count(F.when(null_key, 1)).alias("null_key_rows"),
         F.count(F.when(null_seq, 1)).alias("null_sequence_rows"),
-    )
+    ]
+
+
+def exclusion_counts(df: DataFrame, keys: str | Sequence[str], sequence_by: str) -> DataFrame:
+    """Rows kept out of silver: a null key part, a null sequence, or either.
+
+    One row with ``excluded_rows``, ``null_key_rows`` and ``null_sequence_rows``;
+    every row counts, repeats included.
+    """
+    return df.agg(*exclusion_aggregates(keys, sequence_by))
 
 
 def align_schemas(target: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -349,6 +355,7 @@ def apply_changes(
     sequence_by: str,
     scd_type: int,
     broadcast_key_limit: int = DEFAULT_BROADCAST_KEY_LIMIT,
+    change_rows: int | None = None,
 ) -> DataFrame:
     """Fold a change set into an existing silver table.
 
@@ -361,12 +368,16 @@ def apply_changes(
     before planning), its keys are broadcast and only the touched keys are
     re-sorted; untouched silver rows stream straight through without a
     shuffle. A larger change set refolds the union in one exchange.
+    ``change_rows`` is the change set's row count after exclusions, when the
+    caller already has it.
     """
     keys = _as_list(keys)
     changes = prepare_changes(changes, keys, sequence_by)
     versions = target.drop(*[c for c in INTERVAL_COLUMNS if c in target.columns])
     versions, changes = align_schemas(versions, changes)
-    if bounded_row_count(changes, broadcast_key_limit) is None:
+    if change_rows is None:
+        change_rows = bounded_row_count(changes, broadcast_key_limit)
+    if change_rows is None or change_rows > broadcast_key_limit:
         return fold(versions.unionByName(changes), keys, sequence_by, scd_type)
     touched_keys = F.broadcast(changes.select(*keys))
     untouched = target.join(touched_keys, on=keys, how="left_anti")

@@ -19,11 +19,27 @@ aggregate over just those batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from changeflow.functions.values import from_string, typed_literal, value_as_string
 from changeflow.operators.scd import BATCH_COLUMN
@@ -103,18 +119,41 @@ def watermark(
         fresh = measure_batches(lake, destination_table, driving_column, unknown)
         _append_ledger(lake, destination_table, fresh)
         ledger += fresh
-    values = [r["max_driving"] for r in ledger if r["max_driving"] is not None and r[BATCH_COLUMN] in set(batches)]
+    landed = set(batches)
+    values = [r["max_driving"] for r in ledger if r["max_driving"] is not None and r[BATCH_COLUMN] in landed]
     if not values:
         return Watermark(driving_column, None, dtype, batches[-1])
-    # Compare inside Spark so every type orders by its own rules.
-    best = (
-        lake.spark.createDataFrame([(v,) for v in values], "v string")
+    return Watermark(driving_column, greatest_text(lake.spark, values, dtype), dtype, batches[-1])
+
+
+def _text_order(dtype: DataType):
+    """A Python key that orders watermark text as Spark orders the values, or
+    ``None`` when only Spark should compare (floating point, other types)."""
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType, TimestampType)):
+        return int
+    if isinstance(dtype, DecimalType):
+        return Decimal
+    if isinstance(dtype, (DateType, TimestampNTZType)):
+        return dt.datetime.fromisoformat
+    if isinstance(dtype, StringType):
+        return str
+    if isinstance(dtype, BinaryType):
+        return bytes.fromhex
+    return None
+
+
+def greatest_text(spark: SparkSession, values: list[str], dtype: DataType) -> str:
+    """The greatest of some watermark texts, by the ordering of ``dtype``."""
+    order = _text_order(dtype)
+    if order is not None:
+        return max(values, key=order)
+    return (
+        spark.createDataFrame([(v,) for v in values], "v string")
         .select(from_string(F.col("v"), dtype).alias("v"))
         .agg(value_as_string(F.max("v"), dtype).alias("v"))
         .first()
         .v
     )
-    return Watermark(driving_column, best, dtype, batches[-1])
 
 
 def scan_watermark(bronze: DataFrame | None, driving_column: str) -> DataFrame:

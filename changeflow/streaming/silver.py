@@ -32,6 +32,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import scd
@@ -82,13 +83,19 @@ class SilverFlow:
         s = self.settings
         batch = batch.persist()
         try:
-            excluded = scd.exclusion_counts(batch, s.keys, s.sequence_by).first().asDict()
+            stats = batch.agg(
+                *scd.exclusion_aggregates(s.keys, s.sequence_by), F.count(F.lit(1)).alias("_rows")
+            ).first().asDict()
+            valid_rows = stats.pop("_rows") - stats["excluded_rows"]
+            excluded = stats
             if state is None:
                 result = scd.fold(batch, s.keys, s.sequence_by, s.scd_type)
                 totals = excluded
             else:
                 target = self.table.read()
-                result = scd.apply_changes(target, batch, s.keys, s.sequence_by, s.scd_type)
+                result = scd.apply_changes(
+                    target, batch, s.keys, s.sequence_by, s.scd_type, change_rows=valid_rows
+                )
                 previous = state["meta"].get("excluded", {})
                 totals = {k: int(previous.get(k, 0)) + int(v) for k, v in excluded.items()}
             self.table.write(
