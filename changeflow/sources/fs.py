@@ -53,3 +53,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(src, dst):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything under it. Callers pass only folders they
+    created themselves in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -17,7 +17,8 @@ Every other table is a :class:`SnapshotTable`: each write goes to a new folder,
 and a one-row commit record, written after the data, makes it the current
 version. Readers take the newest committed version, so they never see a half
 written table, and the previous version stays readable. This also allows a job
-to read a table and replace it in the same plan.
+to read a table and replace it in the same plan. Silver tables keep the newest
+two versions a run wrote and delete the older ones that run wrote.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ COMMIT_SCHEMA = StructType(
 )
 
 
+# A silver flow rewrites its table every micro-batch; within one run only the
+# newest two versions it wrote are kept (the current one and the one readers
+# may still be reading).
+SILVER_VERSIONS_KEPT = 2
+
+
 class MissingTableError(LookupError):
     """A table has no committed version yet."""
 
@@ -82,11 +89,16 @@ class RecordLog:
 class SnapshotTable:
     """A table stored as numbered, immutable snapshots with a commit log."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, keep: int | None = None):
+        """``keep``: how many of the versions this object writes in one run to
+        keep; older ones it wrote are deleted after each commit. Versions
+        written by earlier runs are never touched."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
+        self.keep = keep
         self._log = RecordLog(spark, f"{self.path}/_commits", COMMIT_SCHEMA)
+        self._written: list[str] = []
 
     def commits(self) -> list[dict]:
         """Committed versions, oldest first (a handful of small rows)."""
@@ -108,7 +120,10 @@ class SnapshotTable:
             commits = [c for c in commits if c["version"] == version]
         if not commits:
             raise MissingTableError(f"table {self.name} at {self.path} has no committed version")
-        return self.spark.read.parquet(f"{self.path}/{commits[-1]['folder']}")
+        folder = f"{self.path}/{commits[-1]['folder']}"
+        if version is not None and not fs.exists(self.spark, folder):
+            raise MissingTableError(f"version {version} of {self.name} is no longer kept")
+        return self.spark.read.parquet(folder)
 
     def write(self, df: DataFrame, meta: dict | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the version."""
@@ -123,6 +138,10 @@ class SnapshotTable:
             "meta": json.dumps(meta or {}, sort_keys=True, default=str),
         }
         self._log.append([record])
+        self._written.append(folder)
+        if self.keep is not None:
+            while len(self._written) > max(self.keep, 1):
+                fs.delete_tree(self.spark, f"{self.path}/{self._written.pop(0)}")
         return version
 
 
@@ -141,9 +160,9 @@ class Lake:
         self._logs: dict[str, RecordLog] = {}
 
     # --- tables -----------------------------------------------------------
-    def _snapshot(self, path: str, name: str) -> SnapshotTable:
+    def _snapshot(self, path: str, name: str, keep: int | None = None) -> SnapshotTable:
         if path not in self._tables:
-            self._tables[path] = SnapshotTable(self.spark, path, name)
+            self._tables[path] = SnapshotTable(self.spark, path, name, keep)
         return self._tables[path]
 
     def record_log(self, path: str, schema: StructType) -> RecordLog:
@@ -159,7 +178,7 @@ class Lake:
 
     def silver(self, destination_table: str) -> SnapshotTable:
         name = f"silver_{destination_table}"
-        return self._snapshot(f"{self.root}/silver/{name}", name)
+        return self._snapshot(f"{self.root}/silver/{name}", name, keep=SILVER_VERSIONS_KEPT)
 
     def gold(self, name: str) -> SnapshotTable:
         return self._snapshot(f"{self.root}/gold/{name}", name)

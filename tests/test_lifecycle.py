@@ -271,3 +271,18 @@ def test_failed_poll_leaves_silver_and_gold(spark, store_sources):
         refresh.daily_refresh(lake, control, broken, "2024-03-01")
     assert lake.silver("orders").latest()["version"] == silver_before
     assert {name: lake.gold(name).latest()["version"] for name in before} == before
+
+
+def test_silver_keeps_two_versions_per_run(spark):
+    lake = lake_for(spark)
+    table = lake.silver("x")
+    for n in range(1, 5):
+        table.write(spark.range(n))
+    assert table.read().count() == 4
+    assert table.read(version=3).count() == 3
+    with pytest.raises(Exception):
+        table.read(version=1)
+    other = lake_for(spark).gold("g")
+    other.write(spark.range(1))
+    other.write(spark.range(2))
+    assert other.read(version=1).count() == 1
