@@ -81,34 +81,32 @@ class SilverFlow:
         if state is not None and state["meta"].get("epoch", -1) >= epoch_id:
             return
         s = self.settings
-        batch = batch.persist()
-        try:
-            stats = batch.agg(
-                *scd.exclusion_aggregates(s.keys, s.sequence_by), F.count(F.lit(1)).alias("_rows")
-            ).first().asDict()
-            valid_rows = stats.pop("_rows") - stats["excluded_rows"]
-            excluded = stats
-            if state is None:
-                result = scd.fold(batch, s.keys, s.sequence_by, s.scd_type)
-                totals = excluded
-            else:
-                target = self.table.read()
-                result = scd.apply_changes(
-                    target, batch, s.keys, s.sequence_by, s.scd_type, change_rows=valid_rows
-                )
-                previous = state["meta"].get("excluded", {})
-                totals = {k: int(previous.get(k, 0)) + int(v) for k, v in excluded.items()}
-            self.table.write(
-                result,
-                {
-                    "epoch": epoch_id,
-                    "settings_digest": s.digest(),
-                    "settings": s.as_meta(),
-                    "excluded": totals,
-                },
+        # The micro-batch is a fixed set of files, so reading it twice (counts,
+        # then the fold) is cheaper than caching what may be all of bronze.
+        stats = batch.agg(
+            *scd.exclusion_aggregates(s.keys, s.sequence_by), F.count(F.lit(1)).alias("_rows")
+        ).first().asDict()
+        valid_rows = stats.pop("_rows") - stats["excluded_rows"]
+        excluded = stats
+        if state is None:
+            result = scd.fold(batch, s.keys, s.sequence_by, s.scd_type)
+            totals = excluded
+        else:
+            target = self.table.read()
+            result = scd.apply_changes(
+                target, batch, s.keys, s.sequence_by, s.scd_type, change_rows=valid_rows
             )
-        finally:
-            batch.unpersist()
+            previous = state["meta"].get("excluded", {})
+            totals = {k: int(previous.get(k, 0)) + int(v) for k, v in excluded.items()}
+        self.table.write(
+            result,
+            {
+                "epoch": epoch_id,
+                "settings_digest": s.digest(),
+                "settings": s.as_meta(),
+                "excluded": totals,
+            },
+        )
 
     def start(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
         """Start a triggered run over ``raw``: it processes what has landed, then stops.
