@@ -35,3 +35,17 @@ def test_summary_join_adds_no_exchange(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # Orders by OrderId, customers by CustomerId, totals by CustomerId: three shuffles.
     assert text.count("Exchange hashpartitioning") == 3
+
+
+def test_small_apply_shuffles_only_touched_keys(spark, sf001):
+    from changeflow.jobs.tables import bronze
+    from changeflow.operators import scd
+    from changeflow.session import new_work_dir
+
+    landed = bronze(spark, sf001, "orders")
+    path = new_work_dir(spark, "plan-apply")
+    scd.scd1(landed.where("_batch_id < 530"), ["OrderId"], "ModifiedDate").write.parquet(path)
+    out = scd.apply_changes(spark.read.parquet(path), landed.where("_batch_id >= 530"), ["OrderId"], "ModifiedDate", 1)
+    text = plan(out)
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "LeftAnti" in text and "BroadcastExchange" in text
