@@ -21,6 +21,10 @@ Plans: a type 1 fold is one hash exchange on the keys; Spark's partial
 the exchange, so replays and hot keys are reduced map-side. A type 2 fold is
 one exchange and one sort: the same window order serves both the de-duplication
 (first row of each sequence value) and the ``lead`` that closes each interval.
+Keys whose change rows pass ``hot_key_rows`` are found first by a partial
+aggregate; their histories are de-duplicated by (key, sequence) and closed by
+:func:`next_in_key`, which cuts each hot key's sequence range into pieces
+sorted by separate tasks.
 """
 
 from __future__ import annotations
