@@ -86,6 +86,16 @@ def ingest_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
     return ingest.landed_batch(lake, "orders", result.batch_id).select(*source.columns)
 
 
+def ingest_product_prices_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Poll the composite-key price source since the bronze watermark; return the batch."""
+    lake = new_lake(spark, "ingest-prices", attach_bronze_from=root, destinations=["product_prices"])
+    source = table(spark, root, "src_product_prices")
+    result = ingest.poll(lake, "product_prices", source, "ModifiedDate")
+    if result.batch_id is None:
+        return spark.createDataFrame([], source.schema)
+    return ingest.landed_batch(lake, "product_prices", result.batch_id).select(*source.columns)
+
+
 def first_full_load(spark: SparkSession, root: str) -> DataFrame:
     """Land the whole Customers source as the first batch of a new bronze."""
     lake = new_lake(spark, "first-load")

@@ -24,6 +24,7 @@ CASES = [
     (ingest.ingest_enabled_tables, "landed_counts"),
     (ingest.ingest_orders_incremental, "changed_orders"),
     (ingest.first_full_load, "full_customer_load"),
+    (ingest.ingest_product_prices_incremental, "changed_prices"),
     (ingest.bronze_watermark_history, "watermark_history"),
     (audit.bronze_batch_profile, "batch_profile"),
     (audit.duplicate_row_report, "duplicate_profile"),
