@@ -9,9 +9,10 @@ The as-of join never pairs facts with versions. Facts and versions are unioned
 into one stream per key, sorted by time, and every fact takes the last version
 seen before it (``last(..., ignorenulls)`` over a running window). A key with
 very many facts, such as a guest account, would put all of them into one
-task, so keys whose fact count passes ``hot_key_rows`` are split: their facts
-are spread over several salts and their versions copied to each salt. The hot
-key list is an aggregate whose size is checked before it is broadcast.
+task, so keys whose fact count passes ``hot_key_rows`` are cut into time
+pieces: each piece is swept by its own task and starts from the last version
+of the key's earlier pieces. No version is copied. The hot key list is an
+aggregate whose size is checked before it is broadcast.
 """
 
 from __future__ import annotations
@@ -22,12 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.scd import DEFAULT_HOT_KEY_ROWS as FOLD_HOT_KEY_ROWS
-from changeflow.operators.scd import END_AT, START_AT, next_in_key
-
+from changeflow.operators.scd import (
+    END_AT,
+    MAX_HOT_KEY_BUCKETS,
+    START_AT,
+    find_hot_keys,
+    next_in_key,
+    ordinal,
+)
+
+# A key with more facts than this is split into time pieces in an as-of join.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
-# The hot key list is broadcast; it has at most (fact rows / hot_key_rows) rows,
-# and a list longer than this is joined with a shuffle instead.
-HOT_KEY_BROADCAST_LIMIT = 100_000
 
 
 def valid_at(history: DataFrame, instant: Column, start: str = START_AT, end: str = END_AT) -> DataFrame:
@@ -42,16 +48,6 @@ def _key_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
-    """Keys with more than ``hot_key_rows`` facts and the salt count for each."""
-    return (
-        facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") > hot_key_rows)
-        .select(*keys, F.ceil(F.col("count") / F.lit(hot_key_rows)).cast("int").alias("_salts"))
-    )
-
-
 def point_in_time_join(
     facts: DataFrame,
     history: DataFrame,
@@ -60,13 +56,19 @@ def point_in_time_join(
     columns: Sequence[str],
     start: str = START_AT,
     end: str = END_AT,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Attach ``columns`` of the version valid at each fact's ``at`` value.
 
     A version is valid from ``start`` inclusive to ``end`` exclusive (or open).
     A fact whose key or time is null, whose key has no history, or which
     precedes the key's first version gets nulls. Every fact row is kept once.
+
+    Keys with more than ``hot_key_rows`` facts are cut into time pieces at
+    approximate quantiles of their fact times; facts and versions go to the
+    piece of their time, each piece is swept by its own task, and a fact with
+    no version earlier in its piece takes the last version of the key's
+    earlier pieces from a small table with one row per key and piece.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     fact_cols = facts.columns
@@ -74,56 +76,83 @@ def point_in_time_join(
     if clash:
         raise ValueError(f"facts already have columns {clash}")
     hist_types = dict(history.dtypes)
-    missing = (_key_null(keys) | F.col(at).isNull())
+    missing = _key_null(keys) | F.col(at).isNull()
     unmatched = facts.where(missing).select(
         *fact_cols, *[F.lit(None).cast(hist_types[c]).alias(c) for c in columns]
     )
     facts = facts.where(~missing)
+    time_type = history.schema[start].dataType
 
-    hot = hot_keys(facts, keys, hot_key_rows)
-    found = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).collect()
-    if len(found) <= HOT_KEY_BROADCAST_LIMIT:
-        # A short list is brought to the driver once and broadcast from there.
-        hot = F.broadcast(facts.sparkSession.createDataFrame(found, hot.schema))
-    fact_salts = facts.join(hot, on=keys, how="left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*fact_cols), F.col("_salts")).cast("int")
-        ),
-    )
     versions = history.where(~_key_null(keys) & F.col(start).isNotNull()).select(
         *keys, F.col(start).alias("_t"), F.col(end).alias("_end"), *columns
     )
-    version_salts = versions.join(hot, on=keys, how="left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    )
     payload = F.struct(F.col("_end").alias("_end"), *[F.col(c) for c in columns])
     fact_type = facts.select(F.struct(*fact_cols)).schema[0].dataType
     version_type = versions.select(payload).schema[0].dataType
-    stream = fact_salts.select(
+    stream = facts.select(
         *keys,
-        "_salt",
-        F.col(at).alias("_t"),
+        F.col(at).cast(time_type).alias("_t"),
         F.lit(1).alias("_side"),
         F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"),
         F.lit(None).cast(version_type).alias("_version"),
     ).unionByName(
-        version_salts.select(
+        versions.select(
             *keys,
-            "_salt",
             "_t",
             F.lit(0).alias("_side"),
             F.lit(None).cast(fact_type).alias("_fact"),
             payload.alias("_version"),
         )
     )
+
+    number = ordinal(F.col("_t"), time_type)
+    hot = None if hot_key_rows is None or number is None else find_hot_keys(facts, keys, hot_key_rows)
+    carry = None
+    if hot is None:
+        stream = stream.withColumn("_piece", F.lit(0))
+    else:
+        pieces = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(hot.most_rows) // hot_key_rows)))
+        fractions = [i / pieces for i in range(1, pieces)]
+        hot_facts = stream.where(F.col("_side") == 1).join(hot.keys, on=keys, how="left_semi")
+        cuts = hot_facts.groupBy(*keys).agg(
+            F.percentile_approx(number, fractions, 10_000).alias("_cuts")
+        )
+        if hot.small:
+            cuts = F.broadcast(cuts)
+        stream = (
+            stream.join(cuts, on=keys, how="left")
+            .withColumn(
+                "_piece",
+                F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+                    F.size(F.filter(F.col("_cuts"), lambda c: c <= number))
+                ),
+            )
+            .withColumn("_hot", F.col("_cuts").isNotNull())
+            .drop("_cuts")
+        )
+        last_in_piece = (
+            stream.where(F.col("_hot"))
+            .groupBy(*keys, "_piece")
+            .agg(F.max_by("_version", F.when(F.col("_side") == 0, F.col("_t"))).alias("_last"))
+        )
+        before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        carry = last_in_piece.select(*keys, "_piece", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+        if hot.small:
+            carry = F.broadcast(carry)
+        stream = stream.drop("_hot")
+
     running = (
-        Window.partitionBy(*keys, "_salt")
+        Window.partitionBy(*keys, "_piece")
         .orderBy("_t", "_side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    seen = F.last("_version", ignorenulls=True).over(running)
-    matched = stream.withColumn("_seen", seen).where(F.col("_side") == 1)
+    matched = stream.withColumn("_seen", F.last("_version", ignorenulls=True).over(running)).where(
+        F.col("_side") == 1
+    )
+    if carry is not None:
+        matched = matched.join(carry, on=[*keys, "_piece"], how="left").withColumn(
+            "_seen", F.coalesce(F.col("_seen"), F.col("_carry"))
+        )
     still_valid = F.col("_seen._end").isNull() | (F.col("_t") < F.col("_seen._end"))
     joined = matched.select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
