@@ -250,30 +250,39 @@ class Lake:
         fs.rename(self.spark, staging, f"{base}/{BATCH_COLUMN}={batch_id}")
         return batch_id
 
-    def import_bronze(self, destination_table: str, landed: DataFrame) -> list[int]:
-        """Adopt rows landed elsewhere (with their ``_batch_id``) as new batches
-        of this lake's bronze table, keeping their batch numbers.
-
-        Refuses batch numbers the table already has; each adopted batch
-        appears whole, by a folder rename.
-        """
-        base = self.bronze_path(destination_table)
-        staging = f"{base}/_staging/{uuid.uuid4().hex}"
+    def stage_bronze(self, destination_table: str, landed: DataFrame) -> str:
+        """Write rows landed elsewhere (with their ``_batch_id``) to a hidden
+        staging folder of bronze ``destination_table``, one folder per batch,
+        and return the staging folder. Nothing is visible until published."""
+        staging = f"{self.bronze_path(destination_table)}/_staging/{uuid.uuid4().hex}"
         # Range partitioning on (batch, row hash) splits an oversized batch over
         # several writers and groups small batches, so files stay few and even.
         hashable = [f.name for f in landed.schema.fields if "map<" not in f.dataType.simpleString()]
         spread = landed.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*hashable))
         spread.write.partitionBy(BATCH_COLUMN).parquet(staging)
+        return staging
+
+    def publish_bronze(self, destination_table: str, staging: str, batches: Iterable[int] | None = None) -> list[int]:
+        """Move staged batches (all, or those listed) into bronze.
+
+        Refuses batch numbers the table already has; each batch appears whole,
+        by a folder rename.
+        """
         prefix = f"{BATCH_COLUMN}="
-        incoming = sorted(
-            int(n[len(prefix):]) for n in fs.list_names(self.spark, staging) if n.startswith(prefix)
-        )
-        clash = set(incoming) & set(self.bronze_batches(destination_table))
+        staged = sorted(int(n[len(prefix):]) for n in fs.list_names(self.spark, staging) if n.startswith(prefix))
+        wanted = staged if batches is None else sorted(set(batches) & set(staged))
+        clash = set(wanted) & set(self.bronze_batches(destination_table))
         if clash:
             raise FileExistsError(f"bronze {destination_table} already has batches {sorted(clash)[:10]}")
-        for batch in incoming:
+        base = self.bronze_path(destination_table)
+        for batch in wanted:
             fs.rename(self.spark, f"{staging}/{prefix}{batch}", f"{base}/{prefix}{batch}")
-        return incoming
+        return wanted
+
+    def import_bronze(self, destination_table: str, landed: DataFrame) -> list[int]:
+        """Adopt rows landed elsewhere (with their ``_batch_id``) as new batches
+        of this lake's bronze table, keeping their batch numbers."""
+        return self.publish_bronze(destination_table, self.stage_bronze(destination_table, landed))
 
 
 def batch_range(df: DataFrame, first: int, last: int) -> DataFrame:
