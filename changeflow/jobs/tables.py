@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.operators import scd
 from changeflow.session import new_work_dir
 from changeflow.sources.control import conform
+from changeflow.sources import fs
 from changeflow.sources.lake import Lake
 
 
@@ -75,7 +76,8 @@ def new_lake(
     """
     attached = {}
     if attach_bronze_from is not None:
-        attached = {d: f"{attach_bronze_from.rstrip('/')}/bronze_{d}.parquet" for d in destinations}
+        paths = {d: f"{attach_bronze_from.rstrip('/')}/bronze_{d}.parquet" for d in destinations}
+        attached = {d: p for d, p in paths.items() if fs.exists(spark, p)}
     return Lake(spark, new_work_dir(spark, purpose), attached)
 
 

@@ -40,12 +40,14 @@ class FrozenTableError(MissingTableError):
 
 @dataclass
 class RefreshResult:
-    """What a refresh did: rows landed and rows left out, per destination."""
+    """What a refresh did: rows landed and rows left out, per destination,
+    tables written, and enabled tables skipped because nothing has landed."""
 
     landed: dict[str, int] = field(default_factory=dict)
     excluded: dict[str, dict] = field(default_factory=dict)
     silver: list[str] = field(default_factory=list)
     gold: list[str] = field(default_factory=list)
+    skipped: list[str] = field(default_factory=list)
 
 
 def reconcile_step(lake: Lake, control_df: DataFrame) -> DataFrame:
@@ -71,7 +73,10 @@ def ingest_step(lake: Lake, control_df: DataFrame, sources: Callable[[str], Data
 
 def silver_step(lake: Lake, control_df: DataFrame, result: RefreshResult) -> None:
     """Fold every enabled bronze table into ``silver_<destination>``."""
-    flows = [SilverFlow(lake, settings_from_control(row)) for row in ctl.enabled_settings(control_df)]
+    rows = ctl.enabled_settings(control_df)
+    # A table with nothing landed yet has nothing to fold (and no schema).
+    flows = [SilverFlow(lake, settings_from_control(row)) for row in rows if lake.has_bronze(row.destination_table)]
+    result.skipped += [row.destination_table for row in rows if not lake.has_bronze(row.destination_table)]
     run_all([(flow, raw_stream(lake, flow.settings.destination_table)) for flow in flows])
     for flow in flows:
         result.excluded[flow.settings.destination_table] = flow.excluded()

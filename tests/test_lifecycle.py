@@ -286,3 +286,11 @@ def test_silver_keeps_two_versions_per_run(spark):
     other.write(spark.range(1))
     other.write(spark.range(2))
     assert other.read(version=1).count() == 1
+
+
+def test_transform_skips_tables_with_nothing_landed(spark, store_sources):
+    lake = lake_for(spark)
+    refresh.daily_refresh(lake, _store_control(spark, [CUSTOMERS, ORDERS]), store_sources, "2024-03-01")
+    result = refresh.transform(lake, _store_control(spark, [CUSTOMERS, ORDERS, PRODUCTS]), "2024-03-01")
+    assert result.skipped == ["products"]
+    assert not lake.silver("products").exists()
