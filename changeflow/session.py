@@ -17,9 +17,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "changeflow") -> SparkSession:
-    """A local session with the settings the jobs are tuned for."""
+    """A local session with the settings the jobs are tuned for; its catalog
+    warehouse lives in a private scratch folder, not the working directory."""
+    scratch = tempfile.mkdtemp(prefix="changeflow-warehouse-")
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.sql.warehouse.dir", scratch)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
