@@ -35,10 +35,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DecimalType,
     NumericType,
+    StringType,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -157,6 +159,12 @@ def ordinal(column: Column, dtype: DataType) -> Column | None:
     if isinstance(dtype, TimestampNTZType):
         seconds = F.hour(column) * 3600 + F.minute(column) * 60 + F.date_part(F.lit("SECOND"), column)
         return F.unix_date(F.to_date(column)).cast("double") * 86400.0 + seconds.cast("double")
+    if isinstance(dtype, (BinaryType, StringType)):
+        # Bytes order as unsigned byte strings (text by its UTF-8 bytes): the
+        # first 52 bits, zero-padded, never decrease as the value grows.
+        data = column if isinstance(dtype, BinaryType) else F.encode(column, "UTF-8")
+        prefix = F.substring(F.rpad(F.hex(data), 13, "0"), 1, 13)
+        return F.conv(prefix, 16, 10).cast("double")
     return None
 
 

@@ -131,3 +131,15 @@ def test_hot_key_split_for_change_log_and_integrity(spark, customers):
     assert plain == split and plain
     report = {r.check: r.violations for r in audit.history_integrity(h, ["CustomerId"]).collect()}
     assert set(report.values()) == {0}
+
+
+def test_hot_key_split_for_text_and_binary_sequences(spark):
+    # Made-up versions: one key with many text and binary stamps.
+    rows = [(1 if i % 3 else 2, f"v{i:05d}", bytearray(i.to_bytes(2 + i % 2, "big")), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k bigint, s string, b binary, n bigint")
+    for seq in ("s", "b"):
+        other = [c for c in ("s", "b") if c != seq]
+        data = df.drop(*other)
+        assert rows_of(scd.scd2(data, ["k"], seq, hot_key_rows=10)) == rows_of(
+            scd.scd2(data, ["k"], seq, hot_key_rows=None)
+        )
