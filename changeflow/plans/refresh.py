@@ -100,10 +100,13 @@ def gold_step(lake: Lake, result: RefreshResult, as_of: dt.date | str | None = N
     """Rebuild both gold tables from the current silver orders and customers."""
     orders = _current(lake, "orders")
     customers = _current(lake, "customers")
-    catalog.materialize(
-        lake, SUMMARY_TABLE, gold.customer_order_summary(orders, customers), gold.CUSTOMER_SUMMARY_COMMENT
-    )
-    catalog.materialize(lake, DAILY_TABLE, gold.daily_order_volume(orders, as_of, days), gold.DAILY_VOLUME_COMMENT)
+    tables = [
+        (SUMMARY_TABLE, gold.customer_order_summary(orders, customers), gold.CUSTOMER_SUMMARY_COMMENT),
+        (DAILY_TABLE, gold.daily_order_volume(orders, as_of, days), gold.DAILY_VOLUME_COMMENT),
+    ]
+    # The two tables are independent; their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda t: catalog.materialize(lake, *t), tables))
     result.gold += [SUMMARY_TABLE, DAILY_TABLE]
 
 
