@@ -74,3 +74,31 @@ def test_reconcile_labels(spark, control):
     assert got["gone"] == ("remove", [])
     assert got["customers"] == ("change", ["driving_column"])
     assert got["products"] == ("keep", [])
+
+
+def test_reconcile_apply_is_idempotent(spark, control):
+    from changeflow.session import new_work_dir
+    from changeflow.sources.lake import Lake
+
+    lake = Lake(spark, new_work_dir(spark, "reconcile"))
+    first = sorted(tuple(r) for r in reconcile.apply(control, lake.ingestion_objects()).collect())
+    second = sorted(tuple(r) for r in reconcile.apply(control, lake.ingestion_objects()).collect())
+    assert first == second and len(first) == 4
+    nothing = control.withColumn("enabled", F.lit(False))
+    with pytest.raises(ctl.ControlError):
+        reconcile.apply(nothing, lake.ingestion_objects())
+    assert len(lake.ingestion_objects().commits()) == 2
+
+
+def test_register_into_absent_table(spark):
+    from changeflow.session import new_work_dir
+    from changeflow.sources.lake import Lake
+
+    stored = Lake(spark, new_work_dir(spark, "control")).control()
+    assert not stored.exists()
+    ctl.create_if_absent(stored)
+    assert ctl.read(stored).count() == 0
+    assert [f.name for f in ctl.read(stored).schema.fields] == [f.name for f in ctl.CONTROL_SCHEMA.fields]
+    added = ctl.register(ctl.read(stored), ctl.new_rows(spark, [ROW], "tester", "2026-07-01T06:00:00Z"))
+    ctl.save(stored, added, "register")
+    assert ctl.read(stored).count() == 1
