@@ -294,3 +294,16 @@ def test_transform_skips_tables_with_nothing_landed(spark, store_sources):
     result = refresh.transform(lake, _store_control(spark, [CUSTOMERS, ORDERS, PRODUCTS]), "2024-03-01")
     assert result.skipped == ["products"]
     assert not lake.silver("products").exists()
+
+
+def test_type_change_in_later_batch_fails_without_writing(spark):
+    lake = lake_for(spark)
+    lake.land_batch("t", spark.createDataFrame([(1, "a", ts("2024-01-01 00:00:00"))], TS))
+    flow = SilverFlow(lake, FlowSettings("t", ("k",), "ts", 2))
+    flow.run(raw_stream(lake, "t"))
+    version = flow.table.latest()["version"]
+    # A later batch where column v changed from string to int.
+    lake.land_batch("t", spark.createDataFrame([(1, 5, ts("2024-01-02 00:00:00"))], "k bigint, v int, ts timestamp_ntz"))
+    with pytest.raises(Exception):
+        flow.run(raw_stream(lake, "t"))
+    assert flow.table.latest()["version"] == version
