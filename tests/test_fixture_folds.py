@@ -15,6 +15,7 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def customers(spark):
+    # Made-up customers for the test.
     rows = [
         (0, 1, "Ada", D(2024, 1, 1)),
         (0, 2, "Bo", D(2024, 1, 1)),
@@ -33,6 +34,7 @@ def customers(spark):
 
 @pytest.fixture(scope="module")
 def orders(spark):
+    # Made-up orders for the test.
     rows = [
         (0, 10, 1, D(2024, 1, 1), Decimal("100.00"), D(2024, 1, 1)),
         (0, 11, 1, D(2023, 12, 31), Decimal("50.00"), D(2024, 1, 1)),

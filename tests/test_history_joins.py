@@ -23,6 +23,7 @@ def brute_force(facts, versions):
 
 def test_as_of_join_matches_brute_force_with_salting(spark):
     rng = random.Random(7)
+    # Made-up customer versions and orders.
     changes = [(k, f"name-{k}-{i}", D(2024, 1, 1) + dt.timedelta(days=rng.randrange(60))) for k in range(1, 6) for i in range(4)]
     changes.append((1, None, D(2024, 1, 20)))  # a version whose name is null
     hist_df = scd.scd2(spark.createDataFrame(changes, "CustomerId bigint, CustomerName string, ModifiedDate date"),

@@ -187,6 +187,7 @@ PRODUCTS = {"source_table": "Products", "destination_table": "products", "primar
 
 @pytest.fixture()
 def store_sources(spark):
+    # Made-up source tables for the test.
     d = dt.date
     customers = spark.createDataFrame(
         [(1, "Ada", d(2024, 1, 1)), (2, "Bo", d(2024, 1, 2))], "CustomerId bigint, CustomerName string, ModifiedDate date"
