@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.ordering import comparable
 from changeflow.operators.scd import BATCH_COLUMN, END_AT, START_AT, next_in_key
 
 
@@ -48,9 +49,12 @@ def duplicate_profile(bronze: DataFrame) -> DataFrame:
     ``same_batch_repeats`` (rows beyond the first of each group of rows equal in
     every column, the batch number included).
     """
-    payload = [c for c in bronze.columns if c != BATCH_COLUMN]
-    per_batch = bronze.groupBy(*payload, BATCH_COLUMN).agg(F.count(F.lit(1)).alias("_n"))
-    per_row = per_batch.groupBy(*payload).agg(
+    types = dict((f.name, f.dataType) for f in bronze.schema.fields)
+    # Maps cannot be grouped on; they are compared through their JSON text.
+    payload = [comparable(c, types[c]).alias(c) for c in bronze.columns if c != BATCH_COLUMN]
+    per_batch = bronze.groupBy(*payload, F.col(BATCH_COLUMN)).agg(F.count(F.lit(1)).alias("_n"))
+    names = [c for c in bronze.columns if c != BATCH_COLUMN]
+    per_row = per_batch.groupBy(*names).agg(
         F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_same_batch")
     )
     return per_row.agg(

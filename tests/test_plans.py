@@ -49,3 +49,21 @@ def test_small_apply_shuffles_only_touched_keys(spark, sf001):
     text = plan(out)
     assert text.count("Exchange hashpartitioning") == 1
     assert "LeftAnti" in text and "BroadcastExchange" in text
+
+
+def test_as_of_join_forms_no_pairs(spark, sf001):
+    from changeflow.jobs import history
+
+    text = plan(history.orders_with_customer_at_order_time(spark, sf001))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+    assert "Window" in text
+
+
+def test_duplicate_report_handles_maps(spark):
+    from changeflow.operators import audit
+
+    # Made-up rows with a map column, one exact repeat in the same batch.
+    rows = [(0, 1, {"a": 1}), (0, 1, {"a": 1}), (1, 1, {"a": 1}), (1, 2, {"b": 2})]
+    df = spark.createDataFrame(rows, "_batch_id int, k bigint, m map<string,int>")
+    r = audit.duplicate_profile(df).first()
+    assert (r.row_count, r.distinct_rows, r.repeated_rows, r.same_batch_repeats) == (4, 2, 2, 1)
