@@ -143,13 +143,14 @@ def enabled_settings(control: DataFrame) -> list[Row]:
 # --- validation ---------------------------------------------------------------
 
 
-def violations(control: DataFrame) -> DataFrame:
+def violations(control: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per control row and broken rule.
 
     Rules: ``null_required`` (a required column is null), ``bad_scd_type``
     (``scd_type`` is neither 1 nor 2), ``empty_keys`` (``primary_keys`` has no
     elements) and, for enabled rows only, ``duplicate_destination`` (another
-    enabled row has the same ``destination_table``).
+    enabled row has the same ``destination_table``). ``carry`` names extra
+    columns to keep on each output row.
     """
     any_null = F.lit(False)
     for c in REQUIRED_COLUMNS:
@@ -178,6 +179,7 @@ def violations(control: DataFrame) -> DataFrame:
             "destination_table",
             "enabled",
             F.explode(F.filter(F.array(*rules), lambda v: v.isNotNull())).alias("violation"),
+            *carry,
         )
     )
 
@@ -231,12 +233,7 @@ def register(control: DataFrame, additions: DataFrame) -> DataFrame:
     additions = conform(additions)
     combined = control.unionByName(additions)
     tagged = control.withColumn("_new", F.lit(False)).unionByName(additions.withColumn("_new", F.lit(True)))
-    bad_new = violations(tagged.drop("_new")).join(
-        additions.select("source_database", "source_schema", "source_table", "destination_table").distinct(),
-        on=["source_database", "source_schema", "source_table", "destination_table"],
-        how="left_semi",
-    )
-    problems = bad_new.limit(20).collect()
+    problems = violations(tagged, carry=["_new"]).where(F.col("_new")).drop("_new").limit(20).collect()
     if problems:
         raise ControlError(f"refusing to register: {[r.asDict() for r in problems]}")
     return combined
@@ -261,13 +258,8 @@ def update(
     assigned["updated_by"] = F.when(hit, _user(user)).otherwise(F.col("updated_by"))
     assigned["updated_at"] = F.when(hit, _timestamp(at)).otherwise(F.col("updated_at"))
     changed = control.withColumns(assigned)
-    changed_rows = changed.where(hit)
-    bad = violations(changed).join(
-        changed_rows.select("source_database", "source_schema", "source_table", "destination_table"),
-        on=["source_database", "source_schema", "source_table", "destination_table"],
-        how="left_semi",
-    )
-    problems = bad.limit(20).collect()
+    tagged = changed.withColumn("_changed", hit)
+    problems = violations(tagged, carry=["_changed"]).where(F.col("_changed")).drop("_changed").limit(20).collect()
     if problems:
         raise ControlError(f"refusing the update: {[r.asDict() for r in problems]}")
     return changed

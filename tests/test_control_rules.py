@@ -103,3 +103,11 @@ def test_register_into_absent_table(spark):
     added = ctl.register(ctl.read(stored), ctl.new_rows(spark, [ROW], "tester", "2026-07-01T06:00:00Z"))
     ctl.save(stored, added, "register")
     assert ctl.read(stored).count() == 1
+
+
+def test_existing_bad_row_does_not_block_a_valid_twin(spark, control):
+    # A made-up disabled draft with a bad type, sharing the new row's identity.
+    draft = ctl.new_rows(spark, [{**ROW, "scd_type": 3, "enabled": False}], "tester", "2026-07-01T06:00:00Z")
+    with_draft = control.unionByName(draft)
+    added = ctl.register(with_draft, ctl.new_rows(spark, [ROW], "tester", "2026-07-01T06:00:00Z"))
+    assert added.count() == with_draft.count() + 1
