@@ -53,3 +53,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql_name):
     assert_same_rows(job(spark, sf001), sf001, text(sql_name))
+
+
+ODD_CASES = [
+    case
+    for case in CASES
+    if case[0].__module__.rsplit(".", 1)[-1] in {"control", "audit", "history"}
+    or case[0].__name__ in {"extract_changed_products", "missed_order_changes", "high_watermarks"}
+]
+
+
+@pytest.mark.parametrize("job,sql_name", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_matches_reference_sql_on_odd_tables(spark, data_dir, job, sql_name):
+    folder = f"{data_dir}/odd"
+    assert_same_rows(job(spark, folder), folder, text(sql_name))
