@@ -22,6 +22,7 @@ from changeflow.sources.lake import Lake
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="changeflow")
     parser.add_argument("command", choices=["reconcile", "transform", "refresh"])
     parser.add_argument("--store", required=True, help="folder with ingest_control and src_<table> Parquet files")

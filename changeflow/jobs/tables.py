@@ -48,6 +48,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def bronze(spark: SparkSession, root: str, destination_table: str) -> DataFrame:
+    """The landed ``bronze_<destination_table>`` table under ``root``."""
     return table(spark, root, f"bronze_{destination_table}")
 
 

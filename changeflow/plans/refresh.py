@@ -51,6 +51,7 @@ class RefreshResult:
 
 
 def reconcile_step(lake: Lake, control_df: DataFrame) -> DataFrame:
+    """Replace the lake's applied ingestion list with the enabled rows."""
     return reconcile.apply(control_df, lake.ingestion_objects())
 
 

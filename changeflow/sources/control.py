@@ -185,6 +185,7 @@ def violations(control: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def enabled_violations(control: DataFrame) -> DataFrame:
+    """Violations of enabled rows only; any of them stops a refresh."""
     return violations(control).where(F.col("enabled") == F.lit(True))
 
 
@@ -291,6 +292,7 @@ def create_if_absent(table: SnapshotTable) -> None:
 
 
 def read(table: SnapshotTable) -> DataFrame:
+    """The stored control table in its declared columns and types."""
     return conform(table.read())
 
 

@@ -65,6 +65,7 @@ class Watermark:
     last_batch: int | None
 
     def literal(self):
+        """The watermark as a literal of the driving column's type."""
         return None if self.text is None else typed_literal(self.text, self.dtype)
 
 
@@ -73,6 +74,7 @@ def _ledger(lake: Lake, destination_table: str) -> RecordLog:
 
 
 def read_ledger(lake: Lake, destination_table: str) -> list[dict]:
+    """Ledger records of a bronze table: batch, driving column, rows, greatest value."""
     return [dict(r) for r in _ledger(lake, destination_table).records()]
 
 
@@ -193,6 +195,8 @@ def source_upper_bound(source: DataFrame, driving_column: str) -> str | None:
 
 @dataclass(frozen=True)
 class PollResult:
+    """Outcome of one poll: the batch landed (``None`` if nothing) and its rows."""
+
     destination_table: str
     batch_id: int | None
     rows_landed: int
@@ -242,5 +246,3 @@ def source_table_name(source_table: str) -> str:
     return "".join(out)
 
 
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

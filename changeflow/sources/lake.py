@@ -70,6 +70,7 @@ class RecordLog:
         self._seen: dict[str, list[dict]] = {}
 
     def records(self) -> list[dict]:
+        """All records, in file order."""
         names = [n for n in fs.list_names(self.spark, self.path) if n.endswith(".json") and not n.startswith(("_", "."))]
         fresh = [n for n in names if n not in self._seen]
         if fresh:
@@ -83,6 +84,7 @@ class RecordLog:
         return [record for n in names for record in self._seen.get(n, [])]
 
     def append(self, records: list[dict]) -> None:
+        """Append records as one new file."""
         self.spark.createDataFrame(records, self.schema).coalesce(1).write.mode("append").json(self.path)
 
 
@@ -108,13 +110,16 @@ class SnapshotTable:
         return sorted(out, key=lambda r: r["version"])
 
     def latest(self) -> dict | None:
+        """The newest commit record, or ``None`` before the first write."""
         commits = self.commits()
         return commits[-1] if commits else None
 
     def exists(self) -> bool:
+        """Whether the table has a committed version."""
         return self.latest() is not None
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The newest committed version, or the given one if it is still kept."""
         commits = self.commits()
         if version is not None:
             commits = [c for c in commits if c["version"] == version]
@@ -188,6 +193,7 @@ class Lake:
 
     # --- bronze -----------------------------------------------------------
     def bronze_path(self, destination_table: str) -> str:
+        """Folder of the batches landed under this lake's root."""
         return f"{self.root}/bronze/{destination_table}"
 
     def own_batches(self, destination_table: str) -> list[int]:
@@ -209,6 +215,7 @@ class Lake:
         return self.spark.read.parquet(self.attached[destination_table])
 
     def bronze_batches(self, destination_table: str) -> list[int]:
+        """Landed batch numbers, attached and own, ascending."""
         return sorted(set(self.attached_batches(destination_table)) | set(self.own_batches(destination_table)))
 
     def has_bronze(self, destination_table: str) -> bool:
@@ -291,6 +298,7 @@ def batch_range(df: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name, filling columns a frame lacks with nulls."""
     frames = list(frames)
     out = frames[0]
     for f in frames[1:]:

@@ -41,12 +41,15 @@ from changeflow.sources.lake import Lake, SnapshotTable
 
 @dataclass(frozen=True)
 class FlowSettings:
+    """What a silver flow folds by: keys, driving column and SCD type."""
+
     destination_table: str
     keys: tuple[str, ...]
     sequence_by: str
     scd_type: int
 
     def digest(self) -> str:
+        """Short fingerprint of the settings, part of the checkpoint's name."""
         text = json.dumps([list(self.keys), self.sequence_by, self.scd_type])
         return hashlib.sha256(text.encode()).hexdigest()[:12]
 
@@ -128,9 +131,11 @@ class SilverFlow:
         self.start(raw, on_batch).awaitTermination()
 
     def read(self) -> DataFrame:
+        """The current silver table."""
         return self.table.read()
 
     def excluded(self) -> dict:
+        """Running counts of rows left out for a null key or driving value."""
         state = self._state()
         return dict(state["meta"].get("excluded", {})) if state else {}
 
