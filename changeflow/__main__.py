@@ -1,10 +1,18 @@
-"""Command line: run a reconcile or a refresh against a lake.
+"""Command line: change the control table, run a reconcile or a refresh.
 
     spark-submit --py-files changeflow.zip -m changeflow refresh \\
         --store /data/store --lake hdfs:///lake/store
 
-``--store`` is a folder holding ``ingest_control.parquet`` and the live
-``src_<table>.parquet`` sources; ``--lake`` is the lake's shared root.
+    python -m changeflow disable --lake /lake/store --table Orders
+    python -m changeflow update --lake /lake/store --table Products --set scd_type=2
+    python -m changeflow register --lake /lake/store --rows new_tables.json
+
+``--lake`` is the lake's shared root. Its stored control table says what a refresh
+does; ``register``, ``disable`` and ``update`` change it. Before the first change or
+refresh it is taken from ``--store``, a folder holding ``ingest_control.parquet`` and the live
+``src_<table>.parquet`` sources. With ``--jdbc`` the sources are read from that
+database instead, in ranges of each table's first key; ``--jdbc-option`` passes
+settings such as ``user=...`` to its driver.
 """
 
 from __future__ import annotations
@@ -12,11 +20,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.jobs.tables import control_table, table
 from changeflow.plans import reconcile, refresh
 from changeflow.sources import control as ctl
+from changeflow.sources import jdbc
 from changeflow.sources.ingest import source_table_name
 from changeflow.sources.lake import Lake
 
@@ -24,12 +34,21 @@ from changeflow.sources.lake import Lake
 def main(argv: list[str] | None = None) -> int:
     """Run one command; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="changeflow")
-    parser.add_argument("command", choices=["reconcile", "transform", "refresh"])
-    parser.add_argument("--store", required=True, help="folder with ingest_control and src_<table> Parquet files")
+    parser.add_argument("command", choices=["reconcile", "transform", "refresh", "register", "disable", "update"])
+    parser.add_argument("--store", help="folder with ingest_control and src_<table> Parquet files")
     parser.add_argument("--lake", required=True, help="shared root folder of the lake")
     parser.add_argument("--apply", action="store_true", help="reconcile: replace the applied list (default: preview)")
     parser.add_argument("--as-of", default=None, help="report date for gold (default: today in UTC)")
+    parser.add_argument("--table", help="disable, update: source table, as the control table names it")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="update: new setting")
+    parser.add_argument("--rows", help="register: JSON file with one control row per line")
+    parser.add_argument("--jdbc", help="refresh: database to read sources from")
+    parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE", help="setting of the database's driver")
     args = parser.parse_args(argv)
+    if args.command in ("disable", "update") and not args.table:
+        parser.error(f"{args.command} needs --table")
+    if args.command == "register" and not args.rows:
+        parser.error("register needs --rows")
 
     spark = (
         SparkSession.builder.appName(f"changeflow-{args.command}")
@@ -38,7 +57,25 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     lake = Lake(spark, args.lake)
-    control_df = control_table(spark, args.store).persist()
+    stored = lake.control()
+    if not stored.exists():
+        if args.store:
+            ctl.save(stored, control_table(spark, args.store), "adopt")
+        else:
+            ctl.create_if_absent(stored)
+    control_df = ctl.read(stored)
+
+    if args.command in ("register", "disable", "update"):
+        if args.command == "register":
+            rows = [r.asDict() for r in spark.read.schema(ctl.CONTROL_SCHEMA).json(args.rows).collect()]
+            changed = ctl.register(control_df, ctl.new_rows(spark, rows))
+        elif args.command == "disable":
+            changed = ctl.disable(control_df, args.table)
+        else:
+            changed = ctl.update(control_df, F.col("source_table") == args.table, dict(x.split("=", 1) for x in args.set))
+        ctl.save(stored, changed, args.command)
+        ctl.enabled_tables(ctl.read(stored)).show(truncate=False)
+        return 0
 
     if args.command == "reconcile":
         if args.apply:
@@ -53,14 +90,26 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "transform":
         result = refresh.transform(lake, control_df, args.as_of)
     else:
-        result = refresh.daily_refresh(
-            lake, control_df, lambda name: table(spark, args.store, f"src_{source_table_name(name)}"), args.as_of
-        )
+        result = refresh.daily_refresh(lake, control_df, _sources(spark, args, control_df), args.as_of)
     print(f"landed: {result.landed}")
     print(f"left out of silver: {result.excluded}")
     print(f"written: {result.silver + result.gold}")
     return 0
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace, control_df: DataFrame):
+    """The live source tables, from the store's files or a database."""
+    if not args.jdbc:
+        return lambda name: table(spark, args.store, f"src_{source_table_name(name)}")
+    rows = {r.source_table: r for r in ctl.enabled_settings(control_df)}
+    options = {"preferTimestampNTZ": "true", **dict(x.split("=", 1) for x in args.jdbc_option)}
+
+    def read(name: str) -> DataFrame:
+        row = rows[name]
+        return jdbc.read_table(spark, args.jdbc, f"{row.source_schema}.{name}", row.primary_keys[0], properties=options)
+
+    return read
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -80,10 +80,12 @@ def control_update_settings(
 
 def reconcile_ingestion_list(spark: SparkSession, root: str) -> DataFrame:
     """Replace the applied ingestion list with the enabled control rows."""
+    control_df = control_table(spark, root)
+    ctl.require_enabled(control_df)
     lake = new_lake(spark, "reconcile")
     applied = lake.ingestion_objects()
     applied.write(table(spark, root, "ingestion_objects"), {"change": "adopt"})
-    return reconcile.apply(control_table(spark, root), applied)
+    return reconcile.apply(control_df, applied)
 
 
 def reconcile_preview(spark: SparkSession, root: str) -> DataFrame:

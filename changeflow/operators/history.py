@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from changeflow.operators.scd import DEFAULT_HOT_KEY_ROWS as FOLD_HOT_KEY_ROWS
 from changeflow.operators.scd import (
     END_AT,
-    MAX_HOT_KEY_BUCKETS,
     START_AT,
+    cut_points,
     find_hot_keys,
     next_in_key,
-    ordinal,
+    piece_of,
 )
 
 # A key with more facts than this is split into time pieces in an as-of join.
@@ -105,28 +105,18 @@ def point_in_time_join(
         )
     )
 
-    number = ordinal(F.col("_t"), time_type)
-    hot = None if hot_key_rows is None or number is None else find_hot_keys(facts, keys, hot_key_rows)
+    hot = None if hot_key_rows is None else find_hot_keys(facts, keys, hot_key_rows)
     carry = None
     if hot is None:
         stream = stream.withColumn("_piece", F.lit(0))
     else:
-        pieces = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(hot.most_rows) // hot_key_rows)))
-        fractions = [i / pieces for i in range(1, pieces)]
         hot_facts = stream.where(F.col("_side") == 1).join(hot.keys, on=keys, how="left_semi")
-        cuts = hot_facts.groupBy(*keys).agg(
-            F.percentile_approx(number, fractions, 10_000).alias("_cuts")
-        )
+        cuts = cut_points(hot_facts, keys, "_t", hot_key_rows)
         if hot.small:
             cuts = F.broadcast(cuts)
         stream = (
             stream.join(cuts, on=keys, how="left")
-            .withColumn(
-                "_piece",
-                F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
-                    F.size(F.filter(F.col("_cuts"), lambda c: c <= number))
-                ),
-            )
+            .withColumn("_piece", piece_of(F.col("_t")))
             .withColumn("_hot", F.col("_cuts").isNotNull())
             .drop("_cuts")
         )

@@ -34,35 +34,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    DataType,
-    DateType,
-    DecimalType,
-    NumericType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import StructType
 
 from changeflow.functions.ordering import INTERVAL_COLUMNS, greatest_first, tie_break_columns
 
 BATCH_COLUMN = "_batch_id"
 START_AT, END_AT = INTERVAL_COLUMNS
 
-# Largest change set whose keys are broadcast to split a silver table into
-# touched and untouched rows; larger change sets refold the whole table.
-DEFAULT_BROADCAST_KEY_LIMIT = 2_000_000
-
 # A key with more change rows than this has its history split over several
 # tasks in a type 2 fold.
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 # Hot key lists up to this many keys are broadcast; a list is at most
 # (rows / hot key rows) long.
 HOT_KEY_BROADCAST_LIMIT = 10_000
-# Most pieces one hot key's history is cut into.
-MAX_HOT_KEY_BUCKETS = 512
 
 
 class SchemaDriftError(ValueError):
@@ -146,26 +130,28 @@ def _single_task_history(rows: DataFrame, keys: list[str], sequence_by: str) ->
     )
 
 
-def ordinal(column: Column, dtype: DataType) -> Column | None:
-    """A double that never decreases as ``column`` grows, or ``None`` for
-    types without one. Timestamps without time zone use their calendar fields,
-    so no time-zone shift can reorder them."""
-    if isinstance(dtype, (NumericType, DecimalType)):
-        return column.cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(column).cast("double")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(column).cast("double")
-    if isinstance(dtype, TimestampNTZType):
-        seconds = F.hour(column) * 3600 + F.minute(column) * 60 + F.date_part(F.lit("SECOND"), column)
-        return F.unix_date(F.to_date(column)).cast("double") * 86400.0 + seconds.cast("double")
-    if isinstance(dtype, (BinaryType, StringType)):
-        # Bytes order as unsigned byte strings (text by its UTF-8 bytes): the
-        # first 52 bits, zero-padded, never decrease as the value grows.
-        data = column if isinstance(dtype, BinaryType) else F.encode(column, "UTF-8")
-        prefix = F.substring(F.rpad(F.hex(data), 13, "0"), 1, 13)
-        return F.conv(prefix, 16, 10).cast("double")
-    return None
+# Values sampled for each piece of a hot key.
+SAMPLES_PER_PIECE = 64
+
+
+def cut_points(rows: DataFrame, keys: list[str], order_by: str, piece_rows: int) -> DataFrame:
+    """Per key, ascending values of ``order_by`` (``_cuts``) between which lie
+    about ``piece_rows`` rows each.
+
+    The values are a sample of the column itself, drawn by hash, so they work
+    for every type that sorts and are the same each time they are computed.
+    Rows with equal values stay together.
+    """
+    every = max(1, piece_rows // SAMPLES_PER_PIECE)
+    step = min(piece_rows, SAMPLES_PER_PIECE)
+    drawn = rows.where(F.pmod(F.xxhash64(order_by), F.lit(every)) == 0)
+    values = F.sort_array(F.collect_set(order_by))
+    return drawn.groupBy(*keys).agg(F.filter(values, lambda v, i: i % step == step - 1).alias("_cuts"))
+
+
+def piece_of(value: Column) -> Column:
+    """The piece that ``value`` lies in, by the row's ``_cuts`` (none: the first)."""
+    return F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= value)), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -212,33 +198,28 @@ def next_in_key(
     same key (``lead``), null for the last.
 
     Keys with more than ``hot_key_rows`` rows are not sorted in one task:
-    each hot key's range of ``order_by`` values is cut at approximate
-    quantiles into pieces, ``lead`` runs per (key, piece), and the last row of
+    each hot key's range of ``order_by`` values is cut at sampled values
+    into pieces, ``lead`` runs per (key, piece), and the last row of
     a piece takes the first value of the key's next non-empty piece from a
     small table with one row per key and piece. Other keys use one window.
     ``known_hot`` passes hot keys a caller has already found.
     """
     seq = F.col(order_by)
-    number = ordinal(seq, rows.schema[order_by].dataType)
     plain = Window.partitionBy(*keys).orderBy(seq.asc())
     if known_hot is not None:
         hot = known_hot
-    elif hot_key_rows is None or number is None:
+    elif hot_key_rows is None:
         hot = None
     else:
         hot = find_hot_keys(rows, keys, hot_key_rows)
     if hot is None:
         return rows.withColumn(output, F.lead(seq).over(plain))
-    buckets = max(2, min(MAX_HOT_KEY_BUCKETS, -(-int(hot.most_rows) // hot_key_rows)))
     cold = rows.join(hot.keys, on=keys, how="left_anti").withColumn(output, F.lead(seq).over(plain))
-    hot_rows = rows.join(hot.keys, on=keys, how="left_semi").withColumn("_ord", number)
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = hot_rows.groupBy(*keys).agg(F.percentile_approx("_ord", fractions, 10_000).alias("_cuts"))
+    hot_rows = rows.join(hot.keys, on=keys, how="left_semi")
+    cuts = cut_points(hot_rows, keys, order_by, hot_key_rows)
     if hot.small:
         cuts = F.broadcast(cuts)
-    pieces = hot_rows.join(cuts, on=keys, how="inner").withColumn(
-        "_piece", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_ord")))
-    ).drop("_cuts", "_ord")
+    pieces = hot_rows.join(cuts, on=keys, how="left").withColumn("_piece", piece_of(seq)).drop("_cuts")
     within = Window.partitionBy(*keys, "_piece").orderBy(seq.asc())
     pieces = pieces.withColumn("_within", F.lead(seq).over(within))
     firsts = pieces.groupBy(*keys, "_piece").agg(F.min(order_by).alias("_first"))
@@ -276,8 +257,7 @@ def scd2(
     keys = _as_list(keys)
     rows = prepare_changes(df, keys, sequence_by)
     columns = [*rows.columns, START_AT, END_AT]
-    number = ordinal(F.col(sequence_by), rows.schema[sequence_by].dataType)
-    if hot_key_rows is None or number is None:
+    if hot_key_rows is None:
         return _single_task_history(rows, keys, sequence_by)
     hot = find_hot_keys(rows, keys, hot_key_rows)
     if hot is None:
@@ -350,24 +330,12 @@ def align_schemas(target: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     return target.select(*order), changes.select(*order)
 
 
-def bounded_row_count(df: DataFrame, limit: int) -> int | None:
-    """Number of rows of ``df`` if it is at most ``limit``, else ``None``.
-
-    Reads at most ``limit + 1`` rows, so it is a cheap size proof for a
-    broadcast.
-    """
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
 def apply_changes(
     target: DataFrame,
     changes: DataFrame,
     keys: str | Sequence[str],
     sequence_by: str,
     scd_type: int,
-    broadcast_key_limit: int = DEFAULT_BROADCAST_KEY_LIMIT,
-    change_rows: int | None = None,
 ) -> DataFrame:
     """Fold a change set into an existing silver table.
 
@@ -376,23 +344,17 @@ def apply_changes(
     an older row and replaces the current one with a newer one whole; type 2
     inserts a late row into the history and shortens the interval before it.
 
-    When the change set is small (at most ``broadcast_key_limit`` rows, checked
-    before planning), its keys are broadcast and only the touched keys are
-    re-sorted; untouched silver rows stream straight through without a
-    shuffle. A larger change set refolds the union in one exchange.
-    ``change_rows`` is the change set's row count after exclusions, when the
-    caller already has it.
+    Only keys in the change set are folded again; other rows pass as they are.
+    Spark picks the join that tells them apart by the change set's size: a
+    small one is broadcast and untouched rows are not shuffled.
+    Columns are the target's, then new ones, then the interval columns.
     """
     keys = _as_list(keys)
     changes = prepare_changes(changes, keys, sequence_by)
     versions = target.drop(*[c for c in INTERVAL_COLUMNS if c in target.columns])
     versions, changes = align_schemas(versions, changes)
-    if change_rows is None:
-        change_rows = bounded_row_count(changes, broadcast_key_limit)
-    if change_rows is None or change_rows > broadcast_key_limit:
-        return fold(versions.unionByName(changes), keys, sequence_by, scd_type)
-    touched_keys = F.broadcast(changes.select(*keys))
+    touched_keys = changes.select(*keys)
     untouched = target.join(touched_keys, on=keys, how="left_anti")
     touched = versions.join(touched_keys, on=keys, how="left_semi")
     refolded = fold(touched.unionByName(changes), keys, sequence_by, scd_type)
-    return untouched.unionByName(refolded, allowMissingColumns=True)
+    return refolded.unionByName(untouched, allowMissingColumns=True)

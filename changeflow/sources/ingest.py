@@ -158,12 +158,6 @@ def greatest_text(spark: SparkSession, values: list[str], dtype: DataType) -> st
     )
 
 
-def scan_watermark(bronze: DataFrame | None, driving_column: str) -> DataFrame:
-    """Watermark straight from bronze rows: one row with the greatest driving
-    value (null if none) and the greatest batch number."""
-    return bronze.agg(F.max(driving_column).alias("watermark"), F.max(BATCH_COLUMN).alias("last_batch"))
-
-
 def changed_rows(source: DataFrame, driving_column: str, mark: Watermark | None, upper: str | None = None) -> DataFrame:
     """Source rows a poll takes: above the watermark and at most ``upper``.
 

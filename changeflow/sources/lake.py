@@ -12,6 +12,9 @@ A lake is a folder on a shared file system::
 Bronze is append-only. A poll is written to a hidden staging folder and then
 renamed to ``_batch_id=<n>``, so a batch is visible whole or not at all and a
 failed write cannot move the watermark. Nothing in bronze is ever rewritten.
+A batch whose columns changed their type, or which has one of the history's own
+column names, is refused before anything is written. The columns of all batches
+so far are kept in a log, so that readers need not open old files for them.
 
 Every other table is a :class:`SnapshotTable`: each write goes to a new folder,
 and a one-row commit record, written after the data, makes it the current
@@ -32,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from changeflow.operators.scd import BATCH_COLUMN
+from changeflow.functions.ordering import INTERVAL_COLUMNS
+from changeflow.operators.scd import BATCH_COLUMN, SchemaDriftError
 from changeflow.sources import fs
 
 COMMIT_SCHEMA = StructType(
@@ -44,6 +48,7 @@ COMMIT_SCHEMA = StructType(
     ]
 )
 
+BRONZE_SCHEMA_LOG = StructType([StructField("recorded_at", StringType()), StructField("schema", StringType())])
 
 # A silver flow rewrites its table every micro-batch; within one run only the
 # newest two versions it wrote are kept (the current one and the one readers
@@ -230,14 +235,53 @@ class Lake:
         if destination_table in self.attached:
             parts.append(self._read_attached(destination_table))
         if self.own_batches(destination_table):
-            reader = self.spark.read.option("mergeSchema", "true")
-            if schema is not None:
-                reader = reader.schema(schema)
-            parts.append(reader.parquet(self.bronze_path(destination_table)))
+            schema = schema or self._own_schema(destination_table)
+            parts.append(self.spark.read.schema(schema).parquet(self.bronze_path(destination_table)))
         if not parts:
             return None
         return union_all(parts)
 
+    def _own_schema(self, destination_table: str) -> StructType | None:
+        """Columns of the batches under this lake's root, with the batch number; ``None`` before the first."""
+        records = self._schemas(destination_table).records()
+        if records:
+            newest = max(records, key=lambda r: r["recorded_at"])
+            return StructType.fromJson(json.loads(newest["schema"]))
+        if not self.own_batches(destination_table):
+            return None
+        schema = self.spark.read.option("mergeSchema", "true").parquet(self.bronze_path(destination_table)).schema
+        self._record_schema(destination_table, schema)
+        return schema
+
+    def _schemas(self, destination_table: str) -> RecordLog:
+        return self.record_log(f"{self.bronze_path(destination_table)}/_schemas", BRONZE_SCHEMA_LOG)
+
+    def _record_schema(self, destination_table: str, schema: StructType) -> None:
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        self._schemas(destination_table).append([{"recorded_at": now, "schema": schema.json()}])
+
+    def _admit(self, destination_table: str, rows: StructType) -> None:
+        """Refuse rows that no silver fold could take with those landed before; note their new columns."""
+        own = self._own_schema(destination_table)
+        known = {f.name: f.dataType for f in own or []}
+        if destination_table in self.attached:
+            known |= {f.name: f.dataType for f in self._read_attached(destination_table).schema}
+        reserved = sorted({f.name for f in rows} & set(INTERVAL_COLUMNS))
+        if reserved:
+            raise SchemaDriftError(f"batch for {destination_table} has reserved columns: {reserved}")
+        changed = [
+            f"{f.name}: {known[f.name].simpleString()} -> {f.dataType.simpleString()}"
+            for f in rows
+            if f.name in known and f.name != BATCH_COLUMN and known[f.name].simpleString() != f.dataType.simpleString()
+        ]
+        if changed:
+            raise SchemaDriftError(f"batch for {destination_table} changes column types: {', '.join(changed)}")
+        have = {f.name for f in own or []}
+        new = [StructField(f.name, f.dataType) for f in rows if f.name not in have and f.name != BATCH_COLUMN]
+        if new or own is None:
+            old = [f for f in own or [] if f.name != BATCH_COLUMN]
+            self._record_schema(destination_table, StructType([*old, *new, StructField(BATCH_COLUMN, IntegerType())]))
+
     def land_batch(self, destination_table: str, rows: DataFrame, batch_id: int | None = None) -> int:
         """Append ``rows`` to bronze as one new batch and return its number.
 
@@ -251,6 +295,7 @@ class Lake:
             batch_id = (existing[-1] + 1) if existing else 0
         elif batch_id in existing:
             raise FileExistsError(f"bronze {destination_table} already has batch {batch_id}")
+        self._admit(destination_table, rows.schema)
         base = self.bronze_path(destination_table)
         staging = f"{base}/_staging/{uuid.uuid4().hex}"
         rows.write.parquet(staging)
@@ -282,6 +327,8 @@ class Lake:
         if clash:
             raise FileExistsError(f"bronze {destination_table} already has batches {sorted(clash)[:10]}")
         base = self.bronze_path(destination_table)
+        if wanted:
+            self._admit(destination_table, self.spark.read.parquet(f"{staging}/{prefix}{wanted[0]}").schema)
         for batch in wanted:
             fs.rename(self.spark, f"{staging}/{prefix}{batch}", f"{base}/{prefix}{batch}")
         return wanted
@@ -304,6 +351,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-BATCH_FIELD = StructField(BATCH_COLUMN, IntegerType())

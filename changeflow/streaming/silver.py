@@ -14,11 +14,12 @@ same batch id again on restart; the snapshot's commit record carries the batch
 id, so the replay is recognised and skipped. Even without that check a replay
 would be harmless, because the fold is idempotent.
 
-Settings. The keys, driving column and SCD type are stored with every snapshot
-and are part of the checkpoint's name. When the control table changes any of
-them, the flow starts a fresh checkpoint, which re-reads all of bronze, and
-the first batch ignores the old silver state, so the table is rebuilt under
-the new settings.
+Settings. The keys, driving column and SCD type are stored with every snapshot,
+with the generation of the checkpoint that fed it. A run resumes that
+checkpoint only if the newest snapshot was made by it under the same settings
+and it is still there. Otherwise a new generation begins: it re-reads all of
+bronze and its first batch ignores the old silver state, so a changed setting,
+also one that is changed back, and a lost checkpoint both lead to a full rebuild.
 
 Rows with a null key or driving value are left out and counted; the running
 totals are stored with each snapshot.
@@ -28,14 +29,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import scd
+from changeflow.sources import fs
 from changeflow.sources.lake import Lake, SnapshotTable
 
 
@@ -49,7 +51,7 @@ class FlowSettings:
     scd_type: int
 
     def digest(self) -> str:
-        """Short fingerprint of the settings, part of the checkpoint's name."""
+        """Short fingerprint of the settings."""
         text = json.dumps([list(self.keys), self.sequence_by, self.scd_type])
         return hashlib.sha256(text.encode()).hexdigest()[:12]
 
@@ -66,15 +68,26 @@ class SilverFlow:
         self.lake = lake
         self.settings = settings
         self.table: SnapshotTable = lake.silver(settings.destination_table)
+        self.generation: str | None = None
 
     @property
     def checkpoint(self) -> str:
-        return self.lake.checkpoint(f"silver_{self.settings.destination_table}-{self.settings.digest()}")
+        """Folder of this generation's checkpoint."""
+        return self.lake.checkpoint(f"silver_{self.settings.destination_table}-{self.generation}")
+
+    def _begin(self) -> None:
+        """Take up the newest snapshot's checkpoint, or a new one if that does not fit."""
+        latest = self.table.latest()
+        meta = latest["meta"] if latest else {}
+        self.generation = meta.get("generation")
+        same = meta.get("settings_digest") == self.settings.digest()
+        if not self.generation or not same or not fs.list_names(self.lake.spark, f"{self.checkpoint}/offsets"):
+            self.generation = uuid.uuid4().hex[:12]
 
     def _state(self) -> dict | None:
-        """Latest snapshot's commit record if it was built under these settings."""
+        """Latest snapshot's commit record if this generation made it."""
         latest = self.table.latest()
-        if latest and latest["meta"].get("settings_digest") == self.settings.digest():
+        if latest and latest["meta"].get("generation") == self.generation:
             return latest
         return None
 
@@ -86,25 +99,21 @@ class SilverFlow:
         s = self.settings
         # The micro-batch is a fixed set of files, so reading it twice (counts,
         # then the fold) is cheaper than caching what may be all of bronze.
-        stats = batch.agg(
-            *scd.exclusion_aggregates(s.keys, s.sequence_by), F.count(F.lit(1)).alias("_rows")
-        ).first().asDict()
-        valid_rows = stats.pop("_rows") - stats["excluded_rows"]
+        stats = batch.agg(*scd.exclusion_aggregates(s.keys, s.sequence_by)).first().asDict()
         excluded = stats
         if state is None:
             result = scd.fold(batch, s.keys, s.sequence_by, s.scd_type)
             totals = excluded
         else:
             target = self.table.read()
-            result = scd.apply_changes(
-                target, batch, s.keys, s.sequence_by, s.scd_type, change_rows=valid_rows
-            )
+            result = scd.apply_changes(target, batch, s.keys, s.sequence_by, s.scd_type)
             previous = state["meta"].get("excluded", {})
             totals = {k: int(previous.get(k, 0)) + int(v) for k, v in excluded.items()}
         self.table.write(
             result,
             {
                 "epoch": epoch_id,
+                "generation": self.generation,
                 "settings_digest": s.digest(),
                 "settings": s.as_meta(),
                 "excluded": totals,
@@ -117,6 +126,7 @@ class SilverFlow:
         ``on_batch`` replaces :meth:`process_batch` as the batch handler, for
         callers that wrap it.
         """
+        self._begin()
         handler = on_batch or self.process_batch
         return (
             raw.writeStream.foreachBatch(handler)
@@ -136,8 +146,10 @@ class SilverFlow:
 
     def excluded(self) -> dict:
         """Running counts of rows left out for a null key or driving value."""
-        state = self._state()
-        return dict(state["meta"].get("excluded", {})) if state else {}
+        latest = self.table.latest()
+        if latest and latest["meta"].get("settings_digest") == self.settings.digest():
+            return dict(latest["meta"].get("excluded", {}))
+        return {}
 
 
 def run_all(flows: list[tuple[SilverFlow, DataFrame]]) -> None:

@@ -50,7 +50,12 @@ def test_large_change_set_refolds_union(spark, orders):
     half = orders.where(F.col("_batch_id") < 100)
     rest = orders.where(F.col("_batch_id") >= 100)
     silver = scd.scd1(half, ["OrderId"], "ModifiedDate")
-    small_limit = scd.apply_changes(silver, rest, ["OrderId"], "ModifiedDate", 1, broadcast_key_limit=1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small_limit = scd.apply_changes(silver, rest, ["OrderId"], "ModifiedDate", 1)
+        small_limit.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert rows_of(small_limit) == rows_of(scd.scd1(orders, ["OrderId"], "ModifiedDate"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import scd
 from changeflow.plans import refresh
+from changeflow.sources import catalog, fs
 from changeflow.sources import control as ctl
 from changeflow.sources import ingest
 from changeflow.sources.lake import Lake
@@ -303,8 +304,75 @@ def test_type_change_in_later_batch_fails_without_writing(spark):
     flow = SilverFlow(lake, FlowSettings("t", ("k",), "ts", 2))
     flow.run(raw_stream(lake, "t"))
     version = flow.table.latest()["version"]
-    # A later batch where column v changed from string to int.
-    lake.land_batch("t", spark.createDataFrame([(1, 5, ts("2024-01-02 00:00:00"))], "k bigint, v int, ts timestamp_ntz"))
-    with pytest.raises(Exception):
-        flow.run(raw_stream(lake, "t"))
+    # A later batch where column v changed from string to int, and one with a reserved column.
+    changed = spark.createDataFrame([(1, 5, ts("2024-01-02 00:00:00"))], "k bigint, v int, ts timestamp_ntz")
+    reserved = spark.createDataFrame([(1, "b", ts("2024-01-02 00:00:00"), 1)], f"{TS}, __END_AT int")
+    for bad in (changed, reserved):
+        with pytest.raises(scd.SchemaDriftError):
+            lake.land_batch("t", bad)
+        with pytest.raises(scd.SchemaDriftError):
+            ingest.poll(lake, "t", bad, "ts")
+    assert lake.bronze_batches("t") == [0]
+    flow.run(raw_stream(lake, "t"))
     assert flow.table.latest()["version"] == version
+    # The source is put right: polling and folding go on, with a new column.
+    good = spark.createDataFrame([(1, "b", ts("2024-01-02 00:00:00"), 7)], f"{TS}, extra int")
+    assert ingest.poll(lake, "t", good, "ts").batch_id == 1
+    flow.run(raw_stream(lake, "t"))
+    assert sorted((r.v, r.extra) for r in flow.read().collect()) == [("a", None), ("b", 7)]
+    assert flow.read().columns == ["k", "v", "ts", "extra", "__START_AT", "__END_AT"]
+
+
+def test_attached_bronze_refuses_a_changed_type(spark):
+    folder = new_work_dir(spark, "attached")
+    spark.createDataFrame([(1, "a", ts("2024-01-01 00:00:00"), 0)], f"{TS}, _batch_id int").write.parquet(folder)
+    lake = Lake(spark, new_work_dir(spark, "attached-lake"), {"t": folder})
+    with pytest.raises(scd.SchemaDriftError):
+        lake.land_batch("t", spark.createDataFrame([(1, 5)], "k bigint, v int"))
+    assert lake.own_batches("t") == []
+
+
+def _rebuilt(spark, lake, scd_type):
+    fresh = scd.fold(lake.read_bronze("t"), ["k"], "ts", scd_type)
+    return sorted(map(repr, fresh.select(sorted(fresh.columns)).collect()))
+
+
+def _stored(lake):
+    silver = lake.silver("t").read()
+    return sorted(map(repr, silver.select(sorted(silver.columns)).collect()))
+
+
+def test_settings_changed_back_rebuild_the_table(spark):
+    lake = lake_for(spark)
+    rows = [(1, "a", ts("2024-01-01 00:00:00")), (1, "b", ts("2024-01-02 00:00:00")), (2, "c", ts("2024-01-02 00:00:00"))]
+    lake.land_batch("t", spark.createDataFrame(rows, TS))
+    for scd_type in (1, 2, 1):
+        SilverFlow(lake, FlowSettings("t", ("k",), "ts", scd_type)).run(raw_stream(lake, "t"))
+        assert _stored(lake) == _rebuilt(spark, lake, scd_type)
+    lake.land_batch("t", spark.createDataFrame([(3, "d", ts("2024-01-03 00:00:00"))], TS))
+    SilverFlow(lake, FlowSettings("t", ("k",), "ts", 1)).run(raw_stream(lake, "t"))
+    assert _stored(lake) == _rebuilt(spark, lake, 1)
+    assert lake.silver("t").read().count() == 3
+
+
+def test_lost_checkpoint_rebuilds_the_table(spark):
+    lake = lake_for(spark)
+    settings = FlowSettings("t", ("k",), "ts", 2)
+    for n in range(3):
+        lake.land_batch("t", spark.createDataFrame([(1, f"v{n}", ts(f"2024-01-0{n + 1} 00:00:00"))], TS))
+        flow = SilverFlow(lake, settings)
+        flow.run(raw_stream(lake, "t"))
+    fs.delete_tree(spark, flow.checkpoint)
+    lake.land_batch("t", spark.createDataFrame([(2, "new", ts("2024-01-01 00:00:00"))], TS))
+    SilverFlow(lake, settings).run(raw_stream(lake, "t"))
+    assert _stored(lake) == _rebuilt(spark, lake, 2)
+    assert lake.silver("t").read().count() == 4
+
+
+def test_gold_tables_of_two_lakes_stay_apart(spark):
+    root = new_work_dir(spark, "two")
+    lakes = [Lake(spark, f"{root}/{name}/lake") for name in ("dev", "prod")]
+    for n, lake in enumerate(lakes, 1):
+        for rows in (n, 10 * n):
+            catalog.materialize(lake, "sizes", spark.range(rows), "made-up rows")
+    assert [spark.table(f"{catalog.database_name(lake)}.sizes").count() for lake in lakes] == [10, 20]
