@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Pieces remembered by a worker process; twice as many at times.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Longer pieces are encoded each time.
 LONGEST = 64
 #: Letters before this one are Latin, written in one way only.
