@@ -23,10 +23,13 @@ LONGEST = 64
 #: Letters before this one are Latin, written in one way only.
 LATIN_END = "\u0250"
 
-_CROWDED = re.compile(r"\s{3}|\s\s\Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
+class _NotApart(Exception):
+    """A space next to other white space, where the text must not be cut."""
+
+
 class _ByteLetters(dict):
     """For each character, the letters that stand for its bytes in a byte-level vocabulary."""
 
@@ -54,16 +57,21 @@ class Encoder(dict):
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if self.space and _CROWDED.search(text):
-            return b"".join(map(self.whole, _SINGLE_SPACE.split(text)))
         first, *pieces = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, pieces))
+        try:
+            return self.whole(first) + b"".join(map(self.__getitem__, pieces))
+        except _NotApart:
+            first, *pieces = _SINGLE_SPACE.split(text)
+            last = pieces.pop() if pieces else ""
+            return self.whole(first) + b"".join([self[p[1:]] for p in pieces]) + self.whole(last)
 
     def whole(self, text: str) -> bytes:
         """Ids of ``text`` from the tokenizer alone."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        if self.space and (not piece or piece[0].isspace() or piece[-1].isspace()):
+            raise _NotApart
         ids = self.older.get(piece)
         if ids is None:
             ids = self._new(piece)
