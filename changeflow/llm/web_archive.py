@@ -32,7 +32,7 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", payload: str = "html", least_bytes: int = 0, records_per_file: int = 50_000) -> None:
-    """Write one record per row of ``pages`` under ``folder``.
+    """Write one record per row of ``pages`` under ``folder``, in compressed files.
 
     Of rows with equal payloads of at least ``least_bytes`` bytes, those with the
     smallest id keep it (one, unless rows repeat that id); the others revisit it, null ids too. Smaller payloads are
@@ -59,7 +59,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         F.lit(END),
         F.when(revisit, "").otherwise(F.col("body")),
     )
-    linked.select(head.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(folder)
+    linked.select(head.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch["path"].to_pylist():
             with shared_files.read(path) as raw:
-                yield from _parsed(pa.BufferedInputStream(raw, 1 << 20))
+                yield from _parsed(pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw)
 
 
 def _parsed(stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
