@@ -5,8 +5,8 @@ predict each byte of a word from the five before it, with Kneser-Ney smoothing:
 has not seen often enough falls back to counts over all documents, which both
 share. So a rare expression tells nothing unless its parts are usual in one class only,
 and new forms of a toxic word are recognised by their stems. A text's score comes from
-the difference of the two log-likelihoods per word, over the whole text and over its
-most toxic passages.
+the difference of the two log-likelihoods per word, over the whole text, over its
+most toxic passages and over its most toxic words wherever they stand.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ DISCOUNT = 0.75
 #: A prime number, so that n-grams spread over them by their remainders.
 BUCKETS = 4_194_301
 #: Words of the passages whose highest mean counts, besides the whole text.
-PASSAGES = (1, 2, 12)
+PASSAGES = (2, 12)
+#: Numbers of most toxic words whose mean counts.
+TOP_WORDS = (1, 3, 6)
+FEATURES = 1 + len(PASSAGES) + len(TOP_WORDS)
 #: Bytes of text handled at once, and n-grams gathered before a task passes them on.
 SLICE, GATHERED = 1_000_000, 3_000_000
 
@@ -78,7 +81,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_
     check = labelled_sample(labels, [1], most_labelled // 4)
     seen = rows.join(F.broadcast(check), "doc_id").select("doc_id", "text", "toxic")
     known = seen.mapInArrow(lambda batches: _features(batches, ratios), "doc_id long, toxic int, features array<double>").toPandas()  # as many rows as the sample has
-    return ToxicityModel(ratios, fit_logistic(np.array(known["features"].tolist()).reshape(-1, len(PASSAGES) + 1), known["toxic"].to_numpy()))
+    return ToxicityModel(ratios, fit_logistic(np.array(known["features"].tolist()).reshape(-1, FEATURES), known["toxic"].to_numpy()))
 
 
 def _ratios(grams: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _features(batches: Iterator[pa.RecordBatch], ratios: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x = np.concatenate([np.empty((0, len(PASSAGES) + 1)), *text_features(batch["text"], ratios.value)])
+        x = np.concatenate([np.empty((0, FEATURES)), *text_features(batch["text"], ratios.value)])
         yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "features": pa.array(x.tolist(), pa.list_(pa.float64()))})
 
 
@@ -198,9 +201,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_features(texts: pa.Array, ratios: np.ndarray) -> Iterator[np.ndarray]:
-    """Mean log ratio per word of each text, and the highest mean over passages of a few words."""
+    """Mean log ratio per word of each text, the highest mean over passages of a few words, and the means of its highest words."""
     for _, n, gram, owner, starts in byte_grams(texts):
-        out = np.zeros((n, len(PASSAGES) + 1))
+        out = np.zeros((n, FEATURES))
         if len(starts):
             word = np.add.reduceat(ratios[bucket_of(gram)].astype(np.float64), starts)
             text = owner[starts]
@@ -212,6 +215,9 @@ def text_features(texts: pa.Array, ratios: np.ndarray) -> Iterator[np.ndarray]:
                 end = np.minimum(np.arange(len(word)) + width, bounds[1:][text])
                 mean = (total[end] - total[:-1]) / width
                 out[full, k + 1] = np.maximum.reduceat(mean, bounds[:-1][full])
+            ranked = np.append(0, np.cumsum(word[np.lexsort((-word, text))]))
+            for k, most in enumerate(TOP_WORDS, len(PASSAGES) + 1):
+                out[:, k] = (ranked[np.minimum(bounds[:-1] + most, bounds[1:])] - ranked[bounds[:-1]]) / most
         yield out
 
 
