@@ -1,7 +1,7 @@
 """Toxicity scores from two language models that share their backoff counts.
 
 One model is made from texts labelled toxic, one from those labelled ordinary. Both
-predict each byte of a word from the five before it, with Kneser-Ney smoothing: what one class
+predict each byte of a word from the six before it, with Kneser-Ney smoothing: what one class
 has not seen often enough falls back to counts over all documents, which both
 share. So a rare expression tells nothing unless its parts are usual in one class only,
 and new forms of a toxic word are recognised by their stems. A text's score comes from
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.staging import staged
 
 #: Bytes of an n-gram, and of the shorter one it falls back to.
-ORDER, SHORT = 6, 3
+ORDER, SHORT = 7, 3
 DISCOUNT = 0.75
 #: Entries of the table of log ratios, four bytes each: what a task holds doesn't grow with the corpus.
 #: A prime number, so that n-grams spread over them by their remainders.
