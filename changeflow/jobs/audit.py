@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changeflow.jobs.tables import BRONZE_TABLES, STORE_FOLDS, bronze, control_table, current, history, table
 from changeflow.operators import audit, compare
-from changeflow.operators.scd import BATCH_COLUMN, exclusion_counts
+from changeflow.operators.scd import BATCH_COLUMN, END_AT, START_AT, exclusion_counts
+from changeflow.session import new_work_dir
 from changeflow.sources import control as ctl
 
 
@@ -58,7 +59,9 @@ def null_key_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Interval checks on the customer history; fails on any violation."""
-    report = audit.history_integrity(history(spark, root, "customers"), ["CustomerId"])
+    stored = new_work_dir(spark, "customer-history")
+    history(spark, root, "customers").select("CustomerId", START_AT, END_AT).write.parquet(stored)
+    report = audit.history_integrity(spark.read.parquet(stored), ["CustomerId"])
     return audit.require_zero(report, "violations", "customer history breaks interval rules")
 
 

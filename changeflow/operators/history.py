@@ -26,6 +26,7 @@ from changeflow.operators.scd import DEFAULT_HOT_KEY_ROWS as FOLD_HOT_KEY_ROWS
 from changeflow.operators.scd import (
     END_AT,
     START_AT,
+    HotKeys,
     cut_points,
     find_hot_keys,
     next_in_key,
@@ -34,6 +35,8 @@ from changeflow.operators.scd import (
 
 # A key with more facts than this is split into time pieces in an as-of join.
 DEFAULT_HOT_KEY_ROWS = 2_000_000
+# Facts without a key or time match nothing; they are spread over this many groups.
+SPREAD = 4096
 
 
 def valid_at(history: DataFrame, instant: Column, start: str = START_AT, end: str = END_AT) -> DataFrame:
@@ -48,6 +51,10 @@ def _key_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int | None) -> HotKeys | None:
+    return None if hot_key_rows is None else find_hot_keys(rows.where(~_key_null(keys)), keys, hot_key_rows)
+
+
 def point_in_time_join(
     facts: DataFrame,
     history: DataFrame,
@@ -57,6 +64,7 @@ def point_in_time_join(
     start: str = START_AT,
     end: str = END_AT,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``columns`` of the version valid at each fact's ``at`` value.
 
@@ -69,6 +77,10 @@ def point_in_time_join(
     piece of their time, each piece is swept by its own task, and a fact with
     no version earlier in its piece takes the last version of the key's
     earlier pieces from a small table with one row per key and piece.
+
+    Facts are counted to find such keys. Where ``facts`` is costly to compute,
+    ``counted_in`` names a plain table to count instead; it must have at least
+    as many rows of each key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     fact_cols = facts.columns
@@ -76,11 +88,8 @@ def point_in_time_join(
     if clash:
         raise ValueError(f"facts already have columns {clash}")
     hist_types = dict(history.dtypes)
-    missing = _key_null(keys) | F.col(at).isNull()
-    unmatched = facts.where(missing).select(
-        *fact_cols, *[F.lit(None).cast(hist_types[c]).alias(c) for c in columns]
-    )
-    facts = facts.where(~missing)
+    hashed = [c for c, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = -1 - F.pmod(F.xxhash64(*hashed), F.lit(SPREAD)).cast("int")
     time_type = history.schema[start].dataType
 
     versions = history.where(~_key_null(keys) & F.col(start).isNotNull()).select(
@@ -95,6 +104,7 @@ def point_in_time_join(
         F.lit(1).alias("_side"),
         F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"),
         F.lit(None).cast(version_type).alias("_version"),
+        F.when(_key_null(keys) | F.col(at).isNull(), spread).alias("_alone"),
     ).unionByName(
         versions.select(
             *keys,
@@ -102,13 +112,14 @@ def point_in_time_join(
             F.lit(0).alias("_side"),
             F.lit(None).cast(fact_type).alias("_fact"),
             payload.alias("_version"),
+            F.lit(None).cast("int").alias("_alone"),
         )
     )
 
-    hot = None if hot_key_rows is None else find_hot_keys(facts, keys, hot_key_rows)
+    hot = _hot_keys(facts if counted_in is None else counted_in, keys, hot_key_rows)
     carry = None
     if hot is None:
-        stream = stream.withColumn("_piece", F.lit(0))
+        stream = stream.withColumn("_piece", F.coalesce("_alone", F.lit(0)))
     else:
         hot_facts = stream.where(F.col("_side") == 1).join(hot.keys, on=keys, how="left_semi")
         cuts = cut_points(hot_facts, keys, "_t", hot_key_rows)
@@ -116,7 +127,7 @@ def point_in_time_join(
             cuts = F.broadcast(cuts)
         stream = (
             stream.join(cuts, on=keys, how="left")
-            .withColumn("_piece", piece_of(F.col("_t")))
+            .withColumn("_piece", F.coalesce("_alone", piece_of(F.col("_t"))))
             .withColumn("_hot", F.col("_cuts").isNotNull())
             .drop("_cuts")
         )
@@ -144,11 +155,10 @@ def point_in_time_join(
             "_seen", F.coalesce(F.col("_seen"), F.col("_carry"))
         )
     still_valid = F.col("_seen._end").isNull() | (F.col("_t") < F.col("_seen._end"))
-    joined = matched.select(
+    return matched.select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
         *[F.when(still_valid, F.col(f"_seen.{c}")).alias(c) for c in columns],
     )
-    return joined.unionByName(unmatched)
 
 
 def change_log(
@@ -157,6 +167,7 @@ def change_log(
     order_by: str,
     value: str,
     hot_key_rows: int | None = FOLD_HOT_KEY_ROWS,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Consecutive versions of a key whose ``value`` differs.
 
@@ -164,16 +175,15 @@ def change_log(
     equal). One row per change: the keys, ``changed_on`` (the later version's
     ``order_by`` value), ``old_value`` and ``new_value``.
 
-    Each version learns its successor's ``order_by`` value (split over tasks
-    for hot keys) and meets the successor in a join on (keys, value), so no
-    key's whole history has to sit in one task.
+    Each version learns its successor's value in the window order that the fold
+    already has; histories of hot keys are split over tasks. ``counted_in`` is
+    as in :func:`point_in_time_join`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     versions = history.select(*keys, order_by, value)
-    linked = next_in_key(versions, keys, order_by, hot_key_rows).where(F.col("_next").isNotNull())
-    successors = versions.select(*keys, F.col(order_by).alias("_next"), F.col(value).alias("new_value"))
-    return (
-        linked.join(successors, on=[*keys, "_next"], how="inner")
-        .where(~F.col(value).eqNullSafe(F.col("new_value")))
-        .select(*keys, F.col("_next").alias("changed_on"), F.col(value).alias("old_value"), "new_value")
+    hot = _hot_keys(versions if counted_in is None else counted_in, keys, hot_key_rows)
+    linked = next_in_key(versions, keys, order_by, hot_key_rows if hot else None, known_hot=hot, also=[value])
+    later = F.col("_next")[value]
+    return linked.where(F.col("_next").isNotNull() & ~F.col(value).eqNullSafe(later)).select(
+        *keys, F.col("_next")[order_by].alias("changed_on"), F.col(value).alias("old_value"), later.alias("new_value")
     )

@@ -193,6 +193,7 @@ def next_in_key(
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     output: str = "_next",
     known_hot: HotKeys | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """``rows`` with ``output``: the next row's ``order_by`` value within the
     same key (``lead``), null for the last.
@@ -202,9 +203,12 @@ def next_in_key(
     into pieces, ``lead`` runs per (key, piece), and the last row of
     a piece takes the first value of the key's next non-empty piece from a
     small table with one row per key and piece. Other keys use one window.
-    ``known_hot`` passes hot keys a caller has already found.
+    ``known_hot`` passes hot keys a caller has already found. With ``also``,
+    ``output`` is a struct of the next row's ``order_by`` and these columns;
+    ``order_by`` must then be unique within a key.
     """
     seq = F.col(order_by)
+    value = F.struct(order_by, *also) if also else seq
     plain = Window.partitionBy(*keys).orderBy(seq.asc())
     if known_hot is not None:
         hot = known_hot
@@ -213,16 +217,16 @@ def next_in_key(
     else:
         hot = find_hot_keys(rows, keys, hot_key_rows)
     if hot is None:
-        return rows.withColumn(output, F.lead(seq).over(plain))
-    cold = rows.join(hot.keys, on=keys, how="left_anti").withColumn(output, F.lead(seq).over(plain))
+        return rows.withColumn(output, F.lead(value).over(plain))
+    cold = rows.join(hot.keys, on=keys, how="left_anti").withColumn(output, F.lead(value).over(plain))
     hot_rows = rows.join(hot.keys, on=keys, how="left_semi")
     cuts = cut_points(hot_rows, keys, order_by, hot_key_rows)
     if hot.small:
         cuts = F.broadcast(cuts)
     pieces = hot_rows.join(cuts, on=keys, how="left").withColumn("_piece", piece_of(seq)).drop("_cuts")
     within = Window.partitionBy(*keys, "_piece").orderBy(seq.asc())
-    pieces = pieces.withColumn("_within", F.lead(seq).over(within))
-    firsts = pieces.groupBy(*keys, "_piece").agg(F.min(order_by).alias("_first"))
+    pieces = pieces.withColumn("_within", F.lead(value).over(within))
+    firsts = pieces.groupBy(*keys, "_piece").agg(F.min_by(value, seq).alias("_first"))
     following = firsts.select(
         *keys, "_piece", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_piece")).alias("_following")
     )

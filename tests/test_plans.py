@@ -67,3 +67,17 @@ def test_duplicate_report_handles_maps(spark):
     df = spark.createDataFrame(rows, "_batch_id int, k bigint, m map<string,int>")
     r = audit.duplicate_profile(df).first()
     assert (r.row_count, r.distinct_rows, r.repeated_rows, r.same_batch_repeats) == (4, 2, 2, 1)
+
+
+def test_change_log_uses_the_folds_own_order(spark, sf001):
+    from changeflow.jobs import history
+
+    text = plan(history.customer_name_change_log(spark, sf001))
+    assert text.count("Exchange") == 1 and "Join" not in text
+
+
+def test_prices_as_of_filters_at_the_scan(spark, sf001):
+    from changeflow.jobs import history
+
+    text = plan(history.prices_as_of(spark, sf001))
+    assert "LessThanOrEqual(ModifiedDate" in text and text.count("Exchange") == 1
