@@ -4,8 +4,9 @@ Every run of words has a min-hash: its five-word shingle with the lowest hash. A
 runs of a document with the same one form a compact window: the places around that
 shingle up to the next lower hash on either side, which are its parent's bounds in the Cartesian tree of
 the hashes. A few windows thus stand for all runs of at least the wanted length.
-Windows of two documents with one shingle and one exact context on a side of it are joined;
-where the joined windows of most hash functions overlap, the passages are alike.
+Windows of two documents with one shingle and one exact context on a side of it are joined.
+That only proposes places: the words of both documents are then compared around them,
+and a passage counts if it is long enough and its shingles are alike.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.groups import runs
 from changeflow.llm.shingles import SHINGLE, hashed_words, mix, shingled
 from changeflow.llm.staging import staged
 
-#: Hash functions, and how many of them must agree on a passage.
-FUNCTIONS, AGREE = 4, 3
+#: Hash functions; one that has the same lowest shingle in both documents is enough to compare them.
+FUNCTIONS = 4
 #: Shingles of the exact context (20 words).
 CONTEXT = 16
+#: Shingles that may differ in a row inside a passage, and how far words may have moved by insertions.
+GAP = 16
 NO_ID = -(2**63)
 
 _DRAWS = mix(np.arange(101, 101 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
@@ -41,45 +43,44 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     document, or between rows with one id, are not reported. A null id counts as
     the smallest; null, empty and shorter texts share nothing.
 
-    Bounds are those within which three of four hash functions agree (a similarity of about
-    0.8), so they can reach a little beyond the words that are equal.
+    A passage begins and ends with five shared words. In between words may differ, as long as the
+    shingles of both sides have a Jaccard similarity of at least 0.8.
     """
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))  # tells rows with one id apart
     least = least_words - SHINGLE + 1
-    schema = "value long, doc_id long, at int, low int, high int, before int, after int, function int"
+    schema = "value long, doc_id long, text_key long, at int, low int, high int, before int, after int"
     windows = rows.mapInArrow(lambda batches: _windows(batches, least), schema)
     several = windows.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("value")
     shared = staged(windows.join(several, "value"), "windows")
     side = lambda name: F.struct(F.lit(name).alias("side"), F.col(name).alias("context"))
     sided = shared.select("*", F.explode(F.array(side("before"), side("after"))).alias("side")).where("side.context is not null")
-    sided = sided.select(F.xxhash64("value", "side.side", "side.context").alias("key"), "doc_id", "at", "low", "high", "function")
-    first = sided.groupBy("key").agg(F.min(F.struct("doc_id", "at", "low", "high")).alias("first"))
+    sided = sided.select(F.xxhash64("value", "side.side", "side.context").alias("key"), "doc_id", "text_key", "at", "low", "high")
+    first = sided.groupBy("key").agg(F.min(F.struct("doc_id", "text_key", "at", "low", "high")).alias("first"))
     pairs = sided.join(first, "key").where(F.col("doc_id") > F.col("first.doc_id"))
     reach = lambda own, other: F.least(F.abs(F.col(own) - F.col("at")), F.abs(F.col(f"first.{other}") - F.col("first.at")))
-    pairs = pairs.select(
-        "doc_id",
-        F.col("first.doc_id").alias("other_id"),
-        "function",
-        (F.col("at") - reach("low", "low")).alias("low"),
-        (F.col("at") + reach("high", "high")).alias("high"),
-    )
-    pairs = pairs.groupBy("doc_id", "other_id", "function", "low").agg(F.max("high").alias("high"))
-    packs = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = pairs.groupBy(F.pmod(F.xxhash64("doc_id", "other_id"), F.lit(packs))).applyInArrow(
-        lambda table: _agreed(table, least), "doc_id long, other_id long, first_word long, n_words long"
-    )
+    pairs = pairs.where(reach("low", "low") + reach("high", "high") + GAP >= least)
+    shift = (F.round((F.col("first.at") - F.col("at")) / (GAP / 2)) * (GAP // 2)).cast("int")
+    ends = ["doc_id", "text_key", F.col("first.doc_id").alias("other_id"), F.col("first.text_key").alias("other_key")]
+    pairs = staged(pairs.groupBy(*ends).agg(F.collect_set(shift).alias("shifts")), "passage-pairs")
+    asked = pairs.select("doc_id", "text_key").union(pairs.select("other_id", "other_key")).distinct()
+    words = rows.mapInArrow(_coded, "doc_id long, text_key long, words binary").join(asked, ["doc_id", "text_key"], "left_semi")
+    words = staged(words.dropDuplicates(["doc_id", "text_key"]), "passage-words")
+    others = words.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), F.col("words").alias("other_words"))
+    both = pairs.join(words, ["doc_id", "text_key"]).join(others, ["other_id", "other_key"]).select("doc_id", "other_id", "shifts", "words", "other_words")
+    found = both.mapInArrow(lambda batches: _compared(batches, least), "doc_id long, other_id long, first_word long, n_words long").distinct()
     return found.withColumn("other_id", F.when(F.col("other_id") != NO_ID, F.col("other_id")))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
+        doc_ids, text_keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
         for first, words, starts in hashed_words(batch["text"]):
             shingles, bounds = shingled(words, starts)
             if len(shingles) < least:
                 continue
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            for k, draw in enumerate(_DRAWS):
+            for draw in _DRAWS:
                 value = mix(shingles * draw)
                 at = lowest_somewhere(value, bounds[1:][owner], least)
                 low, high = window_bounds(value[at].tolist(), at.tolist(), owner[at].tolist(), bounds.tolist())
@@ -88,12 +89,12 @@ def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
                 columns = {
                     "value": value[at].view(np.int64),
                     "doc_id": doc_ids[first + owner[at]],
+                    "text_key": text_keys[first + owner[at]],
                     "at": (at - begin).astype(np.int32),
                     "low": (np.array(low, np.int64) - begin).astype(np.int32),
                     "high": (np.array(high, np.int64) - begin).astype(np.int32),
                     "before": pa.array(_context(shingles, left), mask=left < begin),
                     "after": pa.array(_context(shingles, at), mask=right > end),
-                    "function": np.full(len(at), k, np.int32),
                 }
                 yield pa.record_batch(columns)
 
@@ -144,23 +145,71 @@ def window_bounds(value: list[int], at: list[int], owner: list[int], bounds: lis
     return low, high
 
 
-def _agreed(table: pa.Table, least: int) -> pa.Table:
-    """Stretches of each pair of documents on which enough hash functions agree."""
-    doc, other, function, low, high = (table[name].to_numpy() for name in ("doc_id", "other_id", "function", "low", "high"))
-    order, cuts = runs(doc, other)
-    out = []
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        rows = order[i:j]
-        start = low[rows].min()
-        covered = np.zeros((FUNCTIONS, high[rows].max() - start + 3), bool)
-        for k in rows:
-            covered[function[k], low[k] - start + 1 : high[k] - start + 2] = True
-        edges = np.flatnonzero(np.diff((covered.sum(axis=0) >= AGREE).astype(np.int8)))
-        for a, b in zip(edges[::2], edges[1::2]):
-            if b - a >= least:
-                out.append((doc[rows[0]], other[rows[0]], a + start, b - a + SHINGLE - 1))
-    columns = np.array(out, np.int64).reshape(-1, 4)
-    return pa.table({name: columns[:, k] for k, name in enumerate(("doc_id", "other_id", "first_word", "n_words"))})
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as two bytes for each word. Runs of five such codes tell shingles apart but for one in 65,536."""
+    for batch in batches:
+        for first, words, starts in hashed_words(batch["text"]):
+            codes = (words >> np.uint64(48)).astype(np.uint16)
+            part = batch.slice(first, len(starts) - 1)
+            coded = pa.array([codes[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:])], pa.binary())
+            yield pa.record_batch({"doc_id": part["doc_id"], "text_key": part["text_key"], "words": coded})
+
+
+def _compared(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    def shingles(words: pa.Scalar) -> np.ndarray:
+        codes = np.frombuffer(words.as_py(), np.uint16).astype(np.uint64)
+        return shingled(codes, np.array([0, len(codes)]))[0]
+
+    for batch in batches:
+        out = []
+        for doc, other, shifts, own, others in zip(*(batch[name] for name in ("doc_id", "other_id", "shifts", "words", "other_words"))):
+            found = shared_stretches(shingles(own), shingles(others), shifts.as_py(), least)
+            out += [(doc.as_py(), other.as_py(), low, high - low + SHINGLE - 1) for low, high in found]
+        columns = np.array(out, np.int64).reshape(-1, 4)
+        yield pa.record_batch({name: columns[:, k] for k, name in enumerate(("doc_id", "other_id", "first_word", "n_words"))})
+
+
+def shared_stretches(own: np.ndarray, other: np.ndarray, shifts: list[int], least: int) -> list[tuple[int, int]]:
+    """Start and end of the stretches of ``own``, at least ``least`` shingles long, that are alike in ``other`` about one of ``shifts`` further on."""
+    covered = np.zeros(len(own) + 2, bool)
+    _, number = np.unique(np.concatenate([own, other]), return_inverse=True)
+    room, margin = len(other) + 4 * GAP + 4, 2 * GAP + 2
+    places = np.sort(number[len(own) :] * room + np.arange(len(other)) + margin)
+    padded = np.concatenate([[-room], places, [places[-1] + room]])
+    for shift in sorted(shifts, key=abs):
+        if covered[1 + max(0, -shift) : 1 + max(0, min(len(own), len(other) - shift))].all():
+            continue
+        wanted = number[: len(own)] * room + np.clip(np.arange(len(own)) + shift, -GAP - 1, len(other) + GAP) + margin
+        after = np.searchsorted(places, wanted) + 1
+        nearest = np.where(padded[after] - wanted < wanted - padded[after - 1], padded[after], padded[after - 1])
+        at = np.flatnonzero(np.abs(nearest - wanted) <= GAP)
+        for low, high in _alike(at, nearest[at] % room, least):
+            covered[low + 1 : high + 1] = True
+    edges = np.flatnonzero(np.diff(covered.astype(np.int8)))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def _alike(at: np.ndarray, to: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Longest stretches from left to right in which the shingles ``at`` equal those ``to`` in the other text, with a similarity of at least 0.8.
+
+    That is so where four times the shingles that differ on either side are no more than the shared ones.
+    """
+    if len(at) < 4 * least // 5:
+        return
+    skipped, moved = np.diff(at) - 1, np.abs(np.diff(to) - 1)
+    cut = np.flatnonzero(skipped + moved)
+    starts, ends = np.append(0, cut + 1), np.append(cut, len(at) - 1)
+    apart = np.where(np.maximum(skipped, moved)[cut] > GAP, len(at), (skipped + moved)[cut])
+    cost = np.append(0, np.cumsum(4 * apart))
+    before, reached = starts - cost, ends + 1 - cost
+    k = 0
+    while k < len(starts):
+        last = k + int(np.flatnonzero(reached[k:] >= before[k])[-1])
+        low, high = int(at[starts[k]]), int(at[ends[last]]) + 1
+        if high - low >= least:
+            yield low, high
+            k = last
+        k += 1
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,3 +116,13 @@ def test_shared_passages_are_found_and_others_are_not(spark):
     for r in found:
         assert r.other_id < r.doc_id and r.first_word <= at[r.doc_id] + 2 and r.first_word + r.n_words >= at[r.doc_id] + 58
     assert repeated_passages(table.where("false")).count() == 0
+
+
+def test_shared_lines_shorter_than_a_passage_are_not_reported(spark):
+    rng = random.Random(11)
+    rows = []
+    for k in range(60):
+        line = words(rng, 30 + k % 16)
+        for i in (2 * k, 2 * k + 1):
+            rows.append((i, " ".join(words(rng, 90) + line + words(rng, 90))))
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
