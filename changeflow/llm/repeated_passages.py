@@ -4,7 +4,8 @@ Every run of words has a min-hash: its five-word shingle with the lowest hash. A
 runs of a document with the same one form a compact window: the places around that
 shingle up to the next lower hash on either side, which are its parent's bounds in the Cartesian tree of
 the hashes. A few windows thus stand for all runs of at least the wanted length.
-Windows of two documents with one shingle and one exact context on a side of it are joined.
+Windows of two documents with one shingle are joined. Where more than two windows have it, each is also
+joined with those that go on alike, for a few words or for many, on one side of it.
 That only proposes places: the words of both documents are then compared around them,
 and a passage counts if it is long enough and its shingles are alike.
 """
@@ -23,7 +24,7 @@ from changeflow.llm.staging import staged
 
 #: Hash functions; one that has the same lowest shingle in both documents is enough to compare them.
 FUNCTIONS = 4
-#: Shingles of the exact context (20 words).
+#: Shingles of the longer exact context (20 words). The shorter one is the next shingle (10 words with the window's own).
 CONTEXT = 16
 #: Shingles that may differ in a row inside a passage, and how far words may have moved by insertions.
 GAP = 16
@@ -37,8 +38,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Passages of at least ``least_words`` words that a document shares with one of a smaller id.
 
     Returns ``doc_id``, ``other_id``, ``first_word`` and ``n_words`` (white space separates
-    words; case does not count). Every document is compared with the first one that holds the
-    same words around a window's shingle, so a passage in thousands of documents gives
+    words; case does not count). Every document is compared with the first one that holds a
+    window's shingle, and with the first ones that also hold the words around it, so a passage in thousands of documents gives
     each of them one link and no pairs among them. Passages repeated inside one
     document, or between rows with one id, are not reported. A null id counts as
     the smallest; null, empty and shorter texts share nothing.
@@ -49,13 +50,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("string").alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))  # tells rows with one id apart
     least = least_words - SHINGLE + 1
-    schema = "value long, doc_id long, text_key long, at int, low int, high int, before int, after int"
+    schema = "value long, doc_id long, text_key long, at int, low int, high int, before int, after int, near_before int, near_after int"
     windows = rows.mapInArrow(lambda batches: _windows(batches, least), schema)
-    several = windows.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("value")
+    several = windows.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").select("value", "n")
     shared = staged(windows.join(several, "value"), "windows")
-    side = lambda name: F.struct(F.lit(name).alias("side"), F.col(name).alias("context"))
-    sided = shared.select("*", F.explode(F.array(side("before"), side("after"))).alias("side")).where("side.context is not null")
-    sided = sided.select(F.xxhash64("value", "side.side", "side.context").alias("key"), "doc_id", "text_key", "at", "low", "high")
+    side = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64("value", F.lit(name), name))
+    around = F.array(F.col("value"), *map(side, ("before", "after", "near_before", "near_after")))
+    keys = F.when(F.col("n") > 2, F.array_compact(around)).otherwise(F.array("value"))
+    sided = shared.select(F.explode(keys).alias("key"), "doc_id", "text_key", "at", "low", "high")
     first = sided.groupBy("key").agg(F.min(F.struct("doc_id", "text_key", "at", "low", "high")).alias("first"))
     pairs = sided.join(first, "key").where(F.col("doc_id") > F.col("first.doc_id"))
     reach = lambda own, other: F.least(F.abs(F.col(own) - F.col("at")), F.abs(F.col(f"first.{other}") - F.col("first.at")))
@@ -95,6 +97,8 @@ def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
                     "high": (np.array(high, np.int64) - begin).astype(np.int32),
                     "before": pa.array(_context(shingles, left), mask=left < begin),
                     "after": pa.array(_context(shingles, at), mask=right > end),
+                    "near_before": pa.array(_next(shingles, at - SHINGLE), mask=at - SHINGLE < begin),
+                    "near_after": pa.array(_next(shingles, at + SHINGLE), mask=at + SHINGLE >= end),
                 }
                 yield pa.record_batch(columns)
 
@@ -106,6 +110,10 @@ def _context(shingles: np.ndarray, start: np.ndarray) -> np.ndarray:
     return (mix(total) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _next(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (shingles[np.clip(at, 0, len(shingles) - 1)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _sliding(x: np.ndarray, width: int, best) -> np.ndarray:
     """``best`` of each run of ``width`` values, by doubling."""
     done = 1

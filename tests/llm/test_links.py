@@ -126,3 +126,16 @@ def test_shared_lines_shorter_than_a_passage_are_not_reported(spark):
         for i in (2 * k, 2 * k + 1):
             rows.append((i, " ".join(words(rng, 90) + line + words(rng, 90))))
     assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_short_passages_with_a_changed_word_are_found(spark):
+    rng = random.Random(12)
+    rows, n = [], 150
+    for k in range(n):
+        passage = words(rng, 52 + k % 19)
+        changed = [*passage[: len(passage) // 2], "changed", *passage[len(passage) // 2 + 1 :]]
+        rows += [(2 * k, " ".join(words(rng, 90) + passage + words(rng, 90))), (2 * k + 1, " ".join(words(rng, 70) + changed + words(rng, 90)))]
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found) >= 0.98 * n
+    for k, r in found.items():
+        assert r.other_id == k - 1 and (r.first_word, r.n_words) == (70, 52 + k // 2 % 19)
