@@ -56,8 +56,9 @@ def similar_texts(
     )
     distinct = staged(distinct, "texts")
     met = components(_met(distinct, threshold, recall, bucket_rows))
-    asked = distinct.join(met, "node").select("node", "component", "copies", "text_key", F.col("first_id").alias("doc_id"))
-    texts = asked.join(rows, ["text_key", "doc_id"]).dropDuplicates(["node"]).select("node", "component", "copies", "text")
+    asked = distinct.join(met, "node").select("node", "component", "copies", "text_key", F.col("first_id").alias("first_id"))
+    same_row = (asked["text_key"] == rows["text_key"]) & asked["first_id"].eqNullSafe(rows["doc_id"])
+    texts = asked.join(rows, same_row).dropDuplicates(["node"]).select("node", "component", "copies", "text")
     found = staged(
         tiled(texts, ["component"], "node", block_rows).groupBy("pack").applyInArrow(lambda table: _compare(table, threshold), "node long, n_links long, root long"),
         "text-links",

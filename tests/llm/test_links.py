@@ -99,6 +99,12 @@ def test_texts_with_repeated_ids_and_none(spark):
     assert similar_texts(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_similar_texts_without_ids_are_linked(spark):
+    base = " ".join(words(random.Random(2), 100))
+    table = spark.createDataFrame([(None, base), (None, base + " more"), (3, "other")], "doc_id long, text string")
+    assert sorted(r.n_links for r in similar_texts(table).collect()) == [0, 1, 1]
+
+
 def test_shared_passages_are_found_and_others_are_not(spark):
     rng = random.Random(8)
     passage, line = words(rng, 60), words(rng, 12)
