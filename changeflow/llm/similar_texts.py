@@ -37,8 +37,9 @@ def similar_texts(
     """Class and number of links of every text; texts link if their similarity is at least ``threshold``.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
-    ``class_id`` (the smallest id that links lead to, its own included), and
-    ``text_key``, which is equal for equal texts. Texts without words (null, empty
+    ``class_id`` (the smallest id that links lead to, its own included),
+    ``text_key``, which is equal for equal texts, and ``class_key``, the smallest ``text_key`` of the class, which
+    tells classes apart where ids are repeated or null (null for texts without words). Texts without words (null, empty
     or white space) link with nothing. A text of fewer than five words has one shingle of
     all its words. Repeated ids are rows of their own.
 
@@ -69,12 +70,12 @@ def similar_texts(
         .join(joined, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    smallest = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    known = known.join(smallest, "component").select("text_key", "class_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    smallest = known.groupBy("component").agg(F.min("first_id").alias("class_id"), F.min("text_key").alias("class_key"))
+    known = known.join(smallest, "component").select("text_key", "class_id", "class_key", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return (
         sketches.select("doc_id", "text_key")
         .join(known, "text_key", "left")
-        .select("doc_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"), "text_key")
+        .select("doc_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"), "text_key", "class_key")
     )
 
 
@@ -188,4 +189,4 @@ def links_of(sets: list[np.ndarray], copies: np.ndarray, left: np.ndarray, right
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every row of ``documents``."""
-    return similar_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    return similar_texts(spark.read.parquet(f"{folder}/documents.parquet")).drop("class_key")

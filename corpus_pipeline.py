@@ -26,15 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates, that with the smallest id. Texts without words all stay, as do rows without an id.
+    """One row of each class of near duplicates, that with the smallest id; rows without an id come last. Texts without words all stay.
 
     Of rows that repeat both id and text, one stays.
     """
-    classes = similar_texts(docs)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id", "text_key").distinct()
+    classes = similar_texts(docs).where("class_key is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    chosen = classes.groupBy("class_key").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text_key"))
     rows = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit(""))))
-    kept = rows.join(others.withColumnRenamed("text_key", "_key"), ["doc_id", "_key"], "left_anti")
-    return kept.drop("_key").select(*docs.columns)
+    kept = rows.join(chosen, (F.col("_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_key"])
+    wordless = docs.where(F.translate(F.coalesce("text", F.lit("")), " \t\n\r\f\v", "") == "")
+    return kept.select(*docs.columns).union(wordless)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_fingerprints_of_edited_texts(spark):
     assert compared_with_edits(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    rng = random.Random(10)
+    one, two, three = (" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(100)) for _ in range(3))
+    rows = [(1, one), (1, one), (1, one + " more"), (2, one), (1, two), (None, three), (None, three), (None, three + " more"), (4, ""), (4, ""), (None, None)]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t or "")) for k, t in rows], DOCS)
+    kept = [(r.doc_id, (r.text or "")[:500]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one[:500]), (1, two[:500]), (None, three[:500]), (4, ""), (4, ""), (None, "")], key=str)
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     rows, labels = toxic_corpus(600)
     rng = random.Random(9)
