@@ -21,25 +21,57 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.shingles import mix
 from changeflow.llm.staging import staged
 
 #: Bytes of an n-gram, and of the shorter one it falls back to.
 ORDER, SHORT = 7, 3
 DISCOUNT = 0.75
-#: Entries of the table of log ratios, four bytes each: what a task holds doesn't grow with the corpus.
-#: A prime number, so that n-grams spread over them by their remainders.
-BUCKETS = 4_194_301
 #: Words of the passages whose highest mean counts, besides the whole text.
 PASSAGES = (1, 2, 12)
 #: Bytes of text handled at once, and n-grams gathered before a task passes them on.
 SLICE, GATHERED = 1_000_000, 3_000_000
 
+#: Marks a free slot; no n-gram has this key.
+FREE = np.int64(-(2**63))
+
 _WHITE = np.isin(np.arange(256), list(b" \t\n\r\f\v.,;:!?\"'()[]|*#&$%"))
 
 
+class Ratios:
+    """Log ratios (toxic over ordinary) by exact n-gram.
+
+    An n-gram that no labelled text has falls back to the counts that both classes share, so its ratio is zero. The
+    n-grams lie in a hash table with twice as many slots; what finds its slot taken goes to the next free one.
+    """
+
+    def __init__(self, gram: np.ndarray, ratio: np.ndarray):
+        self.keys, self.values = np.full(2 * len(gram) + 1, FREE), np.zeros(2 * len(gram) + 1, np.float32)
+        slot = self._slot(gram)
+        while len(gram):
+            free = self.keys[slot] == FREE
+            self.keys[slot[free]] = gram[free]
+            placed = self.keys[slot] == gram
+            self.values[slot[placed]] = ratio[placed]
+            gram, ratio, slot = gram[~placed], ratio[~placed], (slot[~placed] + 1) % len(self.keys)
+
+    def _slot(self, gram: np.ndarray) -> np.ndarray:
+        return (mix(gram.astype(np.uint64)) % np.uint64(len(self.keys))).astype(np.int64)
+
+    def of(self, gram: np.ndarray) -> np.ndarray:
+        out, at, slot = np.zeros(len(gram), np.float32), np.arange(len(gram)), self._slot(gram)
+        while len(at):
+            there = self.keys[slot]
+            hit = there == gram[at]
+            out[at[hit]] = self.values[slot[hit]]
+            further = ~hit & (there != FREE)
+            at, slot = at[further], (slot[further] + 1) % len(self.keys)
+        return out
+
+
 @dataclass
 class ToxicityModel:
-    """Log ratios of n-grams (toxic over ordinary, by bucket) and the weights of a text's features."""
+    """Log ratios of n-grams (:class:`Ratios`) and the weights of a text's features."""
 
     ratios: Broadcast
     weights: list[float]
@@ -71,10 +103,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_
     with_class = rows.join(F.broadcast(sample), "doc_id", "left")  # at most 2 * most_labelled rows
     counts = with_class.select("text", "toxic").mapInArrow(_count, "gram long, toxic long, ordinary long")
     grams = staged(counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
-    found = _ratios(grams).toPandas()  # at most BUCKETS rows
-    table = np.zeros(BUCKETS, np.float32)
-    table[found["bucket"]] = found["ratio"]
-    ratios = spark.sparkContext.broadcast(table)
+    known = _ratios(grams).toPandas()  # as many rows as the labelled sample has n-grams
+    ratios = spark.sparkContext.broadcast(Ratios(known["gram"].to_numpy(np.int64), known["ratio"].to_numpy(np.float32)))
     check = labelled_sample(labels, [1], most_labelled // 4)
     seen = rows.join(F.broadcast(check), "doc_id").select("doc_id", "text", "toxic")
     known = seen.mapInArrow(lambda batches: _features(batches, ratios), "doc_id long, toxic int, features array<double>").toPandas()  # as many rows as the sample has
@@ -82,7 +112,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_
 
 
 def _ratios(grams: DataFrame) -> DataFrame:
-    """``bucket`` and ``ratio``: the log of an n-gram's chance in toxic over that in ordinary text."""
+    """``gram`` and ``ratio``, the log of its chance in toxic over that in ordinary text, for all n-grams of labelled texts."""
     grams = grams.withColumn("context", F.shiftright("gram", 8)).withColumn("short", F.col("gram").bitwiseAND((1 << 8 * SHORT) - 1))
     shared = grams.groupBy("short").agg(F.count(F.lit(1)).alias("before"))  # in how many longer n-grams it ends
     after = shared.groupBy(F.shiftright("short", 8).alias("start")).agg(F.sum("before").alias("all"), F.count(F.lit(1)).alias("kinds"))
@@ -97,11 +127,7 @@ def _ratios(grams: DataFrame) -> DataFrame:
         spare = (DISCOUNT * F.col(f"{c}_kinds") + 1) * F.col("shared")  # one more for what no text of the class has
         return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + spare) / (F.col(f"{c}_total") + 1)
 
-    ratio = F.log(chance("toxic") / chance("ordinary"))
-    weight = F.col("toxic") + F.col("ordinary")
-    bucket = (F.col("gram") % BUCKETS).cast("int")
-    buckets = known.groupBy(bucket.alias("bucket")).agg((F.sum(ratio * weight) / F.sum(weight)).cast("float").alias("ratio"))
-    return buckets.where(F.abs("ratio") > 0.05)
+    return known.select("gram", F.log(chance("toxic") / chance("ordinary")).cast("float").alias("ratio"))
 
 
 def fit_logistic(features: np.ndarray, label: np.ndarray, rounds: int = 50, penalty: float = 0.1) -> list[float]:
@@ -165,10 +191,6 @@ def byte_grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         first = last
 
 
-def bucket_of(gram: np.ndarray) -> np.ndarray:
-    return gram % BUCKETS
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of n-grams in toxic and in ordinary texts; those of other texts are listed with zeros."""
     held: list[np.ndarray] = []
@@ -197,12 +219,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(summed())
 
 
-def text_features(texts: pa.Array, ratios: np.ndarray) -> Iterator[np.ndarray]:
+def text_features(texts: pa.Array, ratios: Ratios) -> Iterator[np.ndarray]:
     """Mean log ratio per word of each text, and the highest mean over passages of a few words."""
     for _, n, gram, owner, starts in byte_grams(texts):
         out = np.zeros((n, len(PASSAGES) + 1))
         if len(starts):
-            word = np.add.reduceat(ratios[bucket_of(gram)].astype(np.float64), starts)
+            word = np.add.reduceat(ratios.of(gram).astype(np.float64), starts)
             text = owner[starts]
             bounds = np.searchsorted(text, np.arange(n + 1))
             full = np.diff(bounds) > 0

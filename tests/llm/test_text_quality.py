@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ import corpus_pipeline
 from changeflow.llm.fingerprints import compared_with_edits
 from changeflow.llm.mixture import mix_sources, mixing_weights
 from changeflow.llm.personal_data import agreed, find_personal_data, personal_spans, redact
-from changeflow.llm.toxicity import fold, score_toxicity, train_toxicity
+from changeflow.llm.toxicity import byte_grams, fold, score_toxicity, train_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,6 +49,16 @@ def test_held_out_toxic_texts_are_recognised(spark):
     assert scores[-1] == scores[-2] < 0.5 and scores[-4] < 0.5 < scores[-3]
 
 
+def test_ratios_belong_to_exact_ngrams(spark):
+    rows = [(k, "gronk river" if k % 2 else "stone river") for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ratios = train_toxicity(docs, spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")).ratios.value
+    ratio = lambda word: ratios.of(next(byte_grams(pa.array([word])))[2])
+    assert ratio("gronk")[4] > 1 and ratio("stone")[4] < -1 and abs(ratio("river")[4]) < 0.1
+    same_remainder = next(byte_grams(pa.array(["gronk"])))[2][4:5] + 4_194_301 * 1000
+    assert ratios.of(same_remainder)[0] == 0
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
