@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Places of a fingerprint.
-PLACES = 16
+#: Places of a fingerprint. The standard error of a likeness is at most 1/16.
+PLACES = 64
 LAST_ID = 2**63 - 1
 
 

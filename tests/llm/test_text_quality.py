@@ -147,6 +147,19 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(kept, key=str) == sorted([(1, one[:500]), (1, two[:500]), (None, three[:500]), (4, ""), (4, ""), (None, "")], key=str)
 
 
+def test_fingerprints_are_close_for_each_text(spark):
+    rng = random.Random(13)
+    texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(100)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    off = []
+    for r in compared_with_edits(docs).collect():
+        text, after = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
+        quarter = len(text) // 4
+        one, other = set(text.split()), set((text[: len(text) - quarter] + after[:quarter]).split())
+        off.append(r.near_edited - len(one & other) / len(one | other))
+    assert np.sqrt(np.mean(np.square(off))) < 0.08 and np.abs(off).max() < 0.3
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     rows, labels = toxic_corpus(600)
     rng = random.Random(9)
