@@ -30,6 +30,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# Ten digits as in (212) 555-0100 or 212.555.0100.
+_LOCAL_PHONE = re.compile(r"(?<![0-9.+(-])(?:\(([0-9]{3})\)[\x20.-]?|([0-9]{3})\.)([0-9]{3})[\x20.-][0-9]{4}(?![0-9]|[.-][0-9])")
 _VALUE = re.compile(r"[=:][ \t]?[\"']?([A-Za-z0-9+/_-]{16,})")
 _DIGIT = re.compile(r"[0-9]")
 
@@ -73,6 +75,9 @@ def candidates(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, i
             elif 9 <= len(digits) <= 19:
                 known = 1 if len(digits) >= 15 and digits.startswith(CARD_PREFIXES) else 0
                 weak.append((1, *m.span(), (-1, known, _context(text, m.start(), PERSONAL_WORDS), _variety(digits, 4))))
+        for m in _LOCAL_PHONE.finditer(text):
+            valid = 1 if min(m[1] or m[2], m[3]) >= "200" else -1  # area and exchange codes don't start with 0 or 1
+            weak.append((1, *m.span(), (valid, 0, _context(text, m.start(), PERSONAL_WORDS), _variety(m[0], 4))))
         sure += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
     if "=" in text or ":" in text:
         for m in _VALUE.finditer(text):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from changeflow.llm.fingerprints import compared_with_edits
 from changeflow.llm.mixture import mix_sources, mixing_weights
-from changeflow.llm.personal_data import agreed, find_personal_data, personal_spans, redact
+from changeflow.llm.personal_data import agreed, candidates, find_personal_data, personal_spans, redact
 from changeflow.llm.toxicity import byte_grams, fold, score_toxicity, train_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -91,6 +91,16 @@ def test_labelers_that_agree_are_trusted():
     assert agreed([], np.array([])) == {}
 
 
+def test_local_phone_numbers_are_voted_on():
+    texts = ["call (212) 555-0100 now", "phone: 212.555.0100", "order 123456789012", "part 000000000000"]
+    found = [candidates(t)[1] for t in texts]
+    assert [t[w[0][1] : w[0][2]] for t, w in zip(texts, found)] == ["(212) 555-0100", "212.555.0100", "123456789012", "000000000000"]
+    patterns = list(dict.fromkeys((w[0][0], w[0][3]) for w in found))
+    chances = agreed(patterns, np.full(len(patterns), 100.0))
+    assert [len(personal_spans(t, chances)) for t in texts] == [1, 1, 0, 0]
+    assert candidates("version 1.212.555.0100 or 212.555.0100.7")[1] == []
+
+
 def test_personal_data_is_found_and_redacted(spark):
     key = "0b96a8c8d79c4a5085c9"
     rows = [(1, f'write to ann@example.com, password = "{key}" now'), (2, None), (3, ""), (4, "call +1 (555) 555-0100"), (5, "order number: aaaaaaaaaaaaaaaaaaaaaaaa")]
