@@ -10,15 +10,26 @@ in another order, until the source's budget of tokens is used up.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.staging import staged
+from changeflow.llm.tokens import encoder, tokenizer_file
 
-def n_words(text: str) -> Column:
-    """Words of a text as white space plus one, a cheap count that stands for its tokens."""
-    value = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    return (F.length(value) - F.length(F.translate(value, " \n\t\r", "")) + 1).cast("long")
+
+def token_counts(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """``source``, ``draw`` and ``tokens`` for each row with ``source``, ``draw`` and ``text``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = encoder(tokenizer)
+        for batch in batches:
+            tokens = [max(1, len(ids_of.encode(text.as_py() or "")) // 4) for text in batch["text"]]  # an empty text counts as one
+            yield pa.record_batch({"source": batch["source"], "draw": batch["draw"], "tokens": pa.array(tokens, pa.int64())})
+
+    return staged(rows.mapInArrow(count, "source string, draw long, tokens long"), "token-counts")
 
 
 def mixing_weights(tokens: dict, entropy: float, most_passes: float) -> tuple[dict, float]:
@@ -68,14 +79,15 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", ent
     Only sums per source and per block are gathered; the number of blocks grows with the data.
     """
     source_of = F.coalesce(F.col(source).cast("string"), F.lit("\0"))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), source_of.alias("source"), n_words(text).alias("tokens"), F.xxhash64(source_of, text).alias("draw"))
-    tokens = {r["source"]: r["tokens"] for r in rows.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), source_of.alias("source"), F.xxhash64(source_of, text).alias("draw"))
+    counts = token_counts(docs.select(source_of.alias("source"), F.xxhash64(source_of, text).alias("draw"), F.col(text).cast("string").alias("text")), tokenizer_file("byte_bpe_50k.json"))
+    tokens = {r["source"]: r["tokens"] for r in counts.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
     weights, _ = mixing_weights(tokens, entropy, most_passes)
     scale = max((tokens[k] / w for k, w in weights.items()), default=1.0)
     plan = [(k, math.ceil(n / block_tokens), max(n, round(weights[k] * scale))) for k, n in tokens.items()]
     budgets = docs.sparkSession.createDataFrame(plan, "source string, blocks long, budget long")  # one row for each source
-    rows = rows.join(F.broadcast(budgets), "source").withColumn("block", F.pmod(F.xxhash64("draw", F.lit(seed)), F.col("blocks")))
-    sizes = rows.groupBy("source", "blocks", "budget", "block").agg(F.sum("tokens").alias("size"))
+    rows, counts = (table.join(F.broadcast(budgets), "source").withColumn("block", F.pmod(F.xxhash64("draw", F.lit(seed)), F.col("blocks"))) for table in (rows, counts))
+    sizes = counts.groupBy("source", "blocks", "budget", "block").agg(F.sum("tokens").alias("size"))
     whole = Window.partitionBy("source")
     sizes = sizes.withColumn("passes", F.ceil(F.col("budget") / F.sum("size").over(whole)))
     turns = sizes.select("*", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("mix_pass"))

@@ -127,6 +127,14 @@ def test_mixture_meets_its_weights_and_keeps_all(spark):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_texts_without_spaces_count_by_their_tokens(spark):
+    rng = random.Random(14)
+    chinese = lambda: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40))
+    rows = [(k, chinese() if k % 2 else " ".join(prose(rng, 20)), "", "zh" if k % 2 else "en", 0) for k in range(1000)]
+    mixed = mix_sources(spark.createDataFrame(rows, DOCS), entropy=1.0, most_passes=2.5, block_tokens=500)
+    assert mixed.where("source = 'zh'").count() < 550
+
+
 def test_fingerprints_of_edited_texts(spark):
     rng = random.Random(7)
     texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(rng.choice([40, 200]))) for _ in range(80)] + ["", None, "é", "a b"]
