@@ -103,12 +103,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_
     with_class = rows.join(F.broadcast(sample), "doc_id", "left")  # at most 2 * most_labelled rows
     counts = with_class.select("text", "toxic").mapInArrow(_count, "gram long, toxic long, ordinary long")
     grams = staged(counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
-    known = _ratios(grams).toPandas()  # as many rows as the labelled sample has n-grams
-    ratios = spark.sparkContext.broadcast(Ratios(known["gram"].to_numpy(np.int64), known["ratio"].to_numpy(np.float32)))
+    known = _ratios(grams).toArrow()  # as many rows as the labelled sample has n-grams
+    ratios = spark.sparkContext.broadcast(Ratios(known["gram"].to_numpy(), known["ratio"].to_numpy()))
     check = labelled_sample(labels, [1], most_labelled // 4)
     seen = rows.join(F.broadcast(check), "doc_id").select("doc_id", "text", "toxic")
-    known = seen.mapInArrow(lambda batches: _features(batches, ratios), "doc_id long, toxic int, features array<double>").toPandas()  # as many rows as the sample has
-    return ToxicityModel(ratios, fit_logistic(np.array(known["features"].tolist()).reshape(-1, len(PASSAGES) + 1), known["toxic"].to_numpy()))
+    known = seen.mapInArrow(lambda batches: _features(batches, ratios), "doc_id long, toxic int, features array<double>").toArrow()  # as many rows as the sample has
+    return ToxicityModel(ratios, fit_logistic(known["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(PASSAGES) + 1), known["toxic"].to_numpy()))
 
 
 def _ratios(grams: DataFrame) -> DataFrame:
