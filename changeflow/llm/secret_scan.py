@@ -49,7 +49,7 @@ ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z"),  # UUIDs
     re.compile(r"(?i).*(example|placeholder|changeme|your[_-]|xxxx|abcdefgh|01234567)"),
 )
-ALLOWED_BEFORE = re.compile(r"(?i)(https?://\S*|\b(sha-?[0-9]+|md5|crc|checksum|digest|commit|integrity|etag|uuid|isbn)\b\W{0,3})\Z")
+ALLOWED_BEFORE = re.compile(r"(?i)(https?:\S*|\b(sha-?[0-9]+|md5|crc|checksum|digest|commit|integrity|etag|uuid|isbn)\b\W{0,3})\Z")
 #: Characters before a candidate that :data:`ALLOWED_BEFORE` looks at.
 BEFORE = 200
 
@@ -75,13 +75,13 @@ def random_stretches(run: str, window: int, least: float) -> Iterator[tuple[int,
     counts: dict[str, int] = {}
     total, start, end = 0.0, -1, -1
     for k, ch in enumerate(run):
-        c = counts.get(ch, 0)
-        counts[ch] = c + 1
-        total += term[c + 1] - term[c]
         if k >= window:
             c = counts[run[k - window]]
             counts[run[k - window]] = c - 1
             total += term[c - 1] - term[c]
+        c = counts.get(ch, 0)
+        counts[ch] = c + 1
+        total += term[c + 1] - term[c]
         if k >= window - 1 and total <= most:
             if start >= 0 and k - window + 1 > end:
                 yield start, end
@@ -148,10 +148,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all ``documents``: counts and a checksum of the known forms, and all spans."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     known = F.filter("secrets", lambda s: s["kind"].isin(*KINDS))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(written(known).cast("binary"), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
