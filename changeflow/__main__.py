@@ -18,6 +18,7 @@ settings such as ``user=...`` to its driver.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", help="register: JSON file with one control row per line")
     parser.add_argument("--jdbc", help="refresh: database to read sources from")
     parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE", help="setting of the database's driver")
+    parser.add_argument("--reread-days", type=int, help="refresh: days that rows may be committed after their stamp; polls read them again")
     args = parser.parse_args(argv)
     if args.command in ("disable", "update") and not args.table:
         parser.error(f"{args.command} needs --table")
@@ -63,20 +65,20 @@ def main(argv: list[str] | None = None) -> int:
             ctl.save(stored, control_table(spark, args.store), "adopt")
         else:
             ctl.create_if_absent(stored)
-    control_df = ctl.read(stored)
 
     if args.command in ("register", "disable", "update"):
         if args.command == "register":
             rows = [r.asDict() for r in spark.read.schema(ctl.CONTROL_SCHEMA).json(args.rows).collect()]
-            changed = ctl.register(control_df, ctl.new_rows(spark, rows))
+            edit = lambda control: ctl.register(control, ctl.new_rows(spark, rows))
         elif args.command == "disable":
-            changed = ctl.disable(control_df, args.table)
+            edit = lambda control: ctl.disable(control, args.table)
         else:
-            changed = ctl.update(control_df, F.col("source_table") == args.table, dict(x.split("=", 1) for x in args.set))
-        ctl.save(stored, changed, args.command)
-        ctl.enabled_tables(ctl.read(stored)).show(truncate=False)
+            edit = lambda control: ctl.update(control, F.col("source_table") == args.table, dict(x.split("=", 1) for x in args.set))
+        ctl.enabled_tables(ctl.change(stored, edit, args.command)).show(truncate=False)
         return 0
 
+    control_df = ctl.read(stored)
+
     if args.command == "reconcile":
         if args.apply:
             reconcile.apply(control_df, lake.ingestion_objects()).show(truncate=False)
@@ -90,7 +92,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "transform":
         result = refresh.transform(lake, control_df, args.as_of)
     else:
-        result = refresh.daily_refresh(lake, control_df, _sources(spark, args, control_df), args.as_of)
+        reread = None if args.reread_days is None else dt.timedelta(days=args.reread_days)
+        result = refresh.daily_refresh(lake, control_df, _sources(spark, args, control_df), args.as_of, reread=reread)
     print(f"landed: {result.landed}")
     print(f"left out of silver: {result.excluded}")
     print(f"written: {result.silver + result.gold}")
@@ -101,14 +104,7 @@ def _sources(spark: SparkSession, args: argparse.Namespace, control_df: DataFram
     """The live source tables, from the store's files or a database."""
     if not args.jdbc:
         return lambda name: table(spark, args.store, f"src_{source_table_name(name)}")
-    rows = {r.source_table: r for r in ctl.enabled_settings(control_df)}
-    options = {"preferTimestampNTZ": "true", **dict(x.split("=", 1) for x in args.jdbc_option)}
-
-    def read(name: str) -> DataFrame:
-        row = rows[name]
-        return jdbc.read_table(spark, args.jdbc, f"{row.source_schema}.{name}", row.primary_keys[0], properties=options)
-
-    return read
+    return jdbc.sources(spark, args.jdbc, control_df, dict(x.split("=", 1) for x in args.jdbc_option))
 
 
 if __name__ == "__main__":

@@ -55,8 +55,10 @@ def reconcile_step(lake: Lake, control_df: DataFrame) -> DataFrame:
     return reconcile.apply(control_df, lake.ingestion_objects())
 
 
-def ingest_step(lake: Lake, control_df: DataFrame, sources: Callable[[str], DataFrame], result: RefreshResult) -> None:
-    """Poll each enabled row's source (``sources(source_table)``) into bronze.
+def ingest_step(
+    lake: Lake, control_df: DataFrame, sources: Callable[[str], DataFrame], result: RefreshResult, reread: ingest.Span | None = None
+) -> None:
+    """Poll each enabled row's source (``sources(source_table)``) into the bronze table that the row names.
 
     The polls are independent, so their Spark jobs are submitted from
     parallel threads and share the cluster; the first failure is raised.
@@ -64,7 +66,7 @@ def ingest_step(lake: Lake, control_df: DataFrame, sources: Callable[[str], Data
     rows = ctl.enabled_settings(control_df)
 
     def poll(row):
-        return ingest.poll(lake, row.destination_table, sources(row.source_table), row.driving_column)
+        return ingest.poll(lake, ctl.destination(row), sources(row.source_table), row.driving_column, reread)
 
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(rows)))) as pool:
         polled = list(pool.map(poll, rows))
@@ -76,9 +78,10 @@ def silver_step(lake: Lake, control_df: DataFrame, result: RefreshResult) -> Non
     """Fold every enabled bronze table into ``silver_<destination>``."""
     rows = ctl.enabled_settings(control_df)
     # A table with nothing landed yet has nothing to fold (and no schema).
-    flows = [SilverFlow(lake, settings_from_control(row)) for row in rows if lake.has_bronze(row.destination_table)]
-    result.skipped += [row.destination_table for row in rows if not lake.has_bronze(row.destination_table)]
-    run_all([(flow, raw_stream(lake, flow.settings.destination_table)) for flow in flows])
+    landed = [row for row in rows if lake.has_bronze(ctl.destination(row))]
+    flows = [SilverFlow(lake, settings_from_control(row)) for row in landed]
+    result.skipped += [row.destination_table for row in rows if row not in landed]
+    run_all([(flow, raw_stream(lake, flow.settings.bronze)) for flow in flows])
     for flow in flows:
         result.excluded[flow.settings.destination_table] = flow.excluded()
         result.silver.append(flow.table.name)
@@ -126,11 +129,13 @@ def daily_refresh(
     sources: Callable[[str], DataFrame] | Mapping[str, DataFrame],
     as_of=None,
     days: int = gold.DEFAULT_DAYS,
+    reread: ingest.Span | None = None,
 ) -> RefreshResult:
     """Reconcile, ingest, then transform; the first failure stops the rest.
 
     ``sources`` gives the live source table for a control row's
-    ``source_table`` (a mapping or a function).
+    ``source_table`` (a mapping or a function). ``reread`` is how long after their stamp rows may be
+    committed (see :func:`changeflow.sources.ingest.poll`).
     """
     control_df = control_df.persist()
     ctl.require_valid(control_df)
@@ -138,7 +143,7 @@ def daily_refresh(
     lookup = sources.__getitem__ if isinstance(sources, Mapping) else sources
     result = RefreshResult()
     reconcile_step(lake, control_df)
-    ingest_step(lake, control_df, lookup, result)
+    ingest_step(lake, control_df, lookup, result, reread)
     silver_step(lake, control_df, result)
     gold_step(lake, result, as_of, days)
     return result

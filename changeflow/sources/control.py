@@ -14,7 +14,7 @@ Text compares exactly by code points: names are never trimmed or recased.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from changeflow.sources.lake import SnapshotTable
+from changeflow.sources.lake import ConflictError, SnapshotTable, TableName
 
 REQUIRED_COLUMNS = [
     "source_database",
@@ -140,6 +140,11 @@ def enabled_settings(control: DataFrame) -> list[Row]:
     return enabled_tables(control).collect()
 
 
+def destination(row: Row) -> TableName:
+    """The bronze table that a control row names."""
+    return TableName(row.destination_catalog, row.destination_schema, row.destination_table)
+
+
 # --- validation ---------------------------------------------------------------
 
 
@@ -247,7 +252,7 @@ def update(
     user: str | None = None,
     at=None,
 ) -> DataFrame:
-    """Rows matching ``match`` get ``changes`` and a new stamp; others stay.
+    """Rows matching ``match`` get ``changes`` and a new stamp; others stay. A list may be given as text with commas.
 
     The update is refused (:class:`ControlError`) when it would make an
     enabled row break the rules.
@@ -255,7 +260,8 @@ def update(
     control = conform(control)
     hit = F.coalesce(match, F.lit(False))
     types = dict(control.dtypes)
-    assigned = {c: F.when(hit, F.lit(v).cast(types[c])).otherwise(F.col(c)) for c, v in changes.items()}
+    given = {c: [x.strip() for x in v.split(",") if x.strip()] if types[c].startswith("array") and isinstance(v, str) else v for c, v in changes.items()}
+    assigned = {c: F.when(hit, F.lit(v).cast(types[c])).otherwise(F.col(c)) for c, v in given.items()}
     assigned["updated_by"] = F.when(hit, _user(user)).otherwise(F.col("updated_by"))
     assigned["updated_at"] = F.when(hit, _timestamp(at)).otherwise(F.col("updated_at"))
     changed = control.withColumns(assigned)
@@ -288,7 +294,10 @@ def disable(control: DataFrame, source_table: str, user: str | None = None, at=N
 def create_if_absent(table: SnapshotTable) -> None:
     """Create an empty control table with its twelve columns if it is absent."""
     if not table.exists():
-        table.write(table.spark.createDataFrame([], CONTROL_SCHEMA), {"change": "create"})
+        try:
+            table.write(table.spark.createDataFrame([], CONTROL_SCHEMA), {"change": "create"}, after=0)
+        except ConflictError:
+            pass  # another command created it
 
 
 def read(table: SnapshotTable) -> DataFrame:
@@ -299,3 +308,18 @@ def read(table: SnapshotTable) -> DataFrame:
 def save(table: SnapshotTable, control: DataFrame, change: str) -> int:
     """Write the changed control table as a whole new version."""
     return table.write(conform(control), {"change": change})
+
+
+def change(table: SnapshotTable, edit: Callable[[DataFrame], DataFrame], note: str) -> DataFrame:
+    """Apply ``edit`` to the stored control table, save it and return it.
+
+    If another command saves a change in the meantime, ``edit`` is applied again to the table as it then stands, so both
+    changes take effect.
+    """
+    while True:
+        version = table.latest()["version"]
+        try:
+            table.write(conform(edit(conform(table.read(version)))), {"change": note}, after=version)
+            return read(table)
+        except ConflictError:
+            continue

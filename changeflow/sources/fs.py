@@ -5,6 +5,9 @@ configuration."""
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +58,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole; fails with ``FileExistsError`` if there is one already.
+
+    Of several writers at the same time, exactly one succeeds.
+    """
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        if fs.getScheme() == "file":  # a rename would replace the file there, a link does not
+            place = lambda p: jvm.java.io.File(p.toUri().getPath()).toPath()
+            jvm.java.nio.file.Files.createLink(place(target), place(hidden))
+        elif fs.exists(target) or not fs.rename(hidden, target):
+            raise FileExistsError(path)
+    except Py4JJavaError as failure:
+        if "AlreadyExists" in failure.java_exception.getClass().getName():
+            raise FileExistsError(path) from None
+        raise
+    finally:
+        fs.delete(hidden, False)
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete ``path`` and everything under it. Callers pass only folders they
     created themselves in the same run."""

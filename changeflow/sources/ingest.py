@@ -23,7 +23,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -43,7 +43,7 @@ from pyspark.sql.types import (
 
 from changeflow.functions.values import from_string, typed_literal, value_as_string
 from changeflow.operators.scd import BATCH_COLUMN
-from changeflow.sources.lake import Lake, RecordLog
+from changeflow.sources.lake import Lake, RecordLog, TableName
 
 LEDGER_SCHEMA = StructType(
     [
@@ -69,21 +69,21 @@ class Watermark:
         return None if self.text is None else typed_literal(self.text, self.dtype)
 
 
-def _ledger(lake: Lake, destination_table: str) -> RecordLog:
+def _ledger(lake: Lake, destination_table: str | TableName) -> RecordLog:
     return lake.record_log(f"{lake.bronze_path(destination_table)}/_ledger", LEDGER_SCHEMA)
 
 
-def read_ledger(lake: Lake, destination_table: str) -> list[dict]:
+def read_ledger(lake: Lake, destination_table: str | TableName) -> list[dict]:
     """Ledger records of a bronze table: batch, driving column, rows, greatest value."""
     return [dict(r) for r in _ledger(lake, destination_table).records()]
 
 
-def _append_ledger(lake: Lake, destination_table: str, records: list[dict]) -> None:
+def _append_ledger(lake: Lake, destination_table: str | TableName, records: list[dict]) -> None:
     if records:
         _ledger(lake, destination_table).append(records)
 
 
-def measure_batches(lake: Lake, destination_table: str, driving_column: str, batches: list[int]) -> list[dict]:
+def measure_batches(lake: Lake, destination_table: str | TableName, driving_column: str, batches: list[int]) -> list[dict]:
     """Row count and greatest driving value of the given landed batches."""
     bronze = lake.read_bronze(destination_table)
     dtype = bronze.schema[driving_column].dataType
@@ -101,7 +101,7 @@ def measure_batches(lake: Lake, destination_table: str, driving_column: str, bat
 
 
 def watermark(
-    lake: Lake, destination_table: str, driving_column: str, dtype: DataType | None = None
+    lake: Lake, destination_table: str | TableName, driving_column: str, dtype: DataType | None = None
 ) -> Watermark | None:
     """The watermark of a bronze table; ``None`` when nothing has landed.
 
@@ -158,6 +158,28 @@ def greatest_text(spark: SparkSession, values: list[str], dtype: DataType) -> st
     )
 
 
+Span = dt.timedelta | int | float | Decimal
+
+
+def below(mark: Watermark, span: Span) -> Column:
+    """The watermark less ``span``, as a literal of its type; dates go back whole days."""
+    value = mark.literal()
+    if isinstance(span, dt.timedelta):
+        if isinstance(mark.dtype, DateType):
+            return F.date_sub(value, -(-span // dt.timedelta(days=1)))
+        seconds = Decimal(span.seconds) + Decimal(span.microseconds) / 10**6
+        return value - F.make_dt_interval(F.lit(span.days), F.lit(0), F.lit(0), F.lit(seconds))
+    return (value - F.lit(span)).cast(mark.dtype)
+
+
+def not_landed(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """``rows`` that ``landed`` has no equal of in every column, null equal to null. Columns that ``landed`` lacks count as null there."""
+    whole = F.struct(*(F.to_json(c) if "map<" in t else F.col(c) for c, t in rows.dtypes))
+    lacking = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name not in landed.columns}
+    known = landed.withColumns(lacking).select(whole.alias("_whole"))
+    return rows.withColumn("_whole", whole).join(known, "_whole", "left_anti").select(*rows.columns)
+
+
 def changed_rows(source: DataFrame, driving_column: str, mark: Watermark | None, upper: str | None = None) -> DataFrame:
     """Source rows a poll takes: above the watermark and at most ``upper``.
 
@@ -191,16 +213,17 @@ def source_upper_bound(source: DataFrame, driving_column: str) -> str | None:
 class PollResult:
     """Outcome of one poll: the batch landed (``None`` if nothing) and its rows."""
 
-    destination_table: str
+    destination_table: str | TableName
     batch_id: int | None
     rows_landed: int
 
 
-def poll(lake: Lake, destination_table: str, source: DataFrame, driving_column: str) -> PollResult:
+def poll(lake: Lake, destination_table: str | TableName, source: DataFrame, driving_column: str, reread: Span | None = None) -> PollResult:
     """Poll ``source`` once into bronze ``destination_table``.
 
     Lands the changed rows as one new batch and records it in the ledger.
-    Nothing is written when no row qualifies.
+    Nothing is written when no row qualifies. With ``reread``, the rows of that span below the watermark are
+    read again, and those that have not landed yet, because they were committed late, land too.
     """
     dtype = source.schema[driving_column].dataType
     mark = watermark(lake, destination_table, driving_column, dtype)
@@ -209,6 +232,10 @@ def poll(lake: Lake, destination_table: str, source: DataFrame, driving_column:
     if not first_load and upper is None:
         return PollResult(destination_table, None, 0)
     rows = changed_rows(source, driving_column, mark, upper)
+    if reread is not None and mark is not None and mark.text is not None:
+        recent = F.col(driving_column) > below(mark, reread)
+        known = lake.read_bronze(destination_table).where(recent)
+        rows = not_landed(source.where(recent & (F.col(driving_column) <= typed_literal(upper, dtype))), known)
     if rows.isEmpty():
         return PollResult(destination_table, None, 0)
     batch_id = lake.land_batch(destination_table, rows)
@@ -225,7 +252,7 @@ def poll(lake: Lake, destination_table: str, source: DataFrame, driving_column:
     return PollResult(destination_table, batch_id, int(stats.n))
 
 
-def landed_batch(lake: Lake, destination_table: str, batch_id: int) -> DataFrame:
+def landed_batch(lake: Lake, destination_table: str | TableName, batch_id: int) -> DataFrame:
     """The rows of one landed batch, without the batch number."""
     return lake.spark.read.parquet(f"{lake.bronze_path(destination_table)}/{BATCH_COLUMN}={batch_id}")
 

@@ -15,24 +15,28 @@ from pyspark.sql.types import StructType
 
 from changeflow.operators.scd import BATCH_COLUMN
 from changeflow.sources import fs
-from changeflow.sources.lake import Lake
+from changeflow.sources.lake import Lake, TableName
 
 
-def _file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+# Most bytes that one micro-batch takes, so that a rebuild from all of bronze proceeds in steps.
+STEP_BYTES = 1 << 40
+
+
+def _file_stream(spark: SparkSession, path: str, schema: StructType, step_bytes: int = STEP_BYTES) -> DataFrame:
     """Stream the Parquet files at ``path``, a folder or a single file."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", step_bytes)
     if fs.exists(spark, path) and not fs.is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def raw_stream(lake: Lake, destination_table: str, schema: StructType | None = None) -> DataFrame:
+def raw_stream(lake: Lake, destination_table: str | TableName, schema: StructType | None = None, step_bytes: int = STEP_BYTES) -> DataFrame:
     """Stream of every row landed in bronze ``destination_table``.
 
     Covers both an attached landed table and the batches landed under the
-    lake's own root. ``schema`` defaults to the current bronze schema. The
-    stream is also registered as the temporary view ``raw_<destination>``.
+    lake's own root. ``schema`` defaults to the current bronze schema. A triggered run takes about ``step_bytes`` at a
+    time. The stream is also registered as the temporary view ``raw_<destination>``.
     """
     spark = lake.spark
     if schema is None:
@@ -45,14 +49,15 @@ def raw_stream(lake: Lake, destination_table: str, schema: StructType | None = N
     own = lake.bronze_path(destination_table)
     fs.mkdirs(spark, own)
     streams = []
-    if destination_table in lake.attached:
-        streams.append(_file_stream(spark, lake.attached[destination_table], schema))
-    streams.append(_file_stream(spark, own, schema))
+    attached = lake.attached_path(destination_table)
+    if attached:
+        streams.append(_file_stream(spark, attached, schema, step_bytes))
+    streams.append(_file_stream(spark, own, schema, step_bytes))
     stream = streams[0]
     for other in streams[1:]:
         stream = stream.unionByName(other)
     stream = stream.drop(BATCH_COLUMN)
-    stream.createOrReplaceTempView(f"raw_{destination_table}")
+    stream.createOrReplaceTempView(f"raw_{getattr(destination_table, 'table', destination_table)}")
     return stream
 
 

@@ -21,6 +21,13 @@ and it is still there. Otherwise a new generation begins: it re-reads all of
 bronze and its first batch ignores the old silver state, so a changed setting,
 also one that is changed back, and a lost checkpoint both lead to a full rebuild.
 
+A rebuild takes bronze in steps and keeps what it has so far in a hidden version of the table. Only once
+it has caught up does that replace the table that readers see. A rebuild that was stopped
+goes on after its last finished step.
+
+A large silver table is stored in ranges of its first key (see :mod:`changeflow.sources.lake`); a micro-batch
+reads and rewrites only the ranges that its keys fall into.
+
 Rows with a null key or driving value are left out and counted; the running
 totals are stored with each snapshot.
 """
@@ -34,25 +41,28 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import scd
 from changeflow.sources import fs
-from changeflow.sources.lake import Lake, SnapshotTable
+from changeflow.sources.control import destination
+from changeflow.sources.lake import Lake, RangedTable, TableName
 
 
 @dataclass(frozen=True)
 class FlowSettings:
-    """What a silver flow folds by: keys, driving column and SCD type."""
+    """What a silver flow folds by: keys, driving column and SCD type; and the bronze table, if not that of the same name."""
 
     destination_table: str
     keys: tuple[str, ...]
     sequence_by: str
     scd_type: int
+    bronze: TableName | None = None
 
     def digest(self) -> str:
         """Short fingerprint of the settings."""
-        text = json.dumps([list(self.keys), self.sequence_by, self.scd_type])
+        text = json.dumps([list(self.keys), self.sequence_by, self.scd_type, *(self.bronze or ())])
         return hashlib.sha256(text.encode()).hexdigest()[:12]
 
     def as_meta(self) -> dict:
@@ -67,7 +77,8 @@ class SilverFlow:
             raise ValueError(f"scd_type must be 1 or 2, not {settings.scd_type!r}")
         self.lake = lake
         self.settings = settings
-        self.table: SnapshotTable = lake.silver(settings.destination_table)
+        self.table: RangedTable = lake.silver(settings.destination_table)
+        self.hidden: RangedTable | None = None
         self.generation: str | None = None
 
     @property
@@ -75,53 +86,55 @@ class SilverFlow:
         """Folder of this generation's checkpoint."""
         return self.lake.checkpoint(f"silver_{self.settings.destination_table}-{self.generation}")
 
+    def _resumable(self, table: RangedTable) -> bool:
+        """Whether the newest version was made under the same settings by a checkpoint that is still there."""
+        latest = table.latest()
+        self.generation = latest["meta"].get("generation") if latest else None
+        same = latest and latest["meta"].get("settings_digest") == self.settings.digest()
+        return bool(self.generation and same and fs.list_names(self.lake.spark, f"{self.checkpoint}/offsets"))
+
     def _begin(self) -> None:
-        """Take up the newest snapshot's checkpoint, or a new one if that does not fit."""
-        latest = self.table.latest()
-        meta = latest["meta"] if latest else {}
-        self.generation = meta.get("generation")
-        same = meta.get("settings_digest") == self.settings.digest()
-        if not self.generation or not same or not fs.list_names(self.lake.spark, f"{self.checkpoint}/offsets"):
-            self.generation = uuid.uuid4().hex[:12]
-
-    def _state(self) -> dict | None:
-        """Latest snapshot's commit record if this generation made it."""
-        latest = self.table.latest()
-        if latest and latest["meta"].get("generation") == self.generation:
-            return latest
-        return None
+        """Take up the newest version's checkpoint, an unfinished rebuild's, or a new one."""
+        self.hidden = None
+        if self._resumable(self.table):
+            return
+        adopted = {c["meta"].get("generation") for c in self.table.commits()}
+        for generation in self.table.rebuilds():
+            self.hidden = self.table.rebuilding(generation)
+            if generation not in adopted and self._resumable(self.hidden):
+                return
+        self.generation = uuid.uuid4().hex[:12]
+        self.hidden = self.table.rebuilding(self.generation)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Fold one micro-batch into silver and commit a new snapshot."""
-        state = self._state()
+        """Fold one micro-batch into silver and commit a new version."""
+        table, s = self.hidden or self.table, self.settings
+        state = table.latest()
         if state is not None and state["meta"].get("epoch", -1) >= epoch_id:
             return
-        s = self.settings
         # The micro-batch is a fixed set of files, so reading it twice (counts,
         # then the fold) is cheaper than caching what may be all of bronze.
-        stats = batch.agg(*scd.exclusion_aggregates(s.keys, s.sequence_by)).first().asDict()
-        excluded = stats
+        counted = batch.agg(*scd.exclusion_aggregates(s.keys, s.sequence_by), F.count(F.lit(1)).alias("rows")).first().asDict()
+        rows = counted.pop("rows")
+        meta = {"epoch": epoch_id, "generation": self.generation, "settings_digest": s.digest(), "settings": s.as_meta(), "excluded": counted}
         if state is None:
-            result = scd.fold(batch, s.keys, s.sequence_by, s.scd_type)
-            totals = excluded
-        else:
-            target = self.table.read()
-            result = scd.apply_changes(target, batch, s.keys, s.sequence_by, s.scd_type)
-            previous = state["meta"].get("excluded", {})
-            totals = {k: int(previous.get(k, 0)) + int(v) for k, v in excluded.items()}
-        self.table.write(
-            result,
-            {
-                "epoch": epoch_id,
-                "generation": self.generation,
-                "settings_digest": s.digest(),
-                "settings": s.as_meta(),
-                "excluded": totals,
-            },
-        )
+            table.write_ranges(scd.fold(batch, s.keys, s.sequence_by, s.scd_type), s.keys[0], rows, meta, after=0)
+            return
+        previous = state["meta"].get("excluded", {})
+        meta["excluded"] = {k: int(previous.get(k, 0)) + int(v) for k, v in counted.items()}
+        touched = table.touched(scd.prepare_changes(batch, s.keys, s.sequence_by), s.keys[0])
+        result = scd.apply_changes(table.read_ranges(touched), batch, s.keys, s.sequence_by, s.scd_type)
+        rows += sum(table.ranges()[n]["rows"] for n in touched)
+        table.write_ranges(result, s.keys[0], rows, meta, touched, after=state["version"])
+
+    def finish(self) -> None:
+        """After a run that took all there was: let a rebuild's table replace the one that readers see."""
+        if self.hidden is not None and self.hidden.exists():
+            self.table.adopt(self.hidden)
+            self.hidden = None
 
     def start(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-        """Start a triggered run over ``raw``: it processes what has landed, then stops.
+        """Start a triggered run over ``raw``: it processes what has landed, then stops. Call :meth:`finish` after it.
 
         ``on_batch`` replaces :meth:`process_batch` as the batch handler, for
         callers that wrap it.
@@ -139,6 +152,7 @@ class SilverFlow:
     def run(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
         """Process everything ``raw`` has available, then stop."""
         self.start(raw, on_batch).awaitTermination()
+        self.finish()
 
     def read(self) -> DataFrame:
         """The current silver table."""
@@ -158,11 +172,12 @@ def run_all(flows: list[tuple[SilverFlow, DataFrame]]) -> None:
     The queries share the session's executors; if one fails, the others are
     still awaited and the first failure is raised.
     """
-    queries = [flow.start(raw) for flow, raw in flows]
+    queries = [(flow, flow.start(raw)) for flow, raw in flows]
     failure = None
-    for query in queries:
+    for flow, query in queries:
         try:
             query.awaitTermination()
+            flow.finish()
         except Exception as exc:
             failure = failure or exc
     if failure is not None:
@@ -171,5 +186,5 @@ def run_all(flows: list[tuple[SilverFlow, DataFrame]]) -> None:
 
 def settings_from_control(row) -> FlowSettings:
     """Flow settings of an enabled control row."""
-    return FlowSettings(row.destination_table, tuple(row.primary_keys), row.driving_column, int(row.scd_type))
+    return FlowSettings(row.destination_table, tuple(row.primary_keys), row.driving_column, int(row.scd_type), destination(row))
 
