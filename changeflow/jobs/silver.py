@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.jobs.tables import bronze, current, history, table
+from changeflow.jobs.tables import STORE_FOLDS, bronze, current, history, table
 from changeflow.operators import scd
+from changeflow.operators.scd import BATCH_COLUMN
 
 
 def silver_orders_scd1(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +87,22 @@ def lineitem_latest_composite(spark: SparkSession, root: str) -> DataFrame:
 def lineitem_history_composite(spark: SparkSession, root: str) -> DataFrame:
     """Full history per order line of ``lineitem`` (composite key, type 2)."""
     return scd.scd2(table(spark, root, "lineitem"), ["l_orderkey", "l_linenumber"], "l_shipdate")
+
+
+def order_changes(spark: SparkSession, root: str, after_batch: int) -> DataFrame:
+    """Current orders that the polls after ``after_batch`` inserted or changed, with their old values."""
+    spec = STORE_FOLDS["orders"]
+    landed = bronze(spark, root, "orders")
+    fresh = landed.where(F.col(BATCH_COLUMN) > after_batch)
+    earlier = landed.where(F.col(BATCH_COLUMN) <= after_batch).join(fresh.select(*spec.keys), on=list(spec.keys), how="left_semi")
+    return scd.change_feed(scd.scd1(earlier, spec.keys, spec.sequence_by), fresh, spec.keys, spec.sequence_by)
+
+
+def silver_orders_change_feed(spark: SparkSession, root: str, after_batch: int = 532) -> DataFrame:
+    """Orders that the last week's polls inserted or changed, as they are now."""
+    return order_changes(spark, root, after_batch).drop("before")
+
+
+def hot_key_history(spark: SparkSession, root: str) -> DataFrame:
+    """Full history of collective orders (type 2), whose busiest order is split over many tasks."""
+    return scd.scd2(bronze(spark, root, "order_revisions"), ["OrderId"], "ModifiedDate")

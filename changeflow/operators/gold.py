@@ -19,6 +19,7 @@ from changeflow.functions.dates import trailing_days_cutoff
 
 CUSTOMER_SUMMARY_COMMENT = "Per-customer order totals, joined to the current customer record."
 DAILY_VOLUME_COMMENT = "Order counts and revenue by day, trailing 90 days."
+PRICE_LIST_COMMENT = "Current price per product and currency, with the product's current name, category and list price."
 DEFAULT_DAYS = 90
 
 
@@ -91,3 +92,48 @@ def daily_order_value_quantiles(
             F.col("_q")[1].cast(amount_type).alias("p90_amount"),
         )
     )
+
+
+def daily_totals(orders: DataFrame) -> DataFrame:
+    """Per order date: ``order_count``, ``revenue`` (null without amounts) and ``amounts``, how many orders have one."""
+    dated = orders.where(F.col("OrderDate").isNotNull())
+    return dated.groupBy("OrderDate").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("TotalAmount").alias("revenue"), F.count("TotalAmount").alias("amounts")
+    )
+
+
+def restated_daily_totals(published: DataFrame, feed: DataFrame) -> DataFrame:
+    """Days whose order count or revenue the changes in ``feed`` alter, before and after.
+
+    ``published`` has the :func:`daily_totals` before the changes, ``feed`` the changed orders with their old values
+    (see :func:`changeflow.operators.scd.change_feed`). Each changed order's old values are taken off its
+    old day and the new ones added to its new day, so unchanged orders are not read again.
+    """
+    side = lambda sign, prefix: F.struct(
+        F.col(f"{prefix}OrderDate").alias("OrderDate"),
+        F.lit(sign).alias("orders"),
+        (F.col(f"{prefix}TotalAmount") * sign).alias("revenue"),
+        F.when(F.col(f"{prefix}TotalAmount").isNotNull(), sign).otherwise(0).alias("amounts"),
+    )
+    sides = F.when(F.col("before").isNull(), F.array(side(1, ""))).otherwise(F.array(side(1, ""), side(-1, "before.")))
+    moved = feed.select(F.explode(sides).alias("side")).select("side.*").where(F.col("OrderDate").isNotNull())
+    moved = moved.groupBy("OrderDate").agg(*(F.sum(c).alias(f"_{c}") for c in ("orders", "revenue", "amounts")))
+    money = published.schema["revenue"].dataType
+    none = F.lit(0)
+    after = F.coalesce("revenue", none) + F.coalesce("_revenue", none)
+    days = moved.join(published, "OrderDate", "left").select(
+        "OrderDate",
+        F.coalesce("order_count", none).alias("orders_before"),
+        F.col("revenue").alias("revenue_before"),
+        (F.coalesce("order_count", none) + F.col("_orders")).alias("orders_after"),
+        F.when(F.coalesce("amounts", none) + F.col("_amounts") > 0, after).cast(money).alias("revenue_after"),
+    )
+    same = (F.col("orders_before") == F.col("orders_after")) & F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+    return days.where(~same)
+
+
+def price_list(current_prices: DataFrame, current_products: DataFrame) -> DataFrame:
+    """Every current price with its product's current name, category and list price, null for an unknown product."""
+    products = current_products.select("ProductId", "ProductName", "Category", "ListPrice")
+    prices = current_prices.select("ProductId", "CurrencyCode", "UnitPrice", F.col("ModifiedDate").alias("price_since"))
+    return prices.join(products, on="ProductId", how="left")

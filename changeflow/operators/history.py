@@ -9,7 +9,7 @@ The as-of join never pairs facts with versions. Facts and versions are unioned
 into one stream per key, sorted by time, and every fact takes the last version
 seen before it (``last(..., ignorenulls)`` over a running window). A key with
 very many facts, such as a guest account, would put all of them into one
-task, so keys whose fact count passes ``hot_key_rows`` are cut into time
+task, so keys with more facts than a task's fair share are cut into time
 pieces: each piece is swept by its own task and starts from the last version
 of the key's earlier pieces. No version is copied. The hot key list is an
 aggregate whose size is checked before it is broadcast.
@@ -22,19 +22,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.scd import DEFAULT_HOT_KEY_ROWS as FOLD_HOT_KEY_ROWS
 from changeflow.operators.scd import (
     END_AT,
+    FAIR_SHARE,
     START_AT,
     HotKeys,
     cut_points,
     find_hot_keys,
+    hot_threshold,
     next_in_key,
     piece_of,
 )
 
-# A key with more facts than this is split into time pieces in an as-of join.
-DEFAULT_HOT_KEY_ROWS = 2_000_000
 # Facts without a key or time match nothing; they are spread over this many groups.
 SPREAD = 4096
 
@@ -63,7 +62,7 @@ def point_in_time_join(
     columns: Sequence[str],
     start: str = START_AT,
     end: str = END_AT,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = FAIR_SHARE,
     counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``columns`` of the version valid at each fact's ``at`` value.
@@ -116,15 +115,15 @@ def point_in_time_join(
         )
     )
 
-    hot = _hot_keys(facts if counted_in is None else counted_in, keys, hot_key_rows)
+    counted = facts if counted_in is None else counted_in
+    hot_key_rows = hot_threshold(counted.select(*keys), hot_key_rows)
+    hot = _hot_keys(counted, keys, hot_key_rows)
     carry = None
     if hot is None:
         stream = stream.withColumn("_piece", F.coalesce("_alone", F.lit(0)))
     else:
         hot_facts = stream.where(F.col("_side") == 1).join(hot.keys, on=keys, how="left_semi")
         cuts = cut_points(hot_facts, keys, "_t", hot_key_rows)
-        if hot.small:
-            cuts = F.broadcast(cuts)
         stream = (
             stream.join(cuts, on=keys, how="left")
             .withColumn("_piece", F.coalesce("_alone", piece_of(F.col("_t"))))
@@ -138,8 +137,6 @@ def point_in_time_join(
         )
         before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
         carry = last_in_piece.select(*keys, "_piece", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-        if hot.small:
-            carry = F.broadcast(carry)
         stream = stream.drop("_hot")
 
     running = (
@@ -166,7 +163,7 @@ def change_log(
     keys: str | Sequence[str],
     order_by: str,
     value: str,
-    hot_key_rows: int | None = FOLD_HOT_KEY_ROWS,
+    hot_key_rows: int | None = FAIR_SHARE,
     counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Consecutive versions of a key whose ``value`` differs.
@@ -181,7 +178,9 @@ def change_log(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     versions = history.select(*keys, order_by, value)
-    hot = _hot_keys(versions if counted_in is None else counted_in, keys, hot_key_rows)
+    counted = versions if counted_in is None else counted_in
+    hot_key_rows = hot_threshold(counted.select(*keys), hot_key_rows)
+    hot = _hot_keys(counted, keys, hot_key_rows)
     linked = next_in_key(versions, keys, order_by, hot_key_rows if hot else None, known_hot=hot, also=[value])
     later = F.col("_next")[value]
     return linked.where(F.col("_next").isNotNull() & ~F.col(value).eqNullSafe(later)).select(

@@ -21,7 +21,7 @@ Plans: a type 1 fold is one hash exchange on the keys; Spark's partial
 the exchange, so replays and hot keys are reduced map-side. A type 2 fold is
 one exchange and one sort: the same window order serves both the de-duplication
 (first row of each sequence value) and the ``lead`` that closes each interval.
-Keys whose change rows pass ``hot_key_rows`` are found first by a partial
+Keys with more change rows than a task's fair share are found first by a partial
 aggregate; their histories are de-duplicated by (key, sequence) and closed by
 :func:`next_in_key`, which cuts each hot key's sequence range into pieces
 sorted by separate tasks.
@@ -41,9 +41,10 @@ from changeflow.functions.ordering import INTERVAL_COLUMNS, greatest_first, tie_
 BATCH_COLUMN = "_batch_id"
 START_AT, END_AT = INTERVAL_COLUMNS
 
-# A key with more change rows than this has its history split over several
-# tasks in a type 2 fold.
-DEFAULT_HOT_KEY_ROWS = 5_000_000
+# A key with more rows than one task's fair share, the number of rows over that of shuffle partitions, is split
+# over several tasks. Fewer rows than this are never worth it.
+FAIR_SHARE = 0
+LEAST_HOT_ROWS = 1_000
 # Hot key lists up to this many keys are broadcast; a list is at most
 # (rows / hot key rows) long.
 HOT_KEY_BROADCAST_LIMIT = 10_000
@@ -112,7 +113,7 @@ def dedup_versions(df: DataFrame, keys: str | Sequence[str], sequence_by: str) -
     """
     keys = _as_list(keys)
     rows = prepare_changes(df, keys, sequence_by)
-    w = Window.partitionBy(*keys, sequence_by).orderBy(*_ties(rows.schema, keys, sequence_by))
+    w = Window.partitionBy(*keys, sequence_by).orderBy(*(_ties(rows.schema, keys, sequence_by) or [F.col(sequence_by)]))
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -167,6 +168,13 @@ class HotKeys:
     small: bool
 
 
+def hot_threshold(rows: DataFrame, hot_key_rows: int | None) -> int | None:
+    """Rows above which a key is hot: ``hot_key_rows`` itself, or the fair share of :data:`FAIR_SHARE`."""
+    if hot_key_rows != FAIR_SHARE:
+        return hot_key_rows
+    return max(LEAST_HOT_ROWS, rows.count() // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def find_hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> HotKeys | None:
     """Keys with more than ``hot_key_rows`` rows; ``None`` when there are none.
 
@@ -190,7 +198,7 @@ def next_in_key(
     rows: DataFrame,
     keys: list[str],
     order_by: str,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = FAIR_SHARE,
     output: str = "_next",
     known_hot: HotKeys | None = None,
     also: Sequence[str] = (),
@@ -209,6 +217,7 @@ def next_in_key(
     """
     seq = F.col(order_by)
     value = F.struct(order_by, *also) if also else seq
+    hot_key_rows = hot_threshold(rows, hot_key_rows)
     plain = Window.partitionBy(*keys).orderBy(seq.asc())
     if known_hot is not None:
         hot = known_hot
@@ -221,8 +230,6 @@ def next_in_key(
     cold = rows.join(hot.keys, on=keys, how="left_anti").withColumn(output, F.lead(value).over(plain))
     hot_rows = rows.join(hot.keys, on=keys, how="left_semi")
     cuts = cut_points(hot_rows, keys, order_by, hot_key_rows)
-    if hot.small:
-        cuts = F.broadcast(cuts)
     pieces = hot_rows.join(cuts, on=keys, how="left").withColumn("_piece", piece_of(seq)).drop("_cuts")
     within = Window.partitionBy(*keys, "_piece").orderBy(seq.asc())
     pieces = pieces.withColumn("_within", F.lead(value).over(within))
@@ -230,8 +237,6 @@ def next_in_key(
     following = firsts.select(
         *keys, "_piece", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_piece")).alias("_following")
     )
-    if hot.small:
-        following = F.broadcast(following)
     split = (
         pieces.join(following, on=[*keys, "_piece"], how="left")
         .withColumn(output, F.coalesce(F.col("_within"), F.col("_following")))
@@ -245,7 +250,7 @@ def scd2(
     df: DataFrame,
     keys: str | Sequence[str],
     sequence_by: str,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = FAIR_SHARE,
 ) -> DataFrame:
     """Full history: one version per distinct (keys, sequence) with its interval.
 
@@ -254,12 +259,13 @@ def scd2(
     has exactly one open version and its intervals meet end to start. Both
     interval columns have the sequence column's type.
 
-    Keys with more than ``hot_key_rows`` change rows (found by a partial
+    Keys with more than ``hot_key_rows`` change rows (by default, one task's fair share; found by a partial
     aggregate before the fold) have their history split over several tasks;
     all other keys take the one-exchange plan. ``None`` skips the check.
     """
     keys = _as_list(keys)
     rows = prepare_changes(df, keys, sequence_by)
+    hot_key_rows = hot_threshold(rows.select(*keys), hot_key_rows)
     columns = [*rows.columns, START_AT, END_AT]
     if hot_key_rows is None:
         return _single_task_history(rows, keys, sequence_by)
@@ -362,3 +368,21 @@ def apply_changes(
     touched = versions.join(touched_keys, on=keys, how="left_semi")
     refolded = fold(touched.unionByName(changes), keys, sequence_by, scd_type)
     return refolded.unionByName(untouched, allowMissingColumns=True)
+
+
+def change_feed(target: DataFrame, changes: DataFrame, keys: str | Sequence[str], sequence_by: str) -> DataFrame:
+    """What a change set inserts into a current-state table or changes in it.
+
+    Returns the new rows with ``change``, ``insert`` or ``update``, and ``before``, the old row (null for an insert). Replayed rows,
+    and late ones older than the stored row, give nothing. Only keys of the change set are read and compared.
+    """
+    keys = _as_list(keys)
+    changes = prepare_changes(changes, keys, sequence_by)
+    stored, changes = align_schemas(target.join(changes.select(*keys), on=keys, how="left_semi"), changes)
+    comparable = lambda df: F.struct(*(F.to_json(c) if "map<" in t else F.col(c) for c, t in df.dtypes))
+    old = stored.select(*keys, F.struct(*stored.columns).alias("before"), comparable(stored).alias("_old"))
+    new = scd1(stored.unionByName(changes), keys, sequence_by)
+    new = new.withColumn("_new", comparable(new)).join(old, on=keys, how="left")
+    differing = new.where(F.col("_old").isNull() | (F.col("_new") != F.col("_old")))
+    change = F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change")
+    return differing.select(*stored.columns, change, "before")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changeflow.jobs import audit, control, gold, history, ingest, refresh, streams
+from changeflow.jobs import audit, control, gold, history, ingest, refresh, silver, streams
 from changeflow.jobs.sql import text
 from tests.compare import assert_same_rows
 
@@ -40,6 +40,10 @@ CASES = [
     (history.prices_as_of, "prices_at_year_start"),
     (history.customer_name_change_log, "name_changes"),
     (gold.gold_daily_volume_default_date, "daily_order_volume_today"),
+    (silver.silver_orders_change_feed, "order_changes"),
+    (silver.hot_key_history, "collective_order_history"),
+    (gold.daily_volume_restated, "restated_days"),
+    (gold.gold_price_list, "price_list"),
     (refresh.gold_materialize, "gold_tables"),
     (refresh.silver_from_control, "silver_tables"),
     (refresh.transform_refresh, "written_tables"),
@@ -59,7 +63,10 @@ ODD_CASES = [
     case
     for case in CASES
     if case[0].__module__.rsplit(".", 1)[-1] in {"control", "audit", "history"}
-    or case[0].__name__ in {"extract_changed_products", "missed_order_changes", "high_watermarks"}
+    or case[0].__name__ in {
+        "extract_changed_products", "missed_order_changes", "high_watermarks",
+        "silver_orders_change_feed", "hot_key_history", "daily_volume_restated", "gold_price_list",
+    }
 ]
 
 
