@@ -28,10 +28,13 @@ FUNCTIONS = 4
 CONTEXT = 16
 #: Shingles that may differ in a row inside a passage, and how far words may have moved by insertions.
 GAP = 16
+#: Proposed places this close together are compared at once.
+STEP = 64
 NO_ID = -(2**63)
 
 _DRAWS = mix(np.arange(101, 101 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(201, 201 + CONTEXT, dtype=np.uint64)) | np.uint64(1)
+_CODE_PLACES = mix(np.arange(301, 301 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 50) -> DataFrame:
@@ -48,11 +51,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shingles of both sides have a Jaccard similarity of at least 0.8.
     """
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))  # tells rows with one id apart
+    rows = rows.withColumn("text_key", F.hash("text"))  # tells rows with one id apart
     least = least_words - SHINGLE + 1
-    schema = "value long, doc_id long, text_key long, at int, low int, high int, before int, after int, near_before int, near_after int"
+    schema = "value long, doc_id long, text_key int, at int, low int, high int, before int, after int, near_before int, near_after int"
     windows = rows.mapInArrow(lambda batches: _windows(batches, least), schema)
-    several = windows.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").select("value", "n")
+    lowest = rows.select("doc_id", "text").mapInArrow(lambda batches: _lowest(batches, least), "value long, doc_id long")
+    several = lowest.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").select("value", "n")
     shared = staged(windows.join(several, "value"), "windows")
     side = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64("value", F.lit(name), name))
     around = F.array(F.col("value"), *map(side, ("before", "after", "near_before", "near_after")))
@@ -64,43 +68,56 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     pairs = pairs.where(reach("low", "low") + reach("high", "high") + GAP >= least)
     shift = (F.round((F.col("first.at") - F.col("at")) / (GAP / 2)) * (GAP // 2)).cast("int")
     ends = ["doc_id", "text_key", F.col("first.doc_id").alias("other_id"), F.col("first.text_key").alias("other_key")]
-    pairs = staged(pairs.groupBy(*ends).agg(F.collect_set(shift).alias("shifts")), "passage-pairs")
+    place = F.struct((F.floor(F.col("at") / STEP).cast("int") * STEP).alias("at"), shift.alias("shift"))
+    pairs = staged(pairs.groupBy(*ends).agg(F.collect_set(place).alias("places")), "passage-pairs")
     asked = pairs.select("doc_id", "text_key").union(pairs.select("other_id", "other_key")).distinct()
-    words = rows.mapInArrow(_coded, "doc_id long, text_key long, words binary").join(asked, ["doc_id", "text_key"], "left_semi")
+    words = rows.mapInArrow(_coded, "doc_id long, text_key int, words binary").join(asked, ["doc_id", "text_key"], "left_semi")
     words = staged(words.dropDuplicates(["doc_id", "text_key"]), "passage-words")
     others = words.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), F.col("words").alias("other_words"))
-    both = pairs.join(words, ["doc_id", "text_key"]).join(others, ["other_id", "other_key"]).select("doc_id", "other_id", "shifts", "words", "other_words")
+    both = pairs.join(words, ["doc_id", "text_key"]).join(others, ["other_id", "other_key"]).select("doc_id", "other_id", "places", "words", "other_words")
     found = both.mapInArrow(lambda batches: _compared(batches, least), "doc_id long, other_id long, first_word long, n_words long").distinct()
     return found.withColumn("other_id", F.when(F.col("other_id") != NO_ID, F.col("other_id")))
 
 
-def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        doc_ids, text_keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
-        for first, words, starts in hashed_words(batch["text"]):
-            shingles, bounds = shingled(words, starts)
-            if len(shingles) < least:
-                continue
+def _min_hashes(texts: pa.Array, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of ``texts`` and each hash function: the first text, shingles, where each text's start, whose they are, and places and values of the min-hashes."""
+    for first, words, starts in hashed_words(texts):
+        shingles, bounds = shingled(words, starts)
+        if len(shingles) >= least:
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             for draw in _DRAWS:
                 value = mix(shingles * draw)
                 at = lowest_somewhere(value, bounds[1:][owner], least)
-                low, high = window_bounds(value[at].tolist(), at.tolist(), owner[at].tolist(), bounds.tolist())
-                begin, end = bounds[:-1][owner[at]], bounds[1:][owner[at]]
-                left, right = at - CONTEXT + 1, at + CONTEXT
-                columns = {
-                    "value": value[at].view(np.int64),
-                    "doc_id": doc_ids[first + owner[at]],
-                    "text_key": text_keys[first + owner[at]],
-                    "at": (at - begin).astype(np.int32),
-                    "low": (np.array(low, np.int64) - begin).astype(np.int32),
-                    "high": (np.array(high, np.int64) - begin).astype(np.int32),
-                    "before": pa.array(_context(shingles, left), mask=left < begin),
-                    "after": pa.array(_context(shingles, at), mask=right > end),
-                    "near_before": pa.array(_next(shingles, at - SHINGLE), mask=at - SHINGLE < begin),
-                    "near_after": pa.array(_next(shingles, at + SHINGLE), mask=at + SHINGLE >= end),
-                }
-                yield pa.record_batch(columns)
+                yield first, shingles, bounds, owner[at], at, value[at]
+
+
+def _lowest(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy()
+        for first, _, _, owner, _, value in _min_hashes(batch["text"], least):
+            yield pa.record_batch({"value": value.view(np.int64), "doc_id": doc_ids[first + owner]})
+
+
+def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids, text_keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
+        for first, shingles, bounds, owner, at, value in _min_hashes(batch["text"], least):
+            low, high = window_bounds(value.tolist(), at.tolist(), owner.tolist(), bounds.tolist())
+            begin, end = bounds[:-1][owner], bounds[1:][owner]
+            left, right = at - CONTEXT + 1, at + CONTEXT
+            columns = {
+                "value": value.view(np.int64),
+                "doc_id": doc_ids[first + owner],
+                "text_key": text_keys[first + owner],
+                "at": (at - begin).astype(np.int32),
+                "low": (np.array(low, np.int64) - begin).astype(np.int32),
+                "high": (np.array(high, np.int64) - begin).astype(np.int32),
+                "before": pa.array(_context(shingles, left), mask=left < begin),
+                "after": pa.array(_context(shingles, at), mask=right > end),
+                "near_before": pa.array(_next(shingles, at - SHINGLE), mask=at - SHINGLE < begin),
+                "near_after": pa.array(_next(shingles, at + SHINGLE), mask=at + SHINGLE >= end),
+            }
+            yield pa.record_batch(columns)
 
 
 def _context(shingles: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -164,39 +181,58 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    def shingles(words: pa.Scalar) -> np.ndarray:
-        codes = np.frombuffer(words.as_py(), np.uint16).astype(np.uint64)
-        return shingled(codes, np.array([0, len(codes)]))[0]
-
+    codes = lambda words: np.frombuffer(words.as_py(), np.uint16).astype(np.uint64)
     for batch in batches:
-        out = []
-        for doc, other, shifts, own, others in zip(*(batch[name] for name in ("doc_id", "other_id", "shifts", "words", "other_words"))):
-            found = shared_stretches(shingles(own), shingles(others), shifts.as_py(), least)
+        out, places = [], batch["places"]
+        bounds, at, shift = places.offsets.to_numpy(), *(places.values.field(name).to_numpy() for name in ("at", "shift"))
+        for k, (doc, other, own, others) in enumerate(zip(*(batch[name] for name in ("doc_id", "other_id", "words", "other_words")))):
+            part = slice(bounds[k], bounds[k + 1])
+            found = shared_stretches(codes(own), codes(others), sorted(zip(at[part].tolist(), shift[part].tolist())), least)
             out += [(doc.as_py(), other.as_py(), low, high - low + SHINGLE - 1) for low, high in found]
         columns = np.array(out, np.int64).reshape(-1, 4)
         yield pa.record_batch({name: columns[:, k] for k, name in enumerate(("doc_id", "other_id", "first_word", "n_words"))})
 
 
-def shared_stretches(own: np.ndarray, other: np.ndarray, shifts: list[int], least: int) -> list[tuple[int, int]]:
-    """Start and end of the stretches of ``own``, at least ``least`` shingles long, that are alike in ``other`` about one of ``shifts`` further on."""
-    covered = np.zeros(len(own) + 2, bool)
-    _, number = np.unique(np.concatenate([own, other]), return_inverse=True)
-    room, margin = len(other) + 4 * GAP + 4, 2 * GAP + 2
-    places = np.sort(number[len(own) :] * room + np.arange(len(other)) + margin)
-    padded = np.concatenate([[-room], places, [places[-1] + room]])
-    for shift in sorted(shifts, key=abs):
-        if covered[1 + max(0, -shift) : 1 + max(0, min(len(own), len(other) - shift))].all():
+def shared_stretches(own: np.ndarray, other: np.ndarray, places: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
+    """Start and end of the stretches of ``own``, at least ``least`` shingles long, that are alike in ``other``.
+
+    Only the surroundings of ``places`` are compared: a shingle of ``own``, and how much further on ``other`` has its like. They are
+    widened as long as what is alike reaches their edge.
+    """
+    size = len(own) - SHINGLE + 1
+    covered = np.zeros(size + 2, bool)
+    for at, shift in places:
+        if covered[at + 1 : min(at + STEP, size) + 1].all():
             continue
-        wanted = number[: len(own)] * room + np.clip(np.arange(len(own)) + shift, -GAP - 1, len(other) + GAP) + margin
-        after = np.searchsorted(places, wanted) + 1
-        nearest = np.where(padded[after] - wanted < wanted - padded[after - 1], padded[after], padded[after - 1])
-        at = np.flatnonzero(np.abs(nearest - wanted) <= GAP)
-        for low, high in _alike(at, nearest[at] % room, least):
-            covered[low + 1 : high + 1] = True
-    edges = np.flatnonzero(np.diff(covered.astype(np.int8)))
+        reach, open_ = 2 * least, True
+        while open_:
+            low, high = max(0, at - reach), min(size, at + STEP + reach)
+            found = [(low + i, low + j) for i, j in _alike(*_matched(own, other, low, high, shift), least)]
+            open_ = any((low < i <= low + GAP) or (low == i > 0) or high - GAP <= j < size for i, j in found)
+            open_ = open_ and (low > 0 or high < size)
+            reach *= 4
+        for i, j in found:
+            covered[i + 1 : j + 1] = True
+    edges = np.flatnonzero(covered[1:] != covered[:-1])
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+#: Moves of a shingle, nearest first.
+_MOVES = np.array(sorted(range(-GAP, GAP + 1), key=lambda d: (abs(d), d))) + GAP
+
+
+def _matched(own: np.ndarray, other: np.ndarray, low: int, high: int, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles from ``low`` to ``high`` that ``other`` has about ``shift`` further on, and where, both counted from ``low``."""
+    first, last = low + shift - GAP, high + shift + GAP + SHINGLE - 1
+    there, inside = np.zeros(last - first, np.uint64), other[max(0, first) : max(0, last)]
+    there[max(0, -first) : max(0, -first) + len(inside)] = inside + np.uint64(1)
+    here = own[low : high + SHINGLE - 1] + np.uint64(1)
+    runs = [np.convolve(x, _CODE_PLACES, "valid") for x in (here, there)]
+    same = np.lib.stride_tricks.sliding_window_view(runs[1], 2 * GAP + 1)[:, _MOVES] == runs[0][:, None]
+    at = np.flatnonzero(same.any(axis=1))
+    return at, at + _MOVES[same[at].argmax(axis=1)]
+
+
 def _alike(at: np.ndarray, to: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
     """Longest stretches from left to right in which the shingles ``at`` equal those ``to`` in the other text, with a similarity of at least 0.8.
 
