@@ -20,18 +20,27 @@ PLACES = 64
 LAST_ID = 2**63 - 1
 
 
-def word_weights(rows: DataFrame, text: str) -> DataFrame:
-    """One row per distinct word of each row's text, with ``word`` (hashed) and ``weight`` (its count); a null word for texts without any.
+def word_weights(rows: DataFrame, text: str, other: str) -> DataFrame:
+    """One row per distinct word of each row's two texts, with ``word`` (hashed) and its count in both (``weight`` and ``other_weight``, null for none).
 
-    Words lie between white space. All other columns are kept.
+    A row whose texts have no words gives a null word. Words lie between white space. All other columns are kept.
     """
-    words = F.sort_array(F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\n\t\r\f\v", "     "), " "), ""))
-    rows = rows.withColumn("_words", words).drop(text)
+    split = lambda text: F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\n\t\r\f\v", "     "), " "), "")
+    marked = lambda text, mark: F.transform(split(text), lambda word: F.concat(word, F.lit(mark)))  # the last character tells the text
+    rows = rows.withColumn("_words", F.sort_array(F.concat(marked(text, "0"), marked(other, "1")))).drop(text, other)
     last_of_word = lambda word, k: ~word.eqNullSafe(F.get("_words", k + 1))
     lasts = F.filter(F.transform("_words", lambda word, k: F.when(last_of_word(word, k), k)), lambda k: k.isNotNull())
     rows = rows.withColumn("_lasts", lasts)
-    terms = F.transform("_lasts", lambda k, n: F.struct(F.xxhash64(F.get("_words", k)).alias("word"), (k - F.coalesce(F.get("_lasts", n - 1), F.lit(-1))).alias("weight")))
-    return rows.withColumn("_terms", terms).select(*(c for c in rows.columns if c[0] != "_"), F.explode_outer("_terms").alias("_term")).select("*", "_term.*").drop("_term")
+    word, count = lambda k: F.substring(F.get("_words", k), F.lit(1), F.length(F.get("_words", k)) - 1), lambda k, n: k - F.coalesce(F.get("_lasts", n - 1), F.lit(-1))
+    term = lambda k, n: F.struct(F.xxhash64(word(k)).alias("word"), F.endswith(F.get("_words", k), F.lit("1")).alias("is_other"), count(k, n).alias("n"))
+    rows = rows.withColumn("_terms", F.transform("_lasts", term))
+    # a word of both texts has two neighbouring terms, which become one
+    twin = lambda t, k: F.when(F.get("_terms", k)["word"] == t["word"], F.get("_terms", k)["n"])
+    both = lambda t, k: F.when(~t["is_other"], F.struct(t["word"].alias("word"), t["n"].alias("weight"), twin(t, k + 1).alias("other_weight"))).when(
+        twin(t, k - 1).isNull(), F.struct(t["word"].alias("word"), F.lit(None).cast("int").alias("weight"), t["n"].alias("other_weight"))
+    )
+    terms = F.filter(F.transform("_terms", both), lambda t: t.isNotNull())
+    return rows.withColumn("_both", terms).select(*(c for c in rows.columns if c[0] != "_"), F.explode_outer("_both").alias("_term")).select("*", "_term.*").drop("_term")
 
 
 def rank(word: Column, log_weight: Column, place: int) -> Column:
@@ -45,14 +54,17 @@ def rank(word: Column, log_weight: Column, place: int) -> Column:
     return F.log(height) - spread * (level - offset + 1)
 
 
-def fingerprints(rows: DataFrame, text: str, keys: list[str], places: int = PLACES) -> DataFrame:
-    """``keys`` and ``samples``, the fingerprint's lowest ranks, for each row; ``keys`` must tell rows apart.
+def fingerprints(rows: DataFrame, text: str, other: str, keys: list[str], places: int = PLACES) -> DataFrame:
+    """``keys``, and the fingerprints ``samples`` and ``other_samples`` (lowest ranks) of two texts of each row; ``keys`` must tell rows apart.
 
-    Texts without words have null in every place. Texts with the same words in any order have the same fingerprint.
+    Texts without words have null in every place. Texts with the same words in any order have the same fingerprint. A word's random
+    numbers are drawn once for both texts.
     """
-    weights = word_weights(rows.select(*keys, text), text).withColumn("weight", F.log("weight"))
-    lowest = weights.groupBy(*keys).agg(*(F.min(rank(F.col("word"), F.col("weight"), k)).alias(f"_{k}") for k in range(places)))
-    return lowest.select(*keys, F.array(*(f"_{k}" for k in range(places))).alias("samples"))
+    weights = word_weights(rows.select(*keys, text, other), text, other)
+    weights = weights.withColumns({name: F.log(name) for name in ("weight", "other_weight")})
+    sides = {"samples": "weight", "other_samples": "other_weight"}
+    lowest = [F.min(rank(F.col("word"), F.col(weight), k)).alias(f"_{name}_{k}") for k in range(places) for name, weight in sides.items()]
+    return weights.groupBy(*keys).agg(*lowest).select(*keys, *(F.array(*(f"_{name}_{k}" for k in range(places))).alias(name) for name in sides))
 
 
 def as_text(samples: Column) -> Column:
@@ -99,12 +111,8 @@ def compared_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     rows = rows.withColumn("edited", F.when(~F.col("guest"), edited))
     kept = ["slice", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
     rows = rows.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    version = lambda k, value: F.struct(F.lit(k).alias("version"), F.col(value).alias("text"))
-    versions = F.when(F.col("guest"), F.array(version(0, "text"))).otherwise(F.array(version(0, "text"), version(1, "edited")))
-    texts = rows.select(*kept, F.explode(versions).alias("version")).select(*kept, "version.*")
-    known = fingerprints(texts, "text", [*kept, "version"])
-    of = lambda k: F.max(F.when(F.col("version") == k, F.col("samples")))
-    pairs = known.groupBy(*kept).agg(of(0).alias("own"), of(1).alias("edit"))
+    known = fingerprints(rows.select(*kept, "text", "edited"), "text", "edited", kept)
+    pairs = known.withColumnsRenamed({"samples": "own", "other_samples": "edit"})
     pairs = pairs.withColumn("next", F.lead("own").over(Window.partitionBy("slice").orderBy("place"))).where(~F.col("guest"))
     return pairs.select(
         F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")).alias("doc_id"),
