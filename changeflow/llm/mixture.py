@@ -74,10 +74,12 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", ent
     The budget is such that the source with the least weight for its size is read once as a whole; so no
     document is lost, and the others are read more often, the last time in part. Adds ``mix_pass`` (from 0) and
     ``mix_at`` (from 0 to 1): read in this order, every stretch of the mixture holds the sources by their weights.
-    A null source is a source of its own. Repeated rows count each. An empty table gives an empty one.
+    A null source is a source of its own. Null and empty texts count for one token. Repeated rows count each. An empty table gives
+    an empty one. Columns of an earlier mixture, ``mix_pass`` and ``mix_at``, are replaced.
 
     Only sums per source and per block are gathered; the number of blocks grows with the data.
     """
+    docs = docs.drop("mix_pass", "mix_at")
     source_of = F.coalesce(F.col(source).cast("string"), F.lit("\0"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), source_of.alias("source"), F.xxhash64(source_of, text).alias("draw"))
     counts = token_counts(docs.select(source_of.alias("source"), F.xxhash64(source_of, text).alias("draw"), F.col(text).cast("string").alias("text")), tokenizer_file("byte_bpe_50k.json"))

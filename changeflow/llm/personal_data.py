@@ -170,8 +170,10 @@ def personal_spans(text: str, chances: dict[tuple, float], least: float = 0.5) -
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``personal_data``, an array of spans (``kind``, ``start``, ``end``; in characters, the end not included).
 
-    Null and empty texts have none. Every row is looked at whole, also when it repeats.
+    Null and empty texts have none. Every row is looked at whole, also when it repeats. A column that is already named
+    ``personal_data`` is replaced.
     """
+    docs = docs.drop("personal_data")
     chances = train_labelers(docs, text)
     schema = docs.select("*", F.expr("cast(null as array<struct<kind: string, start: long, end: long>>)").alias("personal_data")).schema
     place = docs.columns.index(text)

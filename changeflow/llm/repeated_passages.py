@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.shingles import SHINGLE, hashed_words, mix, shingled
-from changeflow.llm.staging import staged
+from changeflow.llm.staging import release_shuffles, staged
 
 #: Hash functions; one that has the same lowest shingle in both documents is enough to compare them.
 FUNCTIONS = 4
@@ -58,6 +58,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     lowest = rows.select("doc_id", "text").mapInArrow(lambda batches: _lowest(batches, least), "value long, doc_id long")
     several = lowest.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").select("value", "n")
     shared = staged(windows.join(several, "value"), "windows")
+    release_shuffles(docs.sparkSession)  # those of all windows are the largest files of the job
     side = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64("value", F.lit(name), name))
     around = F.array(F.col("value"), *map(side, ("before", "after", "near_before", "near_after")))
     keys = F.when(F.col("n") > 2, F.array_compact(around)).otherwise(F.array("value"))
@@ -70,6 +71,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ends = ["doc_id", "text_key", F.col("first.doc_id").alias("other_id"), F.col("first.text_key").alias("other_key")]
     place = F.struct((F.floor(F.col("at") / STEP).cast("int") * STEP).alias("at"), shift.alias("shift"))
     pairs = staged(pairs.groupBy(*ends).agg(F.collect_set(place).alias("places")), "passage-pairs")
+    release_shuffles(docs.sparkSession)
     asked = pairs.select("doc_id", "text_key").union(pairs.select("other_id", "other_key")).distinct()
     words = rows.mapInArrow(_coded, "doc_id long, text_key int, words binary").join(asked, ["doc_id", "text_key"], "left_semi")
     words = staged(words.dropDuplicates(["doc_id", "text_key"]), "passage-words")

@@ -7,7 +7,7 @@ values that depend on the order of rows (such as generated keys) stay fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.session import new_work_dir
 from changeflow.sources.fs import delete_tree
@@ -29,3 +29,8 @@ def staged_at(table: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 def discard(table: DataFrame, folder: str) -> None:
     """Remove a folder that :func:`staged_at` made in this run."""
     delete_tree(table.sparkSession, folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished jobs now, not when the driver next collects garbage."""
+    spark.sparkContext._jvm.System.gc()

@@ -43,20 +43,24 @@ class _ByteLetters(dict):
 class Encoder(dict):
     """Ids of a text with a tokenizer file of the ``tokenizers`` library, as little-endian 32-bit numbers.
 
-    No special tokens are added, and their strings in a text are ordinary text. As a
-    mapping it holds the ids of pieces seen lately, each with the space before it.
+    No special tokens are added. A special token's string in a text is that token, as the library has it, or ordinary
+    text with ``plain_specials``. As a mapping it holds the ids of pieces seen lately, each with the space before it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
+        added = [] if plain_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)), re.IGNORECASE) if added else None
         self.model = self.tokenizer.model
         self.letters = _ByteLetters()
         self.space = " " if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if self.added and self.added.search(text):
+            return self.whole(text)
         first, *pieces = text.split(" ")
         try:
             return self.whole(first) + b"".join(map(self.__getitem__, pieces))

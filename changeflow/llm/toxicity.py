@@ -144,9 +144,14 @@ def fit_logistic(features: np.ndarray, label: np.ndarray, rounds: int = 50, pena
     return w.tolist()
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1 and higher for likelier toxic texts. Null, empty and wordless texts score by the constant alone."""
-    schema = docs.withColumn("score", F.lit(0.0)).schema
+def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
+    """``docs`` with ``output``, from 0 to 1 and higher for likelier toxic texts.
+
+    Null, empty and wordless texts score by the constant alone. Repeated rows are scored each. A column that is already named
+    ``output`` is replaced.
+    """
+    docs = docs.drop(output)
+    schema = docs.withColumn(output, F.lit(0.0)).schema
     ratios, weights = model.ratios, np.array(model.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -199,3 +199,18 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
         if name == "mixture":
             assert ids == {r.doc_id for r in before.collect()}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ids
+
+
+def test_columns_with_equal_names_are_replaced_or_kept(spark):
+    rows = [(k, f"gronk river {k}" if k % 2 else f"stone river {k} walks by the green table", "en", f"s{k % 2}", 0) for k in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = train_toxicity(docs, spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, toxic int"))
+    scored = score_toxicity(score_toxicity(docs, model), model)
+    assert scored.columns == [*docs.columns, "score"] and scored.where("score between 0 and 1").count() == 60
+    found = find_personal_data(find_personal_data(docs))
+    assert found.columns == [*docs.columns, "personal_data"] and found.count() == 60
+    mixed = mix_sources(mix_sources(docs))
+    assert mixed.columns == [*docs.columns, "mix_pass", "mix_at"] and mixed.count() >= 60
+    named = docs.withColumns({"_id": F.lit(1), "_key": F.lit("x"), "_text_key": F.lit(2), "class_key": F.lit(3)})
+    kept = corpus_pipeline.keep_one_of_each(spark, named.union(named), "")
+    assert kept.columns == named.columns and kept.select("doc_id").distinct().count() == kept.count()

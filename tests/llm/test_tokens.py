@@ -28,7 +28,6 @@ def texts(n, seed=1):
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_tokenizers_ids(file):
     encoder, plain = Encoder(tokenizer_file(file)), Tokenizer.from_file(tokenizer_file(file))
-    plain.encode_special_tokens = True
     for text in filter(None, texts(3000)):
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:50]
 
