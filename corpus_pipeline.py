@@ -19,10 +19,17 @@ from changeflow.llm.staging import staged
 from changeflow.llm.toxicity import score_toxicity, train_toxicity
 
 
+def _free(docs: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores as it takes to differ from the columns of ``docs``."""
+    mark = "_" * (1 + max((len(c) for c in docs.columns), default=0))
+    return [name if name not in docs.columns else name + mark for name in names]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic, by a model trained on ``labels``."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    (score,) = _free(docs, "score")
+    return score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,10 +38,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Of rows that repeat both id and text, one stays.
     """
     classes = similar_texts(docs).where("class_key is not null")
+    key, own_id, text_key = _free(docs, "_key", "_id", "_text_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
-    chosen = classes.groupBy("class_key").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text_key"))
-    rows = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit(""))))
-    kept = rows.join(chosen, (F.col("_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_key"])
+    chosen = classes.groupBy("class_key").agg(first).select(F.col("first.doc_id").alias(own_id), F.col("first.text_key").alias(text_key))
+    rows = docs.withColumn(key, F.md5(F.coalesce("text", F.lit(""))))
+    kept = rows.join(chosen, (F.col(key) == F.col(text_key)) & F.col("doc_id").eqNullSafe(F.col(own_id))).dropDuplicates([key])
     wordless = docs.where(F.translate(F.coalesce("text", F.lit("")), " \t\n\r\f\v", "") == "")
     return kept.select(*docs.columns).union(wordless)
 
