@@ -30,7 +30,7 @@ DISCOUNT = 0.75
 #: Words of the passages whose highest mean counts, besides the whole text.
 PASSAGES = (1, 2, 12)
 #: Bytes of text handled at once, and n-grams gathered before a task passes them on.
-SLICE, GATHERED = 1_000_000, 3_000_000
+SLICE, GATHERED = 1_000_000, 1_000_000
 
 #: Marks a free slot; no n-gram has this key.
 FREE = np.int64(-(2**63))
