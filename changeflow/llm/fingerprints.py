@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 #: Places of a fingerprint. The standard error of a likeness is at most 1/16.
 PLACES = 64
+#: Places that one aggregate ranks. The code for all of them would be too long for the virtual machine to compile, and run many times slower.
+TOGETHER = 16
 LAST_ID = 2**63 - 1
 
 
 def word_weights(rows: DataFrame, text: str, other: str) -> DataFrame:
-    """One row per distinct word of each row's two texts, with ``word`` (hashed) and its count in both (``weight`` and ``other_weight``, null for none).
+    """One row per distinct word of each row's two texts, with ``word`` (hashed), its count ``weight`` and the ``side`` it stands on.
 
-    A row whose texts have no words gives a null word. Words lie between white space. All other columns are kept.
+    A word that both texts have equally often gives one row with side ``both``; otherwise each text that has it gives a row of its own,
+    ``one`` or ``other``. A row whose texts have no words gives a null word. Words lie between white space. All other columns are kept.
     """
     split = lambda text: F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\n\t\r\f\v", "     "), " "), "")
     marked = lambda text, mark: F.transform(split(text), lambda word: F.concat(word, F.lit(mark)))  # the last character tells the text
@@ -34,18 +37,17 @@ def word_weights(rows: DataFrame, text: str, other: str) -> DataFrame:
     word, count = lambda k: F.substring(F.get("_words", k), F.lit(1), F.length(F.get("_words", k)) - 1), lambda k, n: k - F.coalesce(F.get("_lasts", n - 1), F.lit(-1))
     term = lambda k, n: F.struct(F.xxhash64(word(k)).alias("word"), F.endswith(F.get("_words", k), F.lit("1")).alias("is_other"), count(k, n).alias("n"))
     rows = rows.withColumn("_terms", F.transform("_lasts", term))
-    # a word of both texts has two neighbouring terms, which become one
-    twin = lambda t, k: F.when(F.get("_terms", k)["word"] == t["word"], F.get("_terms", k)["n"])
-    both = lambda t, k: F.when(~t["is_other"], F.struct(t["word"].alias("word"), t["n"].alias("weight"), twin(t, k + 1).alias("other_weight"))).when(
-        twin(t, k - 1).isNull(), F.struct(t["word"].alias("word"), F.lit(None).cast("int").alias("weight"), t["n"].alias("other_weight"))
-    )
-    terms = F.filter(F.transform("_terms", both), lambda t: t.isNotNull())
-    return rows.withColumn("_both", terms).select(*(c for c in rows.columns if c[0] != "_"), F.explode_outer("_both").alias("_term")).select("*", "_term.*").drop("_term")
+    # the two terms of a word of both texts are neighbours
+    same = lambda t, k: F.coalesce((F.get("_terms", k)["word"] == t["word"]) & (F.get("_terms", k)["n"] == t["n"]), F.lit(False))
+    side = lambda t, k: F.when(t["is_other"], F.when(~same(t, k - 1), "other")).otherwise(F.when(same(t, k + 1), "both").otherwise("one"))
+    sided = F.transform("_terms", lambda t, k: F.struct(t["word"].alias("word"), t["n"].alias("weight"), side(t, k).alias("side")))
+    rows = rows.withColumn("_sided", F.filter(sided, lambda t: t["side"].isNotNull()))
+    return rows.select(*(c for c in rows.columns if c[0] != "_"), F.explode_outer("_sided").alias("_term")).select("*", "_term.*").drop("_term")
 
 
-def rank(word: Column, log_weight: Column, place: int) -> Column:
+def rank(word: Column, log_weight: Column, place: Column) -> Column:
     """The rank of a word with its weight in one place of the fingerprint. Equal ranks mean the same word at the same level."""
-    a, b = F.xxhash64(word, F.lit(2 * place)), F.xxhash64(word, F.lit(2 * place + 1))
+    a, b = F.xxhash64(word, 2 * place), F.xxhash64(word, 2 * place + 1)
     unit = lambda bits, low, n: ((F.shiftrightunsigned(bits, low).bitwiseAND(2**n - 1)) + 0.5) / 2.0**n
     spread = -F.log(unit(a, 0, 20) * unit(a, 20, 20))  # gamma variates with shape 2
     height = -F.log(unit(b, 0, 31) * unit(b, 31, 31))
@@ -57,14 +59,17 @@ def rank(word: Column, log_weight: Column, place: int) -> Column:
 def fingerprints(rows: DataFrame, text: str, other: str, keys: list[str], places: int = PLACES) -> DataFrame:
     """``keys``, and the fingerprints ``samples`` and ``other_samples`` (lowest ranks) of two texts of each row; ``keys`` must tell rows apart.
 
-    Texts without words have null in every place. Texts with the same words in any order have the same fingerprint. A word's random
-    numbers are drawn once for both texts.
+    Texts without words have null in every place. Texts with the same words in any order have the same fingerprint. Words that both texts
+    have equally often are ranked once for both.
     """
-    weights = word_weights(rows.select(*keys, text, other), text, other)
-    weights = weights.withColumns({name: F.log(name) for name in ("weight", "other_weight")})
-    sides = {"samples": "weight", "other_samples": "other_weight"}
-    lowest = [F.min(rank(F.col("word"), F.col(weight), k)).alias(f"_{name}_{k}") for k in range(places) for name, weight in sides.items()]
-    return weights.groupBy(*keys).agg(*lowest).select(*keys, *(F.array(*(f"_{name}_{k}" for k in range(places))).alias(name) for name in sides))
+    weights = word_weights(rows.select(*keys, text, other), text, other).withColumn("log_weight", F.log("weight"))
+    weights = weights.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(places - 1), F.lit(TOGETHER))))
+    lowest = [F.min(rank(F.col("word"), F.col("log_weight"), F.col("first") + k)).alias(f"_{k}") for k in range(TOGETHER)]
+    by_side = weights.groupBy(*keys, "first", "side").agg(*lowest)
+    without = lambda side: F.array(*(F.min(F.when(F.col("side") != side, F.col(f"_{k}"))) for k in range(TOGETHER)))
+    parts = by_side.groupBy(*keys, "first").agg(without("other").alias("samples"), without("one").alias("other_samples"))
+    whole = lambda name: F.slice(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("first", name))), lambda part: part[name])), 1, places)
+    return parts.groupBy(*keys).agg(whole("samples").alias("samples"), whole("other_samples").alias("other_samples"))
 
 
 def as_text(samples: Column) -> Column:
