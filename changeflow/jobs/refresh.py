@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.jobs.tables import REPORT_DATE, REPORT_DAYS, control_table, current, new_lake, table
+from changeflow.jobs.tables import REPORT_DATE, REPORT_DAYS, STORE_FOLDS, control_table, current, new_lake, table
 from changeflow.operators import gold
 from changeflow.plans import refresh
 from changeflow.sources import catalog
@@ -52,6 +52,25 @@ def daily_refresh(spark: SparkSession, root: str, as_of=REPORT_DATE, days: int =
     return lake.gold(refresh.SUMMARY_TABLE).read()
 
 
+def refresh_with_source_deletes(spark: SparkSession, root: str, as_of=REPORT_DATE) -> DataFrame:
+    """Refresh orders (current rows) and customers (history) so that what was deleted at the source leaves the customer summary."""
+    folds = {"Orders": 1, "Customers": 2}
+    rows = [
+        {
+            "source_database": "store", "source_schema": "dbo", "source_table": name,
+            "destination_catalog": "lake", "destination_schema": "bronze", "destination_table": name.lower(),
+            "driving_column": STORE_FOLDS[name.lower()].sequence_by, "primary_keys": list(STORE_FOLDS[name.lower()].keys),
+            "scd_type": scd_type, "enabled": True,
+        }
+        for name, scd_type in folds.items()
+    ]
+    control_df = ctl.new_rows(spark, rows)
+    lake = _lake_over(spark, root, "deletes", control_df)
+    sources = {name: table(spark, root, f"src_{name.lower()}") for name in folds}
+    refresh.daily_refresh(lake, control_df, sources, as_of, end_deleted=True)
+    return lake.gold(refresh.SUMMARY_TABLE).read()
+
+
 def gold_materialize(spark: SparkSession, root: str, as_of=REPORT_DATE, days: int = REPORT_DAYS) -> DataFrame:
     """Write both gold tables with their names and comments; read them back."""
     lake = new_lake(spark, "gold")

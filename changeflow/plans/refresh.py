@@ -8,6 +8,8 @@ written; every consumer uses that one reading.
 - :func:`ingest_step` polls every enabled source into bronze.
 - :func:`silver_step` folds each enabled bronze table by its control row,
   through a raw stream and a checkpointed silver flow.
+- :func:`deletes_step`, if asked for, takes keys that are gone from their source
+  out of the current rows, which polling alone can't notice.
 - :func:`gold_step` rebuilds both gold tables from silver. A disabled table
   keeps its last silver snapshot, which gold goes on reading.
 """
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -40,10 +42,11 @@ class FrozenTableError(MissingTableError):
 
 @dataclass
 class RefreshResult:
-    """What a refresh did: rows landed and rows left out, per destination,
+    """What a refresh did: rows landed, rows left out and keys found deleted, per destination,
     tables written, and enabled tables skipped because nothing has landed."""
 
     landed: dict[str, int] = field(default_factory=dict)
+    deleted: dict[str, int] = field(default_factory=dict)
     excluded: dict[str, dict] = field(default_factory=dict)
     silver: list[str] = field(default_factory=list)
     gold: list[str] = field(default_factory=list)
@@ -81,12 +84,45 @@ def silver_step(lake: Lake, control_df: DataFrame, result: RefreshResult) -> Non
     landed = [row for row in rows if lake.has_bronze(ctl.destination(row))]
     flows = [SilverFlow(lake, settings_from_control(row)) for row in landed]
     result.skipped += [row.destination_table for row in rows if row not in landed]
+    for flow in flows:
+        flow.repair()
     run_all([(flow, raw_stream(lake, flow.settings.bronze)) for flow in flows])
     for flow in flows:
         result.excluded[flow.settings.destination_table] = flow.excluded()
         result.silver.append(flow.table.name)
 
 
+def deletes_step(lake: Lake, control_df: DataFrame, sources: Callable[[str], DataFrame]) -> dict[str, int]:
+    """End the current rows of keys that their live source no longer has; returns their number per destination.
+
+    Only the key columns of source and silver are compared. Deleted rows stay in bronze, and the history of a type 2 table ends at the watermark.
+    """
+    rows = [row for row in ctl.enabled_settings(control_df) if lake.has_bronze(ctl.destination(row))]
+
+    def end(row) -> int:
+        source = sources(row.source_table)
+        mark = ingest.watermark(lake, ctl.destination(row), row.driving_column, source.schema[row.driving_column].dataType)
+        flow = SilverFlow(lake, settings_from_control(row))
+        # Without any watermark no row could be folded, so silver is empty.
+        return 0 if mark.text is None or not flow.table.exists() else flow.end_deleted(source, mark.literal())
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(rows)))) as pool:
+        return dict(zip([row.destination_table for row in rows], pool.map(end, rows)))
+
+
+def withdraw_polls(flow: SilverFlow, batches: Iterable[int]) -> None:
+    """Withdraw batches of faulty polls from bronze and repair silver as if they had never landed.
+
+    The next poll starts again from the watermark of the batches that remain. If the call stops midway, the next
+    :func:`silver_step` completes the repair.
+    """
+    bronze = flow.settings.landed_in
+    if flow.lake.has_bronze(bronze):
+        flow.run(raw_stream(flow.lake, bronze))
+    flow.lake.withdraw(bronze, batches)
+    flow.repair()
+
+
 def _current(lake: Lake, destination_table: str) -> DataFrame:
     table = lake.silver(destination_table)
     latest = table.latest()
@@ -130,12 +166,14 @@ def daily_refresh(
     as_of=None,
     days: int = gold.DEFAULT_DAYS,
     reread: ingest.Span | None = None,
+    end_deleted: bool = False,
 ) -> RefreshResult:
     """Reconcile, ingest, then transform; the first failure stops the rest.
 
     ``sources`` gives the live source table for a control row's
     ``source_table`` (a mapping or a function). ``reread`` is how long after their stamp rows may be
-    committed (see :func:`changeflow.sources.ingest.poll`).
+    committed (see :func:`changeflow.sources.ingest.poll`). With ``end_deleted``, rows deleted at their source leave
+    the current figures (see :func:`deletes_step`); this reads the keys of every source whole.
     """
     control_df = control_df.persist()
     ctl.require_valid(control_df)
@@ -145,6 +183,8 @@ def daily_refresh(
     reconcile_step(lake, control_df)
     ingest_step(lake, control_df, lookup, result, reread)
     silver_step(lake, control_df, result)
+    if end_deleted:
+        result.deleted = deletes_step(lake, control_df, lookup)
     gold_step(lake, result, as_of, days)
     return result
 

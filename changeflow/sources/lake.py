@@ -12,7 +12,8 @@ A lake is a folder on a shared file system::
 
 Bronze is append-only. A poll is written to a hidden staging folder and then
 renamed to ``_batch_id=<n>``, so a batch is visible whole or not at all and a
-failed write cannot move the watermark. Nothing in bronze is ever rewritten.
+failed write cannot move the watermark. Nothing in bronze is ever rewritten. Batches
+of a faulty poll can be withdrawn: they move to ``_withdrawn`` beside the others, where no reader looks.
 A batch whose columns changed their type, or which has one of the history's own
 column names, is refused before anything is written. The columns of all batches
 so far are kept in a log, so that readers need not open old files for them.
@@ -381,6 +382,32 @@ class Lake:
         names = fs.list_names(self.spark, self.bronze_path(destination_table))
         return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
 
+    def withdrawn_batches(self, destination_table: str | TableName) -> list[int]:
+        """Batches that :meth:`withdraw` took out of bronze."""
+        prefix = f"{BATCH_COLUMN}="
+        names = fs.list_names(self.spark, f"{self.bronze_path(destination_table)}/_withdrawn")
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+    def withdraw(self, destination_table: str | TableName, batches: Iterable[int]) -> None:
+        """Take batches landed under this lake's root out of bronze.
+
+        Their rows stay stored, but no reader, watermark, stream or rebuild sees them, and their numbers are not used
+        again. Batches already withdrawn are passed over, so a stopped call can be repeated.
+        """
+        wanted = set(batches) - set(self.withdrawn_batches(destination_table))
+        unknown = wanted - set(self.own_batches(destination_table))
+        if unknown:
+            raise LookupError(f"bronze {destination_table} has no batches {sorted(unknown)[:10]} of its own")
+        base = self.bronze_path(destination_table)
+        for batch in sorted(wanted):
+            fs.rename(self.spark, f"{base}/{BATCH_COLUMN}={batch}", f"{base}/_withdrawn/{BATCH_COLUMN}={batch}")
+
+    def read_withdrawn(self, destination_table: str | TableName, batches: Iterable[int]) -> DataFrame:
+        """The rows of some withdrawn batches, with their ``_batch_id``."""
+        base = f"{self.bronze_path(destination_table)}/_withdrawn"
+        reader = self.spark.read.schema(self._own_schema(destination_table)).option("basePath", base)
+        return reader.parquet(*(f"{base}/{BATCH_COLUMN}={batch}" for batch in batches))
+
     def attached_batches(self, destination_table: str | TableName) -> list[int]:
         """Batch numbers of an attached landed table (read once, then kept)."""
         if not self.attached_path(destination_table):
@@ -464,9 +491,9 @@ class Lake:
         """
         if BATCH_COLUMN in rows.columns:
             rows = rows.drop(BATCH_COLUMN)
-        existing = self.bronze_batches(destination_table)
+        existing = {*self.bronze_batches(destination_table), *self.withdrawn_batches(destination_table)}
         if batch_id is None:
-            batch_id = (existing[-1] + 1) if existing else 0
+            batch_id = max(existing, default=-1) + 1
         elif batch_id in existing:
             raise FileExistsError(f"bronze {destination_table} already has batch {batch_id}")
         self._admit(destination_table, rows.schema)
@@ -497,7 +524,7 @@ class Lake:
         prefix = f"{BATCH_COLUMN}="
         staged = sorted(int(n[len(prefix):]) for n in fs.list_names(self.spark, staging) if n.startswith(prefix))
         wanted = staged if batches is None else sorted(set(batches) & set(staged))
-        clash = set(wanted) & set(self.bronze_batches(destination_table))
+        clash = set(wanted) & {*self.bronze_batches(destination_table), *self.withdrawn_batches(destination_table)}
         if clash:
             raise FileExistsError(f"bronze {destination_table} already has batches {sorted(clash)[:10]}")
         base = self.bronze_path(destination_table)

@@ -30,6 +30,9 @@ reads and rewrites only the ranges that its keys fall into.
 
 Rows with a null key or driving value are left out and counted; the running
 totals are stored with each snapshot.
+
+Two corrections commit a version between runs and leave the checkpoint as it is: :meth:`SilverFlow.repair`
+after polls were withdrawn, and :meth:`SilverFlow.end_deleted` for keys that the source no longer has.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,6 +63,11 @@ class FlowSettings:
     scd_type: int
     bronze: TableName | None = None
 
+    @property
+    def landed_in(self) -> str | TableName:
+        """The bronze table that the flow reads."""
+        return self.bronze or self.destination_table
+
     def digest(self) -> str:
         """Short fingerprint of the settings."""
         text = json.dumps([list(self.keys), self.sequence_by, self.scd_type, *(self.bronze or ())])
@@ -118,8 +126,10 @@ class SilverFlow:
         rows = counted.pop("rows")
         meta = {"epoch": epoch_id, "generation": self.generation, "settings_digest": s.digest(), "settings": s.as_meta(), "excluded": counted}
         if state is None:
+            meta["withdrawn"] = self.lake.withdrawn_batches(s.landed_in)
             table.write_ranges(scd.fold(batch, s.keys, s.sequence_by, s.scd_type), s.keys[0], rows, meta, after=0)
             return
+        meta["withdrawn"] = state["meta"].get("withdrawn", [])
         previous = state["meta"].get("excluded", {})
         meta["excluded"] = {k: int(previous.get(k, 0)) + int(v) for k, v in counted.items()}
         touched = table.touched(scd.prepare_changes(batch, s.keys, s.sequence_by), s.keys[0])
@@ -127,6 +137,64 @@ class SilverFlow:
         rows += sum(table.ranges()[n]["rows"] for n in touched)
         table.write_ranges(result, s.keys[0], rows, meta, touched, after=state["version"])
 
+    def repair(self) -> None:
+        """Make silver what it would be without the batches that were withdrawn from bronze since it was last repaired.
+
+        Only keys that occur in these batches are folded again, from the batches that remain. The batches must
+        have been folded before they were withdrawn (see :func:`changeflow.plans.refresh.withdraw_polls`). A table whose
+        settings changed is left alone, since its next run rebuilds it without them.
+        """
+        table, s, state = self.table, self.settings, self.table.latest()
+        if state is None or state["meta"].get("settings_digest") != s.digest():
+            return
+        withdrawn = self.lake.withdrawn_batches(s.landed_in)
+        fresh = sorted(set(withdrawn) - set(state["meta"].get("withdrawn", [])))
+        if not fresh:
+            return
+        gone = self.lake.read_withdrawn(s.landed_in, fresh)
+        keys = scd.prepare_changes(gone, s.keys, s.sequence_by).select(*s.keys).distinct()
+        touched = table.touched(keys, s.keys[0])
+        stored = table.read_ranges(touched)
+        result = stored.join(keys, on=list(s.keys), how="left_anti")
+        remaining = self.lake.read_bronze(s.landed_in)
+        if remaining is not None:
+            refolded = scd.fold(remaining.join(keys, on=list(s.keys), how="left_semi"), s.keys, s.sequence_by, s.scd_type)
+            result = result.unionByName(refolded, allowMissingColumns=True)
+        left_out = gone.agg(*scd.exclusion_aggregates(s.keys, s.sequence_by)).first().asDict()
+        excluded = {k: int(n) - int(left_out.get(k, 0)) for k, n in state["meta"].get("excluded", {}).items()}
+        meta = {**state["meta"], "withdrawn": withdrawn, "excluded": excluded}
+        self._correct(result.select(*stored.columns), touched, meta, state["version"])
+
+    def end_deleted(self, source: DataFrame, at: Column) -> int:
+        """Take keys that ``source``, the whole live table, no longer has out of the current rows; returns how many there were.
+
+        A type 1 table loses their rows. A type 2 table keeps their versions and ends the open one at ``at``, or at its
+        own start if that is later. A key that comes back with a newer row is current again.
+        """
+        table, s, state = self.table, self.settings, self.table.latest()
+        keys = list(s.keys)
+        stored = table.read()
+        current = scd.current_rows(stored) if s.scd_type == 2 else stored
+        gone = current.select(*keys).join(source.select(*keys), on=keys, how="left_anti").persist()
+        try:
+            n = gone.count()
+            if n:
+                touched = table.touched(gone, keys[0])
+                stored = table.read_ranges(touched)
+                result = stored.join(gone, on=keys, how="left_anti")
+                if s.scd_type == 2:
+                    end = F.coalesce(scd.END_AT, F.greatest(scd.START_AT, at))
+                    result = result.unionByName(stored.join(gone, on=keys, how="left_semi").withColumn(scd.END_AT, end))
+                self._correct(result.select(*stored.columns), touched, state["meta"], state["version"])
+            return n
+        finally:
+            gone.unpersist()
+
+    def _correct(self, result: DataFrame, touched: list[int], meta: dict, version: int) -> None:
+        """Replace some ranges of the table; the checkpoint's last batch stays the newest one folded."""
+        rows = sum(self.table.ranges()[n]["rows"] for n in touched)
+        self.table.write_ranges(result, self.settings.keys[0], rows, meta, touched, after=version)
+
     def finish(self) -> None:
         """After a run that took all there was: let a rebuild's table replace the one that readers see."""
         if self.hidden is not None and self.hidden.exists():

@@ -27,3 +27,5 @@ def test_reconcile_and_refresh(spark, sf0001, capsys):
     assert row.scd_type == 2 and row.updated_by and row.updated_at
     assert lake.gold("gold_customer_order_summary").read().count() > 0
     assert lake.ingestion_objects().read().count() == 3
+    assert main(["withdraw", "--lake", lake_root, "--table", "Orders", "--batches", "0"]) == 0
+    assert lake.silver("orders").read().count() == 0 and lake.withdrawn_batches("orders") == [0]

@@ -48,6 +48,7 @@ CASES = [
     (refresh.silver_from_control, "silver_tables"),
     (refresh.transform_refresh, "written_tables"),
     (refresh.daily_refresh, "refreshed_summary"),
+    (refresh.refresh_with_source_deletes, "summary_without_deleted"),
     (streams.silver_orders_stream, "current_orders"),
     (streams.silver_customers_stream, "customer_history"),
     (streams.silver_product_prices_stream, "price_history"),
@@ -66,6 +67,7 @@ ODD_CASES = [
     or case[0].__name__ in {
         "extract_changed_products", "missed_order_changes", "high_watermarks",
         "silver_orders_change_feed", "hot_key_history", "daily_volume_restated", "gold_price_list",
+        "refresh_with_source_deletes",
     }
 ]
 
