@@ -13,6 +13,7 @@ and a passage counts if it is long enough and its shingles are alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.shingles import SHINGLE, hashed_words, mix, shingled
-from changeflow.llm.staging import release_shuffles, staged
+from changeflow.llm.staging import discard, staged, staged_at
 
 #: Hash functions; one that has the same lowest shingle in both documents is enough to compare them.
 FUNCTIONS = 4
+#: Functions whose windows are sorted at once. More read the texts less often, but need more disk for shuffle files.
+AT_ONCE = 2
+#: Parts in which the words of both documents are brought together, each with its own shuffle files.
+PARTS = 2
 #: Shingles of the longer exact context (20 words). The shorter one is the next shingle (10 words with the window's own).
 CONTEXT = 16
 #: Shingles that may differ in a row inside a passage, and how far words may have moved by insertions.
@@ -53,12 +58,30 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("string").alias("text"))
     rows = rows.withColumn("text_key", F.hash("text"))  # tells rows with one id apart
     least = least_words - SHINGLE + 1
+    proposed = [_proposed(rows, least, _DRAWS[k : k + AT_ONCE]) for k in range(0, FUNCTIONS, AT_ONCE)]
+    pairs = reduce(DataFrame.union, proposed).groupBy("doc_id", "text_key", "other_id", "other_key")
+    pairs = staged(pairs.agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")), "passage-pairs")
+    asked = pairs.select("doc_id", "text_key").union(pairs.select("other_id", "other_key")).distinct()
+    words = rows.mapInArrow(_coded, "doc_id long, text_key int, words binary").join(asked, ["doc_id", "text_key"], "left_semi")
+    words = staged(words.dropDuplicates(["doc_id", "text_key"]), "passage-words")
+    others = words.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), F.col("words").alias("other_words"))
+    found = []
+    for part in range(PARTS):
+        in_part = F.pmod(F.xxhash64("other_id", "other_key"), F.lit(PARTS)) == part
+        both = pairs.where(in_part).join(words, ["doc_id", "text_key"]).join(others.where(in_part), ["other_id", "other_key"])
+        both = both.select("doc_id", "other_id", "places", "words", "other_words")
+        found.append(staged(both.mapInArrow(lambda batches: _compared(batches, least), "doc_id long, other_id long, first_word long, n_words long"), "passages"))
+    found = reduce(DataFrame.union, found).distinct()
+    return found.withColumn("other_id", F.when(F.col("other_id") != NO_ID, F.col("other_id")))
+
+
+def _proposed(rows: DataFrame, least: int, draws: np.ndarray) -> DataFrame:
+    """Pairs of documents with the places where some of the hash functions ``draws`` find both alike."""
     schema = "value long, doc_id long, text_key int, at int, low int, high int, before int, after int, near_before int, near_after int"
-    windows = rows.mapInArrow(lambda batches: _windows(batches, least), schema)
-    lowest = rows.select("doc_id", "text").mapInArrow(lambda batches: _lowest(batches, least), "value long, doc_id long")
+    windows = rows.mapInArrow(lambda batches: _windows(batches, least, draws), schema)
+    lowest = rows.select("doc_id", "text").mapInArrow(lambda batches: _lowest(batches, least, draws), "value long, doc_id long")
     several = lowest.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").select("value", "n")
-    shared = staged(windows.join(several, "value"), "windows")
-    release_shuffles(docs.sparkSession)  # those of all windows are the largest files of the job
+    shared, folder = staged_at(windows.join(several, "value"), "windows")
     side = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64("value", F.lit(name), name))
     around = F.array(F.col("value"), *map(side, ("before", "after", "near_before", "near_after")))
     keys = F.when(F.col("n") > 2, F.array_compact(around)).otherwise(F.array("value"))
@@ -70,41 +93,35 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shift = (F.round((F.col("first.at") - F.col("at")) / (GAP / 2)) * (GAP // 2)).cast("int")
     ends = ["doc_id", "text_key", F.col("first.doc_id").alias("other_id"), F.col("first.text_key").alias("other_key")]
     place = F.struct((F.floor(F.col("at") / STEP).cast("int") * STEP).alias("at"), shift.alias("shift"))
-    pairs = staged(pairs.groupBy(*ends).agg(F.collect_set(place).alias("places")), "passage-pairs")
-    release_shuffles(docs.sparkSession)
-    asked = pairs.select("doc_id", "text_key").union(pairs.select("other_id", "other_key")).distinct()
-    words = rows.mapInArrow(_coded, "doc_id long, text_key int, words binary").join(asked, ["doc_id", "text_key"], "left_semi")
-    words = staged(words.dropDuplicates(["doc_id", "text_key"]), "passage-words")
-    others = words.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), F.col("words").alias("other_words"))
-    both = pairs.join(words, ["doc_id", "text_key"]).join(others, ["other_id", "other_key"]).select("doc_id", "other_id", "places", "words", "other_words")
-    found = both.mapInArrow(lambda batches: _compared(batches, least), "doc_id long, other_id long, first_word long, n_words long").distinct()
-    return found.withColumn("other_id", F.when(F.col("other_id") != NO_ID, F.col("other_id")))
+    places = staged(pairs.groupBy(*ends).agg(F.collect_set(place).alias("places")), "places")
+    discard(shared, folder)
+    return places
 
 
-def _min_hashes(texts: pa.Array, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of ``texts`` and each hash function: the first text, shingles, where each text's start, whose they are, and places and values of the min-hashes."""
+def _min_hashes(texts: pa.Array, least: int, draws: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of ``texts`` and each of the hash functions ``draws``: the first text, shingles, where each text's start, whose they are, and places and values of the min-hashes."""
     for first, words, starts in hashed_words(texts):
         shingles, bounds = shingled(words, starts)
         if len(shingles) >= least:
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            for draw in _DRAWS:
+            for draw in draws:
                 value = mix(shingles * draw)
                 at = lowest_somewhere(value, bounds[1:][owner], least)
                 yield first, shingles, bounds, owner[at], at, value[at]
 
 
-def _lowest(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _lowest(batches: Iterator[pa.RecordBatch], least: int, draws: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
-        for first, _, _, owner, _, value in _min_hashes(batch["text"], least):
+        for first, _, _, owner, _, value in _min_hashes(batch["text"], least, draws):
             yield pa.record_batch({"value": value.view(np.int64), "doc_id": doc_ids[first + owner]})
 
 
-def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], least: int, draws: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids, text_keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
-        for first, shingles, bounds, owner, at, value in _min_hashes(batch["text"], least):
-            low, high = window_bounds(value.tolist(), at.tolist(), owner.tolist(), bounds.tolist())
+        for first, shingles, bounds, owner, at, value in _min_hashes(batch["text"], least, draws):
+            low, high = window_bounds(value, at, owner, bounds)
             begin, end = bounds[:-1][owner], bounds[1:][owner]
             left, right = at - CONTEXT + 1, at + CONTEXT
             columns = {
@@ -112,8 +129,8 @@ def _windows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
                 "doc_id": doc_ids[first + owner],
                 "text_key": text_keys[first + owner],
                 "at": (at - begin).astype(np.int32),
-                "low": (np.array(low, np.int64) - begin).astype(np.int32),
-                "high": (np.array(high, np.int64) - begin).astype(np.int32),
+                "low": (low - begin).astype(np.int32),
+                "high": (high - begin).astype(np.int32),
                 "before": pa.array(_context(shingles, left), mask=left < begin),
                 "after": pa.array(_context(shingles, at), mask=right > end),
                 "near_before": pa.array(_next(shingles, at - SHINGLE), mask=at - SHINGLE < begin),
@@ -151,27 +168,32 @@ def lowest_somewhere(value: np.ndarray, end: np.ndarray, width: int) -> np.ndarr
     return np.flatnonzero((_sliding(padded, width, np.maximum) == value) & (value > 0))
 
 
-def window_bounds(value: list[int], at: list[int], owner: list[int], bounds: list[int]) -> tuple[list[int], list[int]]:
+def window_bounds(value: np.ndarray, at: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last place around each of the places ``at`` without a lower value (or an equal one before it).
 
-    Builds the Cartesian tree of the values with a stack. Places that are left out never bound a window that is kept.
+    These are the bounds of its parent in the Cartesian tree of the values. Places that are left out never bound a window that is kept.
     """
-    low, high, open_places = [0] * len(at), [0] * len(at), []
-    text = -1
-    for k, v in enumerate(value):
-        if owner[k] != text:
-            for j in open_places:
-                high[j] = bounds[text + 1] - 1
-            open_places, text = [], owner[k]
-        while open_places and value[open_places[-1]] > v:
-            high[open_places.pop()] = at[k] - 1
-        low[k] = at[open_places[-1]] + 1 if open_places else bounds[text]
-        open_places.append(k)
-    for j in open_places:
-        high[j] = bounds[text + 1] - 1
+    fence = np.append(0, np.cumsum(np.diff(owner) != 0)) + 1 if len(at) else owner
+    here = np.arange(len(at)) + fence  # before, between and after the texts stands a zero, which is lower than all values
+    values = np.zeros(len(at) + (fence[-1] if len(at) else 0) + 1, np.uint64)
+    values[here] = value
+    first, last = np.zeros(len(values), np.int64), np.zeros(len(values), np.int64)
+    first[here], last[here] = at + 1, at - 1
+    before, after = _nearest(values, here, -1, np.greater), _nearest(values, here, 1, np.greater_equal)
+    low = np.where(values[before] > 0, first[before], bounds[:-1][owner])
+    high = np.where(values[after] > 0, last[after], bounds[1:][owner] - 1)
     return low, high
 
 
+def _nearest(values: np.ndarray, here: np.ndarray, step: int, passed) -> np.ndarray:
+    """For each of the places ``here``, the next one in the direction of ``step`` whose value is not ``passed``: higher ones are skipped with all that they skip."""
+    near, left = np.arange(len(values)) + step, here
+    while len(left):
+        left = left[passed(values[near[left]], values[left])]
+        near[left] = near[near[left]]
+    return near[here]
+
+
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as two bytes for each word. Runs of five such codes tell shingles apart but for one in 65,536."""
     for batch in batches:
