@@ -1,7 +1,7 @@
 """Data-quality reports over bronze and silver tables.
 
-Every report is an aggregate with partial (map-side) aggregation, so a hot key
-or an oversized first batch is reduced before the shuffle; only the final
+Reports by key or batch are aggregates with partial (map-side) aggregation, so a hot
+key or an oversized first batch is reduced before the shuffle; only the final
 counts are small enough to reach the driver, and only the checks that must
 stop a run read them there.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from changeflow.functions.ordering import comparable
 from changeflow.operators.scd import BATCH_COLUMN, END_AT, START_AT, next_in_key
 
+#: Rows that one task compares as a whole; what it keeps in memory grows with them.
+TASK_ROWS = 500_000
+
 
 class IntegrityError(RuntimeError):
     """A check found violations; the run must stop."""
@@ -52,8 +55,11 @@ def duplicate_profile(bronze: DataFrame) -> DataFrame:
     types = dict((f.name, f.dataType) for f in bronze.schema.fields)
     # Maps cannot be grouped on; they are compared through their JSON text.
     payload = [comparable(c, types[c]).alias(c) for c in bronze.columns if c != BATCH_COLUMN]
-    per_batch = bronze.groupBy(*payload, F.col(BATCH_COLUMN)).agg(F.count(F.lit(1)).alias("_n"))
     names = [c for c in bronze.columns if c != BATCH_COLUMN]
+    # Few rows are alike, so counting them before the shuffle would fill memory and save little. Alike rows meet
+    # once, for both counts, in as many tasks as the table needs.
+    rows = bronze.select(*payload, BATCH_COLUMN).repartition(bronze.count() // TASK_ROWS + 1, *names)
+    per_batch = rows.groupBy(*names, BATCH_COLUMN).agg(F.count(F.lit(1)).alias("_n"))
     per_row = per_batch.groupBy(*names).agg(
         F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_same_batch")
     )

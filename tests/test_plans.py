@@ -81,3 +81,14 @@ def test_prices_as_of_filters_at_the_scan(spark, sf001):
 
     text = plan(history.prices_as_of(spark, sf001))
     assert "LessThanOrEqual(ModifiedDate" in text and text.count("Exchange") == 1
+
+
+def test_alike_rows_meet_in_tasks_of_bounded_size(spark, monkeypatch):
+    from changeflow.operators import audit
+
+    monkeypatch.setattr(audit, "TASK_ROWS", 100)
+    # Every row lands twice, in two batches; the first ten once more in the first of them.
+    rows = spark.range(500).selectExpr("id AS k", "explode(if(id < 10, array(1, 1, 2), array(1, 2))) AS _batch_id")
+    report = audit.duplicate_profile(rows)
+    assert plan(report).count("Exchange hashpartitioning") == 1 and ", 11), REPARTITION_BY_NUM" in plan(report)
+    assert report.first().asDict() == {"row_count": 1010, "distinct_rows": 500, "repeated_rows": 510, "same_batch_repeats": 10}
