@@ -295,6 +295,11 @@ def fold(df: DataFrame, keys: str | Sequence[str], sequence_by: str, scd_type: i
     raise ValueError(f"scd_type must be 1 or 2, not {scd_type!r}")
 
 
+def versions(df: DataFrame, keys: str | Sequence[str], sequence_by: str, scd_type: int) -> DataFrame:
+    """The change rows that a fold by this SCD type needs of ``df``, also when it is folded together with others later."""
+    return (scd1 if scd_type == 1 else dedup_versions)(df, keys, sequence_by)
+
+
 def exclusion_aggregates(keys: str | Sequence[str], sequence_by: str) -> list[Column]:
     """Aggregate columns ``excluded_rows``, ``null_key_rows`` and
     ``null_sequence_rows`` (see :func:`exclusion_counts`)."""

@@ -272,6 +272,16 @@ class RangedTable(SnapshotTable):
             ranges = [{"from": None, "folder": folder, "rows": 0}]
         return self._commit(folder, {**meta, "ranges": ranges, "schema": df.schema.jsonValue()}, after, [r["folder"] for r in fresh.values()])
 
+    def add_part(self, df: DataFrame, meta: dict, after: int) -> int:
+        """Commit a version that has the rows of ``df`` besides those it had, in a folder of their own.
+
+        Parts may hold any values, so a table with several has to be written by :meth:`write_ranges` before single ranges of it are used.
+        """
+        folder = f"v-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.path}/{folder}")
+        part = {"from": None, "folder": folder, "rows": self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}").count()}
+        return self._commit(folder, {**meta, "ranges": [*self.ranges(), part], "schema": df.schema.jsonValue()}, after, [folder])
+
     def rebuilding(self, generation: str) -> "RangedTable":
         """The same table as a rebuild keeps it, hidden from readers until :meth:`adopt`."""
         return RangedTable(self.spark, self.path, self.name, self.keep, log=f"_rebuild-{generation}")

@@ -21,8 +21,10 @@ and it is still there. Otherwise a new generation begins: it re-reads all of
 bronze and its first batch ignores the old silver state, so a changed setting,
 also one that is changed back, and a lost checkpoint both lead to a full rebuild.
 
-A rebuild takes bronze in steps and keeps what it has so far in a hidden version of the table. Only once
-it has caught up does that replace the table that readers see. A rebuild that was stopped
+A rebuild takes bronze in steps and keeps what it has so far in a hidden version of the table. Each step reduces its
+own rows to their versions and adds them as a part, without reading earlier parts, so that the work
+does not grow with the number of steps. Once it has caught up, the parts are folded together, and
+only then does the result replace the table that readers see. A rebuild that was stopped
 goes on after its last finished step.
 
 A large silver table is stored in ranges of its first key (see :mod:`changeflow.sources.lake`); a micro-batch
@@ -132,6 +134,11 @@ class SilverFlow:
         meta["withdrawn"] = state["meta"].get("withdrawn", [])
         previous = state["meta"].get("excluded", {})
         meta["excluded"] = {k: int(previous.get(k, 0)) + int(v) for k, v in counted.items()}
+        if self.hidden is not None:
+            stored = table.read().drop(*scd.INTERVAL_COLUMNS)
+            _, changes = scd.align_schemas(stored, scd.prepare_changes(batch, s.keys, s.sequence_by))
+            table.add_part(scd.versions(changes, s.keys, s.sequence_by, s.scd_type), {**meta, "in_parts": True}, after=state["version"])
+            return
         touched = table.touched(scd.prepare_changes(batch, s.keys, s.sequence_by), s.keys[0])
         result = scd.apply_changes(table.read_ranges(touched), batch, s.keys, s.sequence_by, s.scd_type)
         rows += sum(table.ranges()[n]["rows"] for n in touched)
@@ -198,9 +205,18 @@ class SilverFlow:
     def finish(self) -> None:
         """After a run that took all there was: let a rebuild's table replace the one that readers see."""
         if self.hidden is not None and self.hidden.exists():
+            self._fold_parts()
             self.table.adopt(self.hidden)
             self.hidden = None
 
+    def _fold_parts(self) -> None:
+        """Fold the parts that a rebuild's steps left into one table; a rebuild of one step is folded already."""
+        table, s, state = self.hidden, self.settings, self.hidden.latest()
+        if state["meta"].get("in_parts"):
+            rows = sum(r["rows"] for r in table.ranges())
+            result = scd.fold(table.read().drop(*scd.INTERVAL_COLUMNS), s.keys, s.sequence_by, s.scd_type)
+            table.write_ranges(result, s.keys[0], rows, {**state["meta"], "in_parts": False}, after=state["version"])
+
     def start(self, raw: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
         """Start a triggered run over ``raw``: it processes what has landed, then stops. Call :meth:`finish` after it.
 

@@ -111,6 +111,25 @@ def test_a_stopped_rebuild_goes_on_and_stays_hidden(spark):
     assert lake.silver("t").read().count() == 6 and epochs == sorted(set(epochs)) and len(epochs) == 6
 
 
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_steps_of_a_rebuild_keep_only_their_own_rows(spark, scd_type):
+    lake, day = lake_for(spark), lambda n: dt.datetime(2024, 1, n)
+    for rows in ([(1, "a", day(5)), (2, "b", day(1))], [(1, "late", day(2)), (1, "a", day(5))], [(2, "c", day(1)), (3, None, day(3)), (None, "x", day(4))], [(1, "d", day(9))]):
+        lake.land_batch("t", spark.createDataFrame(rows, VERSIONS).coalesce(1))
+    flow, kept = SilverFlow(lake, FlowSettings("t", ("k",), "ts", scd_type)), []
+
+    def fold(batch, epoch_id):
+        flow.process_batch(batch, epoch_id)
+        kept.append([r["rows"] for r in flow.hidden.ranges()])
+
+    flow.run(raw_stream(lake, "t", step_bytes=1), on_batch=fold)
+    own = [2, 1, 2, 1] if scd_type == 1 else [2, 2, 2, 1]
+    assert kept == [own[:n] for n in range(1, 5)]
+    fresh = scd.fold(lake.read_bronze("t"), ["k"], "ts", scd_type)
+    assert sorted(map(tuple, flow.read().select(*fresh.columns).collect())) == sorted(map(tuple, fresh.collect()))
+    assert flow.excluded()["null_key_rows"] == 1 and len(flow.table.ranges()) == 1
+
+
 def test_late_commits_land_once(spark):
     lake, day = lake_for(spark), lambda n: dt.datetime(2024, 1, n)
     poll = lambda rows: ingest.poll(lake, "t", spark.createDataFrame(rows, VERSIONS), "ts", reread=dt.timedelta(days=5)).rows_landed
