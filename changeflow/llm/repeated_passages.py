@@ -58,7 +58,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).cast("string").alias("text"))
     rows = rows.withColumn("text_key", F.hash("text"))  # tells rows with one id apart
     least = least_words - SHINGLE + 1
-    proposed = [_proposed(rows, least, _DRAWS[k : k + AT_ONCE]) for k in range(0, FUNCTIONS, AT_ONCE)]
+    several = staged(_several(rows, least), "shared-values")
+    proposed = [_proposed(rows, least, _DRAWS[k : k + AT_ONCE], several) for k in range(0, FUNCTIONS, AT_ONCE)]
     pairs = reduce(DataFrame.union, proposed).groupBy("doc_id", "text_key", "other_id", "other_key")
     pairs = staged(pairs.agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")), "passage-pairs")
     asked = pairs.select("doc_id", "text_key").union(pairs.select("other_id", "other_key")).distinct()
@@ -75,12 +76,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     return found.withColumn("other_id", F.when(F.col("other_id") != NO_ID, F.col("other_id")))
 
 
-def _proposed(rows: DataFrame, least: int, draws: np.ndarray) -> DataFrame:
-    """Pairs of documents with the places where some of the hash functions ``draws`` find both alike."""
+def _several(rows: DataFrame, least: int) -> DataFrame:
+    """Min-hashes of all functions that several documents have, with how often they occur; the texts are read once for all."""
+    lowest = rows.select("doc_id", "text").mapInArrow(lambda batches: _lowest(batches, least, _DRAWS), "value long, doc_id long")
+    counts = lowest.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+    return counts.where("first < last").select("value", "n")
+
+
+def _proposed(rows: DataFrame, least: int, draws: np.ndarray, several: DataFrame) -> DataFrame:
+    """Pairs of documents with the places where some of the hash functions ``draws`` find both alike. ``several`` is that of :func:`_several`."""
     schema = "value long, doc_id long, text_key int, at int, low int, high int, before int, after int, near_before int, near_after int"
     windows = rows.mapInArrow(lambda batches: _windows(batches, least, draws), schema)
-    lowest = rows.select("doc_id", "text").mapInArrow(lambda batches: _lowest(batches, least, draws), "value long, doc_id long")
-    several = lowest.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").select("value", "n")
     shared, folder = staged_at(windows.join(several, "value"), "windows")
     side = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64("value", F.lit(name), name))
     around = F.array(F.col("value"), *map(side, ("before", "after", "near_before", "near_after")))

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 
 #: Words of one shingle.
 SHINGLE = 5
-#: Bytes of text hashed at once; a longer text is hashed alone.
-SLICE = 2_000_000
+#: Bytes of text hashed at once, few enough for a processor's cache; a longer text is hashed alone.
+SLICE = 400_000
 
 _PLACES = np.random.default_rng(20).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _WHITE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
