@@ -29,8 +29,8 @@ ORDER, SHORT = 7, 3
 DISCOUNT = 0.75
 #: Words of the passages whose highest mean counts, besides the whole text.
 PASSAGES = (1, 2, 12)
-#: Bytes of text handled at once, and n-grams gathered before a task passes them on.
-SLICE, GATHERED = 1_000_000, 1_000_000
+#: Texts put in lower case at once, bytes of them handled at once, and n-grams gathered before a task passes them on.
+TEXTS, SLICE, GATHERED = 1_000, 250_000, 1_000_000
 
 #: Marks a free slot; no n-gram has this key.
 FREE = np.int64(-(2**63))
@@ -174,6 +174,12 @@ def byte_grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 
     Words lie between white space and punctuation, in lower case. An n-gram holds no byte from before its word.
     """
+    for low in range(0, len(texts), TEXTS):
+        for first, *grams in _byte_grams(texts.slice(low, TEXTS)):
+            yield low + first, *grams
+
+
+def _byte_grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     lower = pc.utf8_lower(texts.fill_null("").cast(pa.large_string()))
     offsets = np.frombuffer(lower.buffers()[1], np.int64)[lower.offset : lower.offset + len(lower) + 1]
     data, first = np.frombuffer(lower.buffers()[2] or b"", np.uint8), 0

@@ -145,3 +145,11 @@ def test_short_passages_with_a_changed_word_are_found(spark):
     assert len(found) >= 0.98 * n
     for k, r in found.items():
         assert r.other_id == k - 1 and (r.first_word, r.n_words) == (70, 52 + k // 2 % 19)
+
+
+def test_shared_min_hashes_of_all_functions_come_from_one_reading(spark):
+    from changeflow.llm import repeated_passages
+
+    common = " ".join(f"w{k}" for k in range(50))  # one run of 50 words: one min-hash for each function
+    docs = spark.createDataFrame([(1, common), (2, common), (3, " ".join(f"v{k}" for k in range(50)))], "doc_id bigint, text string")
+    assert [r.n for r in repeated_passages._several(docs, 46).collect()] == [2] * repeated_passages.FUNCTIONS

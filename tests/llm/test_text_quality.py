@@ -214,3 +214,13 @@ def test_columns_with_equal_names_are_replaced_or_kept(spark):
     named = docs.withColumns({"_id": F.lit(1), "_key": F.lit("x"), "_text_key": F.lit(2), "class_key": F.lit(3)})
     kept = corpus_pipeline.keep_one_of_each(spark, named.union(named), "")
     assert kept.columns == named.columns and kept.select("doc_id").distinct().count() == kept.count()
+
+
+def test_many_short_texts_are_handled_a_part_at_a_time():
+    import pyarrow as pa
+
+    from changeflow.llm import toxicity
+
+    texts = pa.array([f"word{k}" for k in range(2500)])
+    parts = [(first, n) for first, n, *_ in toxicity.byte_grams(texts)]
+    assert parts == [(0, 1000), (1000, 1000), (2000, 500)]
