@@ -16,12 +16,14 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Pieces remembered by a worker process; twice as many at times.
-REMEMBERED = 800_000
+#: Pieces remembered by a worker process; twice as many at times, which then take about 170 MB.
+REMEMBERED = 300_000
 #: Longer pieces are encoded each time.
 LONGEST = 64
 #: Letters before this one are Latin, written in one way only.
 LATIN_END = "\u0250"
+#: Marks that may end a word; they are tokens of their own.
+MARKS = ".,!?;:"
 
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
@@ -57,6 +59,7 @@ class Encoder(dict):
         self.letters = _ByteLetters()
         self.space = " " if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
         self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if self.added and self.added.search(text):
@@ -83,17 +86,21 @@ class Encoder(dict):
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
                 self.clear()
+                self.marks.clear()
             self[piece] = ids
         return ids
 
     def _new(self, piece: str) -> bytes:
         """A plain Latin word goes to the tokenizer's model as it is, without the steps that would not change it."""
-        word = piece.rstrip(".,")
+        word = piece.rstrip(MARKS)
         letters = word if self.space else word.lower()
-        if not letters.isalpha() or max(letters) >= LATIN_END:
+        if not letters.isalpha() or not letters.isascii() and max(letters) >= LATIN_END or len(piece) > LONGEST:
             return self.whole(self.space + piece)
         if len(word) < len(piece):
-            return self[word] + self.whole(piece[len(word) :])
+            marks = piece[len(word) :]
+            if marks not in self.marks:
+                self.marks[marks] = self.whole(marks)
+            return (self.get(word) or self.older.get(word) or self._new(word)) + self.marks[marks]
         return array("I", [t.id for t in self.model.tokenize((self.space + letters).translate(self.letters))]).tobytes()
 
 
@@ -103,6 +110,11 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def forget_encoders() -> None:
+    """Free the pieces that a worker process, which Spark uses again, still holds from an earlier step."""
+    encoder.cache_clear()
+
+
 def tokenizer_file(name: str) -> str:
     """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

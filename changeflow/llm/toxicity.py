@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.shingles import mix
 from changeflow.llm.staging import staged
+from changeflow.llm.tokens import forget_encoders
 
 #: Bytes of an n-gram, and of the shorter one it falls back to.
 ORDER, SHORT = 7, 3
@@ -216,6 +217,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def batch_of(counts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(dict(zip(("gram", "toxic", "ordinary"), counts)))
 
+    forget_encoders()
     for batch in batches:
         toxic = batch["toxic"].fill_null(-1).to_numpy()
         for first, _, gram, owner, _ in byte_grams(batch["text"]):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import sys
+import weakref
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from changeflow.llm.packing import pack_documents, sequences
 from changeflow.llm.token_files import TokenFile, pack, read_token_files, unpack, write_token_files
-from changeflow.llm.tokens import Encoder, tokenizer_file
+from changeflow.llm.tokens import Encoder, encoder, forget_encoders, tokenizer_file
 from changeflow.llm.web_archive import read_archives, write_archives
 from changeflow.session import new_work_dir
 
@@ -32,6 +34,22 @@ def test_encoder_gives_the_tokenizers_ids(file):
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:50]
 
 
+def test_encoder_takes_little_memory_for_many_words():
+    file, letters = "byte_bpe_50k.json", "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(letters[k // 26**n % 26] for n in range(4)) + end for k in range(400_000) for end in ("", "!", ".,;")]
+    ids_of, plain = encoder(tokenizer_file(file)), Tokenizer.from_file(tokenizer_file(file))
+    for low in range(0, len(words), 1000):
+        ids = ids_of.encode(text := " ".join(words[low : low + 1000]))
+        if low % 100_000 == 0:
+            assert ids == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    held = [*ids_of.items(), *ids_of.older.items()]
+    assert sum(sys.getsizeof(x) for pair in held for x in pair) + sum(map(sys.getsizeof, (ids_of, ids_of.older))) < 100_000_000
+    freed = weakref.ref(ids_of)
+    del ids_of, held
+    forget_encoders()
+    assert freed() is None
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 24, 31])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype("<u4")
